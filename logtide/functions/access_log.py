@@ -82,4 +82,7 @@ def request_is_bad(value: Column, valid: Column | None = None) -> Column:
 def request_time(date_time: Column) -> Column:
     """``[dd/MMM/yyyy:HH:mm:ss Z]`` as a UTC timestamp; null for any other form."""
     shaped = date_time.rlike(r"\A\[\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\]\z")
-    return F.when(shaped, F.try_to_timestamp(date_time, F.lit("[dd/MMM/yyyy:HH:mm:ss Z]")))
+    # Square brackets are optional-section markers in datetime patterns, so
+    # they are cut off before parsing rather than quoted.
+    inner = F.substring(date_time, 2, 26)
+    return F.when(shaped, F.try_to_timestamp(inner, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))

@@ -424,3 +424,210 @@ def traffic_monitor(
     order = [F.desc("visits"), F.asc_nulls_last("ip")]
     ranked = top_k(per_t, ["window_end"], order, k)
     return _attach_clicks(ranked, first, clicks).select("window_end", "rank", "ip", "visits", "clickstream")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+#
+# Independent statements of what the jobs above return, over the raw table
+# registered as a view named ``access_log_lines``.  The access-log form is
+# spelled for RE2: Java's ``\S`` is ``[^ \t\n\x0B\f\r]`` and Java's ``.``
+# excludes the line terminators \n \r U+0085 U+2028 U+2029.  The octet group
+# is non-capturing so the nine fields are groups 1-9.
+
+ACCESS_LOG_PATTERN_RE2 = (
+    r'((?:\d{1,3}\.){3}\d{1,3})? ([^ \t\n\x0B\f\r]+) ([^ \t\n\x0B\f\r]+) '
+    r'(\[[^\n\r\x{85}\x{2028}\x{2029}]+?\]) "([^\n\r\x{85}\x{2028}\x{2029}]*?)" (\d{3}) '
+    r'([^ \t\n\x0B\f\r]+) "([^\n\r\x{85}\x{2028}\x{2029}]*?)" "([^\n\r\x{85}\x{2028}\x{2029}]*?)"'
+)
+
+_G = "regexp_extract(value, '^" + ACCESS_LOG_PATTERN_RE2 + "$', <N>)"
+
+PARSED_ACCESS_LOG_SQL = (
+    """
+    WITH m AS (
+      SELECT line_id, arrival_ts, value,
+             coalesce(regexp_full_match(value, '"""
+    + ACCESS_LOG_PATTERN_RE2
+    + """'), false) AS is_valid
+      FROM access_log_lines
+    ), g AS (
+      SELECT line_id, arrival_ts, is_valid,
+        CASE WHEN is_valid THEN nullif("""
+    + _G.replace("<N>", "1")
+    + """, '') ELSE 'InvalidLogFound' END AS ip,
+        CASE WHEN is_valid THEN """
+    + _G.replace("<N>", "2")
+    + """ END AS client,
+        CASE WHEN is_valid THEN """
+    + _G.replace("<N>", "3")
+    + """ END AS uid,
+        CASE WHEN is_valid THEN """
+    + _G.replace("<N>", "4")
+    + """ END AS date_time,
+        CASE WHEN is_valid THEN """
+    + _G.replace("<N>", "5")
+    + """ END AS request,
+        CASE WHEN is_valid THEN """
+    + _G.replace("<N>", "6")
+    + """ END AS status,
+        CASE WHEN is_valid THEN """
+    + _G.replace("<N>", "7")
+    + """ END AS bytes,
+        CASE WHEN is_valid THEN """
+    + _G.replace("<N>", "8")
+    + """ END AS referer,
+        CASE WHEN is_valid THEN """
+    + _G.replace("<N>", "9")
+    + """ END AS agent
+      FROM m
+    ), t AS (
+      SELECT *,
+        CASE WHEN request = '' THEN ['']
+             WHEN regexp_replace(request, ' +$', '') = '' THEN []::VARCHAR[]
+             ELSE string_split(regexp_replace(request, ' +$', ''), ' ') END AS _tok
+      FROM g
+    ), parsed AS (
+      SELECT line_id, arrival_ts, is_valid, ip, client, uid, date_time, request, status, bytes,
+             referer, agent,
+             CASE WHEN is_valid AND len(_tok) = 3 THEN _tok[2] ELSE 'InvalidLogFound' END AS url,
+             CASE WHEN NOT is_valid THEN 'unmatched'
+                  WHEN len(_tok) <> 3 THEN 'bad_request' END AS reason,
+             epoch_us(arrival_ts) AS _us
+      FROM t
+    )
+    """
+)
+
+
+def _wend(us: str, width_s: int) -> str:
+    w = width_s * 1_000_000
+    return f"make_timestamp({us} - ({us} % {w}) + {w}) AT TIME ZONE 'UTC'"
+
+
+PARSE_ACCESS_LOGS_SQL = PARSED_ACCESS_LOG_SQL + """
+SELECT line_id, arrival_ts, is_valid, ip, client, uid, date_time, request, status, bytes, referer, agent, url
+FROM parsed"""
+
+IP_URL_PAIRS_SQL = PARSED_ACCESS_LOG_SQL + "SELECT line_id, arrival_ts, ip, url FROM parsed"
+
+ACCESS_LOG_REQUEST_TIMES_SQL = PARSED_ACCESS_LOG_SQL + r"""
+, rt AS (
+  SELECT line_id, arrival_ts,
+    CASE WHEN regexp_full_match(date_time, '\[\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\]')
+         THEN try_strptime(date_time, '[%d/%b/%Y:%H:%M:%S %z]') END AS request_time
+  FROM parsed WHERE is_valid
+)
+SELECT line_id, arrival_ts, request_time,
+       (epoch_us(arrival_ts) - epoch_us(request_time)) / 1e6 AS lag_seconds
+FROM rt"""
+
+URL_COUNTS_TUMBLING_SQL = PARSED_ACCESS_LOG_SQL + f"""
+SELECT {_wend('_us', 5)} AS window_end, url, count(*) AS n FROM parsed GROUP BY ALL"""
+
+_SLIDING_URL_COUNTS_SQL = PARSED_ACCESS_LOG_SQL + f"""
+, windows AS (
+  SELECT _us - (_us % 10000000) + 10000000 * (1 + i) AS _end, url
+  FROM parsed, range(60) r(i)
+), counts AS (
+  SELECT make_timestamp(_end) AT TIME ZONE 'UTC' AS window_end, url, count(*) AS n
+  FROM windows GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY n DESC, url) AS rank FROM counts
+)
+"""
+
+TOP_URLS_SQL = _SLIDING_URL_COUNTS_SQL + "SELECT window_end, rank, url, n FROM ranked WHERE rank <= 10"
+
+RANKED_URLS_PER_WINDOW_SQL = _SLIDING_URL_COUNTS_SQL + "SELECT window_end, url, n, rank FROM ranked"
+
+UNIQUE_IPS_PER_URL_SQL = PARSED_ACCESS_LOG_SQL + f"""
+SELECT {_wend('_us', 10)} AS window_end, url, count(*) AS hits, count(DISTINCT ip) AS unique_ips
+FROM parsed GROUP BY ALL"""
+
+IP_HITS_PER_WINDOW_SQL = PARSED_ACCESS_LOG_SQL + f"""
+SELECT {_wend('_us', 5)} AS window_end, ip, count(*) AS hits FROM parsed GROUP BY ALL"""
+
+INVALID_ACCESS_LOG_LINES_SQL = PARSED_ACCESS_LOG_SQL + """
+SELECT p.line_id, p.arrival_ts, a.value, p.reason
+FROM parsed p JOIN access_log_lines a USING (line_id) WHERE p.reason IS NOT NULL"""
+
+INVALID_LOG_SHARE_SQL = PARSED_ACCESS_LOG_SQL + f"""
+SELECT {_wend('_us', 60)} AS window_end, count(*) AS lines,
+       count(*) FILTER (WHERE reason = 'unmatched') AS unmatched,
+       count(*) FILTER (WHERE reason = 'bad_request') AS bad_request,
+       (count(*) FILTER (WHERE reason IS NOT NULL))::DOUBLE / count(*) AS invalid_share
+FROM parsed GROUP BY ALL"""
+
+APPROX_TOP_URLS_EXACT_SQL = PARSED_ACCESS_LOG_SQL + f"""
+, hourly AS (SELECT {_wend('_us', 3600)} AS window_end, url, count(*) AS n FROM parsed GROUP BY ALL),
+  totals AS (SELECT window_end, sum(n) AS lines FROM hourly GROUP BY ALL)
+SELECT window_end, url, n AS n_est, lines FROM hourly JOIN totals USING (window_end) WHERE n >= 0.01 * lines"""
+
+IP_CLICKSTREAMS_SQL = PARSED_ACCESS_LOG_SQL + """
+SELECT ip, count(*) AS visits, min(arrival_ts) AS first_seen, max(arrival_ts) AS last_seen,
+       list(url ORDER BY arrival_ts, line_id)[1:20] AS clickstream
+FROM parsed GROUP BY ip"""
+
+_SESSION_LINES_SQL = PARSED_ACCESS_LOG_SQL + """
+, lagged AS (
+  SELECT *, lag(_us) OVER (PARTITION BY ip ORDER BY arrival_ts, line_id) AS _prev FROM parsed <FILTER>
+), marked AS (
+  SELECT *, sum(CASE WHEN _prev IS NULL OR _us - _prev > 1800000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY ip ORDER BY arrival_ts, line_id) AS sid
+  FROM lagged
+), sessions AS (
+  SELECT ip, sid, min(arrival_ts) AS session_start, max(arrival_ts) AS session_end, count(*) AS visits,
+         list(url ORDER BY arrival_ts, line_id)[1:20] AS clickstream, max(_us) AS _last_us
+  FROM marked GROUP BY ip, sid
+)
+"""
+
+IP_SESSIONS_SQL = _SESSION_LINES_SQL.replace("<FILTER>", "") + """
+SELECT ip, session_start, session_end, visits, clickstream FROM sessions"""
+
+_AS_OF_US = "(SELECT max(epoch_us(arrival_ts)) + 1000000 FROM access_log_lines)"
+
+IP_STATE_AS_OF_SQL = _SESSION_LINES_SQL.replace("<FILTER>", f"WHERE _us < {_AS_OF_US}") + f"""
+SELECT make_timestamp({_AS_OF_US}) AT TIME ZONE 'UTC' AS as_of, ip, visits, clickstream,
+       session_end AS last_seen
+FROM sessions WHERE _last_us >= {_AS_OF_US} - 1800000000"""
+
+TOP_IPS_BY_VISITS_SQL = _SESSION_LINES_SQL.replace("<FILTER>", f"WHERE _us < {_AS_OF_US}") + f"""
+SELECT row_number() OVER (ORDER BY visits DESC, ip ASC NULLS LAST)::INTEGER AS rank, ip, visits, clickstream
+FROM sessions WHERE _last_us >= {_AS_OF_US} - 1800000000
+ORDER BY visits DESC, ip ASC NULLS LAST LIMIT 20"""
+
+_BATCH_STATES_SQL = _SESSION_LINES_SQL.replace("<FILTER>", "") + """
+, per_batch AS (
+  SELECT ip, sid, _us - (_us % 5000000) + 5000000 AS _t, count(*) AS n, max(_us) AS _last
+  FROM marked GROUP BY ALL
+), states AS (
+  SELECT b.*, sum(n) OVER (PARTITION BY b.ip, b.sid ORDER BY _t) AS visits,
+         epoch_us(s.session_start) AS _start_us, s.clickstream AS _clicks
+  FROM per_batch b JOIN sessions s ON b.ip IS NOT DISTINCT FROM s.ip AND b.sid = s.sid
+)
+"""
+
+IP_STATE_CHANGES_SQL = _BATCH_STATES_SQL + """
+SELECT make_timestamp(_t) AT TIME ZONE 'UTC' AS window_end, ip, visits,
+       _clicks[1:least(visits, 20)] AS clickstream, _start_us >= _t - 5000000 AS is_new
+FROM states"""
+
+TRAFFIC_MONITOR_SQL = _BATCH_STATES_SQL + """
+, spans AS (
+  SELECT ip, visits, _clicks, _t AS _from,
+         least(coalesce(lead(_t) OVER (PARTITION BY ip, sid ORDER BY _t) - 5000000,
+                        (_last + 1800000000) - ((_last + 1800000000) % 5000000)),
+               (_last + 1800000000) - ((_last + 1800000000) % 5000000)) AS _until
+  FROM states
+), grid AS (
+  SELECT t AS _t FROM range(
+    (SELECT min(_t) FROM per_batch), (SELECT max(_t) FROM per_batch) + 1, 5000000) r(t)
+), live AS (
+  SELECT g._t, s.ip, s.visits, s._clicks FROM grid g JOIN spans s ON g._t BETWEEN s._from AND s._until
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY _t ORDER BY visits DESC, ip ASC NULLS LAST) AS rank FROM live
+)
+SELECT make_timestamp(_t) AT TIME ZONE 'UTC' AS window_end, rank::INTEGER AS rank, ip, visits,
+       _clicks[1:least(visits, 20)] AS clickstream
+FROM ranked WHERE rank <= 20"""
