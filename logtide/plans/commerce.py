@@ -141,3 +141,122 @@ def visitor_activity_running_totals(spark: SparkSession, base_dir: str, size: in
         "events",
         *[F.sum(c).over(w).alias(f"total_{c}") for c in COUNTERS],
     )
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+#
+# Over the view ``commerce_messages``: one row per (partition, offset), the
+# payload decoded, split at every comma with trailing empty fields dropped,
+# six fields kept, one trailing line feed removed from the product.
+
+EVENTS_SQL = r"""
+WITH msgs AS (
+  SELECT DISTINCT ON (partition, "offset") partition, "offset", "timestamp", decode(value) AS line
+  FROM commerce_messages
+), split AS (
+  SELECT *, epoch_us("timestamp") AS _us,
+    CASE WHEN line IS NULL THEN NULL
+         WHEN line = '' THEN ['']
+         WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS _f
+  FROM msgs
+), ev AS (
+  SELECT partition, "offset", "timestamp", _us, _f[1] AS event_ts, _f[2] AS referrer, _f[3] AS action,
+         _f[4] AS visitor, _f[5] AS page,
+         CASE WHEN suffix(_f[6], chr(10)) THEN _f[6][1:-2] ELSE _f[6] END AS product
+  FROM split WHERE len(_f) = 6
+)
+"""
+
+_COUNTS_SQL = """count(*) FILTER (WHERE action = 'sale') AS sales,
+  count(*) FILTER (WHERE action = 'add_to_cart') AS cart_adds,
+  count(*) FILTER (WHERE action = 'page_view') AS page_views,
+  count(*) AS events"""
+
+
+def _wend(width_s: int) -> str:
+    w = width_s * 1_000_000
+    return f"make_timestamp(_us - (_us % {w}) + {w}) AT TIME ZONE 'UTC'"
+
+
+PARSE_COMMERCE_EVENTS_SQL = EVENTS_SQL + """
+SELECT partition, "offset", "timestamp", event_ts, referrer, action, visitor, page, product FROM ev"""
+
+FORMAT_COMMERCE_LINES_SQL = EVENTS_SQL + r"""
+SELECT partition, "offset",
+  concat_ws(',', event_ts, referrer, action, visitor, page, product) || chr(10) AS line FROM ev"""
+
+DEDUPE_COMMERCE_MESSAGES_SQL = """
+SELECT DISTINCT ON (partition, "offset") "offset", partition, topic, "timestamp", timestamp_type, key, value
+FROM commerce_messages"""
+
+MALFORMED_COMMERCE_LINES_SQL = EVENTS_SQL + """
+SELECT partition, "offset", "timestamp", line, coalesce(len(_f), 0)::INTEGER AS fields
+FROM split WHERE line IS NULL OR len(_f) <> 6"""
+
+COMMERCE_EVENT_TIMES_SQL = EVENTS_SQL + r"""
+, parts AS (
+  SELECT *, regexp_full_match(event_ts, '(\d{4}-\d{2}-\d{2}) (0[1-9]|1[0-2]):([0-5]\d):([0-5]\d)\.(\d{1,3})')
+            AS _ok
+  FROM ev
+), readings AS (
+  SELECT *,
+    epoch_us(try_strptime(
+      regexp_extract(event_ts, '^(\d{4}-\d{2}-\d{2}) ', 1) || ' '
+      || lpad((regexp_extract(event_ts, ' (\d{2}):', 1)::INTEGER % 12)::VARCHAR, 2, '0')
+      || regexp_extract(event_ts, ' \d{2}(:\d{2}:\d{2})\.', 1),
+      '%Y-%m-%d %H:%M:%S')) + regexp_extract(event_ts, '\.(\d{1,3})$', 1)::BIGINT * 1000 AS _a
+  FROM parts WHERE _ok
+)
+SELECT p.partition, p."offset", p."timestamp", p.event_ts,
+  CASE WHEN r._a IS NULL THEN NULL
+       WHEN abs(r._a + 43200000000 - p._us) < abs(r._a - p._us)
+         THEN make_timestamp(r._a + 43200000000) AT TIME ZONE 'UTC'
+       ELSE make_timestamp(r._a) AT TIME ZONE 'UTC' END AS event_time
+FROM parts p LEFT JOIN readings r USING (partition, "offset")"""
+
+_SLIDING_SQL = EVENTS_SQL + f"""
+, spread AS (SELECT *, _us - (_us % 10000000) + 10000000 * (1 + i) AS _end FROM ev, range(30) r(i))
+"""
+
+VISITOR_ACTIVITY_SQL = _SLIDING_SQL + f"""
+SELECT make_timestamp(_end) AT TIME ZONE 'UTC' AS window_end, visitor, {_COUNTS_SQL}
+FROM spread GROUP BY ALL"""
+
+PRODUCT_ACTIVITY_SQL = _SLIDING_SQL + f"""
+SELECT make_timestamp(_end) AT TIME ZONE 'UTC' AS window_end, product, {_COUNTS_SQL}
+FROM spread GROUP BY ALL"""
+
+TOP_VISITORS_BY_SALES_SQL = _SLIDING_SQL + f"""
+, act AS (
+  SELECT make_timestamp(_end) AT TIME ZONE 'UTC' AS window_end, visitor, {_COUNTS_SQL}
+  FROM spread GROUP BY ALL
+)
+SELECT window_end, rank::INTEGER AS rank, visitor, sales, events FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY sales DESC, events DESC, visitor) AS rank
+  FROM act WHERE sales > 0
+) WHERE rank <= 10"""
+
+VISITOR_ACTIVITY_PER_BATCH_SQL = EVENTS_SQL + f"""
+SELECT {_wend(10)} AS window_end, visitor, {_COUNTS_SQL} FROM ev GROUP BY ALL"""
+
+REFERRER_ACTIVITY_SQL = EVENTS_SQL + f"""
+SELECT {_wend(3600)} AS window_end, referrer, {_COUNTS_SQL} FROM ev GROUP BY ALL"""
+
+VISITOR_SESSIONS_SQL = EVENTS_SQL + f"""
+, lagged AS (
+  SELECT *, lag(_us) OVER (PARTITION BY visitor ORDER BY "timestamp", partition, "offset") AS _prev FROM ev
+), marked AS (
+  SELECT *, sum(CASE WHEN _prev IS NULL OR _us - _prev > 1800000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY visitor ORDER BY "timestamp", partition, "offset") AS sid
+  FROM lagged
+)
+SELECT visitor, min("timestamp") AS session_start, max("timestamp") AS session_end, {_COUNTS_SQL}
+FROM marked GROUP BY visitor, sid"""
+
+VISITOR_ACTIVITY_RUNNING_TOTALS_SQL = EVENTS_SQL + f"""
+, b AS (SELECT {_wend(10)} AS window_end, visitor, {_COUNTS_SQL} FROM ev GROUP BY ALL)
+SELECT window_end, visitor, sales, events,
+  sum(sales) OVER w::BIGINT AS total_sales, sum(cart_adds) OVER w::BIGINT AS total_cart_adds,
+  sum(page_views) OVER w::BIGINT AS total_page_views, sum(events) OVER w::BIGINT AS total_events
+FROM b WINDOW w AS (PARTITION BY visitor ORDER BY window_end)"""

@@ -190,3 +190,81 @@ __all__ = [
     "word_totals_table",
     "window_end",
 ]
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------------------
+#
+# Independent statements of the jobs above over the view ``text_lines``.  The
+# token rule is spelled out: strip trailing spaces, then split at every space;
+# the empty line gives one empty token and a line of only spaces gives none.
+
+TOKENS_SQL = """
+WITH toks AS (
+  SELECT line_id, arrival_ts, file_path, epoch_us(arrival_ts) AS _us,
+    CASE WHEN value = '' THEN ['']
+         WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS _t
+  FROM text_lines
+), words AS (
+  SELECT line_id, arrival_ts, file_path, _us, unnest(_t) AS word,
+         generate_subscripts(_t, 1) - 1 AS position
+  FROM toks
+)
+"""
+
+
+def _batch_end(width_s: int) -> str:
+    w = width_s * 1_000_000
+    return f"make_timestamp(_us - (_us % {w}) + {w}) AT TIME ZONE 'UTC'"
+
+
+TOKENIZE_LINES_SQL = TOKENS_SQL + "SELECT line_id, arrival_ts, position::INTEGER AS position, word FROM words"
+
+NETWORK_WORD_COUNTS_SQL = TOKENS_SQL + f"""
+SELECT {_batch_end(1)} AS window_end, word, count(*) AS n FROM words GROUP BY ALL"""
+
+FOLDER_WORD_COUNTS_SQL = TOKENS_SQL + f"""
+SELECT {_batch_end(1)} AS window_end, word, count(*) AS n FROM words WHERE file_path IS NOT NULL GROUP BY ALL"""
+
+_SLIDING_WORDS_SQL = TOKENS_SQL + """
+, counts AS (
+  SELECT make_timestamp(_us - (_us % 5000000) + 5000000 * (1 + i)) AT TIME ZONE 'UTC' AS window_end,
+         word, count(*) AS n
+  FROM words, range(4) r(i) GROUP BY ALL
+)
+"""
+
+SLIDING_WORD_COUNTS_SQL = _SLIDING_WORDS_SQL + "SELECT window_end, word, n FROM counts"
+
+TOP_WORDS_SLIDING_SQL = _SLIDING_WORDS_SQL + """
+SELECT window_end, rank::INTEGER AS rank, word, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY n DESC, word) AS rank FROM counts
+) WHERE rank <= 10"""
+
+_BATCH_COUNTS_SQL = TOKENS_SQL + f"""
+, batches AS (SELECT {_batch_end(5)} AS window_end, word, count(*) AS n FROM words GROUP BY ALL)
+"""
+
+RUNNING_WORD_COUNTS_SQL = _BATCH_COUNTS_SQL + """
+SELECT window_end, word, n, sum(n) OVER (PARTITION BY word ORDER BY window_end)::BIGINT AS total FROM batches"""
+
+WORD_BATCH_PRESENCE_SQL = _BATCH_COUNTS_SQL + """
+SELECT window_end, word, n, count(*) OVER (PARTITION BY word ORDER BY window_end) AS batches_seen FROM batches"""
+
+_LAST_BATCH_END_SQL = (
+    "(SELECT make_timestamp(max(epoch_us(arrival_ts)) - (max(epoch_us(arrival_ts)) % 5000000) + 5000000)"
+    " AT TIME ZONE 'UTC' FROM text_lines)"
+)
+
+WORD_SNAPSHOT_AS_OF_SQL = _BATCH_COUNTS_SQL + f"""
+SELECT {_LAST_BATCH_END_SQL} AS as_of, word, sum(n)::BIGINT AS total, count(*) AS batches_seen
+FROM batches WHERE window_end <= {_LAST_BATCH_END_SQL} GROUP BY word"""
+
+WORD_STATE_SNAPSHOTS_SQL = _BATCH_COUNTS_SQL + f"""
+SELECT {_LAST_BATCH_END_SQL} AS as_of, word, count(*) AS batches_seen FROM batches GROUP BY word"""
+
+WORD_TOTALS_SQL = TOKENS_SQL + """
+SELECT word, count(*) AS n, count(DISTINCT line_id) AS lines FROM words GROUP BY word"""
+
+WORD_TOTALS_TABLE_SQL = _BATCH_COUNTS_SQL + """
+SELECT word, sum(n)::BIGINT AS total, max(window_end) AS last_seen FROM batches GROUP BY word"""
