@@ -99,6 +99,11 @@ def rollup_panes(
     copies = size_s // slide_s
     if copies == 1:
         return panes.groupBy("window_end", *keys).agg(*rollup_aggs)
+    if keys:
+        # Cluster pane rows by key once, so the copies below are summed inside
+        # each task: the window aggregate needs no shuffle of the copies, and a
+        # key holds at most one pane row per slide of time.
+        panes = panes.repartition(*keys)
     step = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_step")
     spread = panes.select("*", step).withColumn(
         "window_end", shift(F.col("window_end"), F.col("_step") * slide_s)

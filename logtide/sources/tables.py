@@ -22,7 +22,21 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread_for_parsing(spark.read.parquet(table_path(base_dir, name)))
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer tasks than cores.
+
+    Parsing raw lines (regular expressions, splitting) costs far more CPU than
+    reading them, and a small input held in one Parquet row group is read by a
+    single task.  Large inputs already scan in many tasks and are returned
+    unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def access_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
