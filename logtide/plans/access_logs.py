@@ -383,6 +383,36 @@ def ip_state_changes(
     return _attach_clicks(states, clicks, k).select("window_end", "ip", "visits", "clickstream", "is_new")
 
 
+def rank_live_states(
+    states: DataFrame, last_t: Column, batch: int | str, gap: int | str, k: int
+) -> DataFrame:
+    """Top ``k`` live sessions at every batch end from per-batch session states.
+
+    ``states`` has one row per (ip, session, batch with lines): ``window_end``,
+    ``ip``, ``session_start``, ``visits`` (so far) and ``_last_ts`` (latest line).
+    A state holds from its batch end until the session's next batch, or until
+    it expires ``gap`` after its latest line, capped at ``last_t``.  States are
+    spread over the batch ends they cover and ranked per batch end with a
+    partial top-k, so only k rows per batch end and task are shuffled.
+    """
+    batch_s, gap_s = seconds(batch), seconds(gap)
+    w = Window.partitionBy("ip", "session_start").orderBy("window_end")
+    nxt = F.lead("window_end").over(w)
+    expires = F.unix_micros(shift(F.col("_last_ts"), gap_s))
+    # Live at T while T - gap <= last line: the last such T on the batch grid.
+    expiry = F.timestamp_micros(expires - F.pmod(expires, F.lit(batch_s * MICROS)))
+    until = F.least(F.coalesce(shift(nxt, -batch_s), expiry), expiry, last_t)
+    spans = states.withColumn("_until", until).where(F.col("_until") >= F.col("window_end"))
+    step = F.expr(f"INTERVAL {batch_s} SECONDS")
+    per_t = spans.select(
+        F.explode(F.sequence("window_end", "_until", step)).alias("window_end"),
+        "ip",
+        "session_start",
+        "visits",
+    )
+    return top_k(per_t, ["window_end"], [F.desc("visits"), F.asc_nulls_last("ip")], k)
+
+
 def traffic_monitor(
     spark: SparkSession,
     base_dir: str,
@@ -393,36 +423,13 @@ def traffic_monitor(
 ) -> DataFrame:
     """At every batch end, the k live ip sessions with the most visits so far.
 
-    A session's state changes only at batches holding its lines; each state
-    holds until the session's next batch or until it expires ``gap`` after its
-    latest line.  States are spread over the batch ends they cover and ranked
-    per batch end with a partial top-k, so only k rows per batch end and task
-    are shuffled.  Clickstreams are attached after ranking.
+    A session's state changes only at batches holding its lines, so states are
+    built from per-(ip, batch) counts and clickstreams are attached after
+    ranking, never carried through the spread.
     """
-    batch_s, gap_s = seconds(batch), seconds(gap)
     states, first = _session_batches(spark, base_dir, batch, gap, clicks)
     last_t = _micros_ts(last_batch_end_micros(spark, base_dir, batch))
-    w = Window.partitionBy("ip", "session_start").orderBy("window_end")
-    nxt = F.lead("window_end").over(w)
-    # Live at T while T - gap <= last line < T; hold until the session's next batch.
-    expiry = F.timestamp_micros(
-        F.unix_micros(shift(F.col("_last_ts"), gap_s))
-        - F.pmod(F.unix_micros(shift(F.col("_last_ts"), gap_s)), F.lit(batch_s * MICROS))
-    )
-    until = F.least(
-        F.coalesce(shift(nxt, -batch_s), expiry), expiry
-    )
-    spans = states.withColumn("_until", F.least(until, last_t))
-    spans = spans.where(F.col("_until") >= F.col("window_end"))
-    step = F.expr(f"INTERVAL {batch_s} SECONDS")
-    per_t = spans.select(
-        F.explode(F.sequence("window_end", "_until", step)).alias("window_end"),
-        "ip",
-        "session_start",
-        "visits",
-    )
-    order = [F.desc("visits"), F.asc_nulls_last("ip")]
-    ranked = top_k(per_t, ["window_end"], order, k)
+    ranked = rank_live_states(states, last_t, batch, gap, k)
     return _attach_clicks(ranked, first, clicks).select("window_end", "rank", "ip", "visits", "clickstream")
 
 

@@ -61,3 +61,164 @@ def run_visitor_activity(
 def run_top_urls(lines: DataFrame, out: str, state: str, size=600, slide=10, k=10, delay=60, trigger=None) -> None:
     windows = jobs.url_window_counts_stream(lines, size, slide, delay)
     _run(jobs.ranked_batches(windows, out, state, "url", k), trigger)
+
+
+# --- stored tables --------------------------------------------------------------------
+
+
+def run_word_totals_table(
+    spark: SparkSession, batch_counts: DataFrame, table: str, state: str, trigger=None
+) -> None:
+    """Merge closed batch counts into the word-totals table (word, total, last_seen).
+
+    Totals live in the query's state (update mode); each micro-batch merges
+    only the words it changed.
+    """
+    from pyspark.sql import functions as F
+
+    from .keyed_table import KeyedTable
+
+    totals = batch_counts.groupBy("word").agg(F.sum("n").alias("total"), F.max("window_end").alias("last_seen"))
+    target = KeyedTable(spark, table, ("word",))
+    writer = (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", state)
+        .foreachBatch(lambda df, batch_id: target.write_batch(df, batch_id))
+    )
+    _run(writer, trigger)
+
+
+def word_totals_result(spark: SparkSession, table: str) -> DataFrame:
+    from .keyed_table import KeyedTable
+
+    return KeyedTable(spark, table, ("word",)).current().select("word", "total", "last_seen")
+
+
+def run_word_snapshots(spark: SparkSession, batch_counts: DataFrame, snapshot: str, state: str, trigger=None) -> None:
+    """After every micro-batch, replace the stored snapshot with the full batches-seen state.
+
+    The snapshot carries its batch end (``as_of``, the newest closed batch).
+    Writing the whole state is what the snapshot is for; it is one row per
+    word ever seen, written by all tasks in parallel.
+    """
+    from pyspark.sql import functions as F
+
+    seen = batch_counts.groupBy("word").agg(
+        F.count(F.lit(1)).alias("batches_seen"), F.max("window_end").alias("_last")
+    )
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        as_of = df.agg(F.max("_last")).first()[0]
+        df.withColumn("as_of", F.lit(as_of)).select("as_of", "word", "batches_seen").write.mode("overwrite").parquet(
+            f"{snapshot}/batch={batch_id}"
+        )
+
+    writer = seen.writeStream.outputMode("complete").option("checkpointLocation", state).foreachBatch(write)
+    _run(writer, trigger)
+
+
+def latest_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The most recent full snapshot written by :func:`run_word_snapshots`."""
+    from pyspark.sql import functions as F
+
+    versions = spark.read.option("basePath", snapshot).parquet(f"{snapshot}/batch=*")
+    newest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == newest).drop("batch")
+
+
+def run_visitor_activity_table(
+    spark: SparkSession, messages: DataFrame, table: str, state: str, size=300, slide=10, delay=600, trigger=None
+) -> None:
+    """Merge each micro-batch's changed (window, visitor) activity rows into a stored table."""
+    from pyspark.sql import functions as F
+
+    from ..functions import action_counts, decode
+    from ..plans.commerce import parse_events
+    from .keyed_table import KeyedTable
+
+    unique = jobs.unique_message_stream(messages, delay)
+    lines = unique.select("partition", "offset", "timestamp", decode(F.col("value")).alias("line"))
+    events = parse_events(lines)
+    windows = events.groupBy(
+        F.window("timestamp", jobs._interval(size), jobs._interval(slide)), "visitor"
+    ).agg(*action_counts())
+    rows = jobs._with_end(windows).select("window_end", "visitor", "sales", "cart_adds", "page_views", "events")
+    target = KeyedTable(spark, table, ("window_end", "visitor"))
+    writer = (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", state)
+        .foreachBatch(lambda df, batch_id: target.write_batch(df, batch_id))
+    )
+    _run(writer, trigger)
+
+
+def visitor_activity_table(spark: SparkSession, table: str) -> DataFrame:
+    from .keyed_table import KeyedTable
+
+    return KeyedTable(spark, table, ("window_end", "visitor")).current()
+
+
+# --- live ip sessions ---------------------------------------------------------------------
+
+
+def run_ip_sessions(
+    spark: SparkSession, lines: DataFrame, table: str, state: str, batch=5, gap="30 minutes", k=20,
+    delay=60, trigger=None,
+) -> None:
+    """Per-IP session state with idle expiry, merged batch by batch into a stored table.
+
+    The stored rows double as the change feed: every state an IP had at a
+    batch end, and a deletion when its session expired.
+    """
+    from pyspark.sql import functions as F
+
+    from .ip_sessions import ip_session_feed
+    from .keyed_table import KeyedTable
+
+    feed = ip_session_feed(lines, batch, gap, k, delay)
+    target = KeyedTable(spark, table, ("ip",), ("window_end",))
+    writer = (
+        feed.writeStream.outputMode("append")
+        .option("checkpointLocation", state)
+        .foreachBatch(lambda df, batch_id: target.write_batch(df, batch_id, F.col("expired")))
+    )
+    _run(writer, trigger)
+
+
+def live_ip_table(spark: SparkSession, table: str, gap="30 minutes", batch=5) -> DataFrame:
+    """The stored table's live IPs after its latest batch end: ip, visits, clickstream, last_seen."""
+    from pyspark.sql import functions as F
+
+    from ..operators.windows import MICROS, seconds
+    from .keyed_table import KeyedTable
+
+    current = KeyedTable(spark, table, ("ip",), ("window_end",)).current()
+    newest = current.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+    size = seconds(batch) * MICROS
+    horizon = newest - newest % size + size - seconds(gap) * MICROS
+    return current.where(F.unix_micros("last_seen") >= F.lit(horizon)).select(
+        "ip", "visits", "clickstream", "last_seen"
+    )
+
+
+def ranked_live_ips(spark: SparkSession, table: str, gap="30 minutes", batch=5, k=20) -> DataFrame:
+    """The k busiest live IPs at every batch end, from the stored change feed."""
+    from pyspark.sql import functions as F
+
+    from ..operators.windows import MICROS, seconds
+    from ..plans.access_logs import rank_live_states
+
+    feed = spark.read.option("basePath", table).parquet(f"{table}/batch=*").where(~F.col("expired"))
+    states = feed.select("window_end", "ip", "session_start", "visits", F.col("last_seen").alias("_last_ts"))
+    newest = feed.agg(F.max(F.unix_micros("window_end"))).first()[0]
+    ranked = rank_live_states(states, F.timestamp_micros(F.lit(newest)), batch, gap, k)
+    clicks = feed.select(
+        F.col("ip").alias("_ip"), F.col("session_start").alias("_s"), F.col("visits").alias("_v"), "clickstream"
+    ).dropDuplicates(["_ip", "_s", "_v"])
+    joined = ranked.join(
+        clicks,
+        ranked["ip"].eqNullSafe(clicks["_ip"])
+        & (ranked["session_start"] == clicks["_s"])
+        & (ranked["visits"] == clicks["_v"]),
+    )
+    return joined.select("window_end", "rank", "ip", "visits", "clickstream")
