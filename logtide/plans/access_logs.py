@@ -638,3 +638,16 @@ TRAFFIC_MONITOR_SQL = _BATCH_STATES_SQL + """
 SELECT make_timestamp(_t) AT TIME ZONE 'UTC' AS window_end, rank::INTEGER AS rank, ip, visits,
        _clicks[1:least(visits, 20)] AS clickstream
 FROM ranked WHERE rank <= 20"""
+
+_LAST_BATCH_END_US = (
+    "(SELECT max(epoch_us(arrival_ts)) - (max(epoch_us(arrival_ts)) % 5000000) + 5000000 FROM access_log_lines)"
+)
+
+IP_STATUS_TABLE_SQL = _SESSION_LINES_SQL.replace("<FILTER>", "") + f"""
+SELECT ip, visits, clickstream, session_end AS last_seen
+FROM sessions WHERE _last_us >= {_LAST_BATCH_END_US} - 1800000000"""
+
+INGEST_ACCESS_LOGS_SQL = PARSED_ACCESS_LOG_SQL + """
+SELECT line_id, arrival_ts, CAST(arrival_ts AS DATE) AS arrival_date, ip, client, uid, date_time, request,
+       status, bytes, referer, agent, url
+FROM parsed WHERE is_valid"""

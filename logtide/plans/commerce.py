@@ -260,3 +260,14 @@ SELECT window_end, visitor, sales, events,
   sum(sales) OVER w::BIGINT AS total_sales, sum(cart_adds) OVER w::BIGINT AS total_cart_adds,
   sum(page_views) OVER w::BIGINT AS total_page_views, sum(events) OVER w::BIGINT AS total_events
 FROM b WINDOW w AS (PARTITION BY visitor ORDER BY window_end)"""
+
+INGEST_COMMERCE_EVENTS_SQL = COMMERCE_EVENT_TIMES_SQL.replace(
+    """SELECT p.partition, p."offset", p."timestamp", p.event_ts,""",
+    """SELECT p.partition, p."offset", p."timestamp", CAST(p."timestamp" AS DATE) AS event_date, p.event_ts,""",
+).replace(
+    """       ELSE make_timestamp(r._a) AT TIME ZONE 'UTC' END AS event_time
+FROM parts p""",
+    """       ELSE make_timestamp(r._a) AT TIME ZONE 'UTC' END AS event_time,
+  p.referrer, p.action, p.visitor, p.page, p.product
+FROM parts p""",
+)

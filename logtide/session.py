@@ -52,11 +52,15 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Bumped whenever the stored layout of a job changes, so old state is never resumed.
+LAYOUT_VERSION = "1"
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` over input ``source``.
 
     Reruns over the same input reuse it (which is what makes them
     idempotent); different inputs never share state.
     """
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{LAYOUT_VERSION}:{source}".encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/logtide/{job}/{digest}"
