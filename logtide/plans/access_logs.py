@@ -126,6 +126,53 @@ def ranked_urls_per_window(
     return rank_within(counts, ["window_end"], _url_order()).select("window_end", "url", "n", "rank")
 
 
+def top_urls_incremental(
+    spark: SparkSession, base_dir: str, size: int | str = 600, slide: int | str = 10, k: int = 10
+) -> DataFrame:
+    """Top k urls per sliding window where urls seen earlier stay listed at zero.
+
+    Every window from the first holding a line to the last is reported.  A
+    window with fewer than k active urls is filled with the smallest urls (by
+    code point) seen before its end that have no line in it, at ``n = 0``.
+    Those come from a running "2k smallest urls seen so far" over the slide
+    grid (:func:`running_smallest`); 2k suffice because fewer than k of them
+    can be active in such a window.
+    """
+    from ..operators.prefix import running_smallest
+
+    size_s, slide_s = seconds(size), seconds(slide)
+    slide_us = slide_s * MICROS
+    copies = size_s // slide_s
+    urls = with_url(access_log_lines(spark, base_dir))
+    counts = sliding_url_counts(urls, size_s, slide_s).withColumn(
+        "step", (F.unix_micros("window_end") / F.lit(slide_us)).cast("bigint")
+    )
+    top = top_k(counts, ["window_end"], _url_order(), k).select("window_end", "rank", "url", "n")
+    first_us = urls.groupBy("url").agg(F.min(F.unix_micros("arrival_ts")).alias("_us"))
+    visible = first_us.select(
+        "url", ((F.col("_us") - F.pmod("_us", F.lit(slide_us))) / F.lit(slide_us)).cast("bigint").alias("step")
+    ).withColumn("step", F.col("step") + 1)
+    bounds = visible.agg(F.min("step"), F.max("step")).first()
+    first_step, last_step = bounds[0], bounds[1] + copies - 1
+    newcomers = top_k(visible, ["step"], [F.asc("url")], 2 * k, "_r").select("step", F.col("url").alias("value"))
+    smallest = running_smallest(newcomers, first_step, last_step, 2 * k)
+    active = counts.groupBy("step").agg(F.count(F.lit(1)).alias("_c"), F.collect_list("url").alias("_active"))
+    # Windows with fewer than k active urls, including empty ones inside the span.
+    sparse = smallest.join(active, "step", "left").where(F.coalesce("_c", F.lit(0)) < k)
+    zeros = sparse.select(
+        "step",
+        F.coalesce("_c", F.lit(0)).alias("_c"),
+        F.array_except("values", F.coalesce("_active", F.array().cast("array<string>"))).alias("_idle"),
+    ).select("step", "_c", F.posexplode(F.slice("_idle", 1, F.lit(k) - F.col("_c"))).alias("_p", "url"))
+    zero_rows = zeros.select(
+        F.timestamp_micros(F.col("step") * F.lit(slide_us)).alias("window_end"),
+        (F.col("_c") + F.col("_p") + 1).cast("int").alias("rank"),
+        "url",
+        F.lit(0).cast("bigint").alias("n"),
+    )
+    return top.unionByName(zero_rows)
+
+
 def unique_ips_per_url(spark: SparkSession, base_dir: str, size: int | str = 10) -> DataFrame:
     """Hits and exact distinct client ips per url and tumbling window (null ip not counted)."""
     pairs = with_ip_url(access_log_lines(spark, base_dir))
@@ -651,3 +698,20 @@ INGEST_ACCESS_LOGS_SQL = PARSED_ACCESS_LOG_SQL + """
 SELECT line_id, arrival_ts, CAST(arrival_ts AS DATE) AS arrival_date, ip, client, uid, date_time, request,
        status, bytes, referer, agent, url
 FROM parsed WHERE is_valid"""
+
+TOP_URLS_INCREMENTAL_SQL = PARSED_ACCESS_LOG_SQL + """
+, steps AS (
+  SELECT range AS step FROM range(
+    (SELECT min(_us) - min(_us) % 10000000 + 10000000 FROM parsed),
+    (SELECT max(_us) - max(_us) % 10000000 + 600000000 + 1 FROM parsed), 10000000)
+), first_seen AS (SELECT url, min(_us) AS _f FROM parsed GROUP BY url
+), counts AS (
+  SELECT s.step, f.url, count(p.line_id) AS n
+  FROM steps s JOIN first_seen f ON f._f < s.step
+  LEFT JOIN parsed p ON p.url = f.url AND p._us >= s.step - 600000000 AND p._us < s.step
+  GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY step ORDER BY n DESC, url) AS rank FROM counts
+)
+SELECT make_timestamp(step) AT TIME ZONE 'UTC' AS window_end, rank::INTEGER AS rank, url, n
+FROM ranked WHERE rank <= 10"""

@@ -71,3 +71,10 @@ def test_matches_reference_sql_small(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job, sql", CASES, ids=IDS)
 def test_matches_reference_sql_odd_rows(spark, odd_dir, job, sql):
     assert diff(spark_rows(job(spark, odd_dir)), duckdb_rows(odd_dir, sql)) is None
+
+
+def test_incremental_top_urls_small(spark, small_dir):
+    # The reference statement joins every window with every url seen so far,
+    # so it is only run on the smallest tables.
+    got = spark_rows(A.top_urls_incremental(spark, small_dir))
+    assert diff(got, duckdb_rows(small_dir, A.TOP_URLS_INCREMENTAL_SQL)) is None
