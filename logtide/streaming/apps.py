@@ -222,3 +222,14 @@ def ranked_live_ips(spark: SparkSession, table: str, gap="30 minutes", batch=5,
         & (ranked["visits"] == clicks["_v"]),
     )
     return joined.select("window_end", "rank", "ip", "visits", "clickstream")
+
+
+def run_url_counts_event_time(lines: DataFrame, out: str, state: str, size=60, delay=600, trigger=None) -> None:
+    _run(jobs.append_to_folder(jobs.url_counts_event_time_stream(lines, size, delay), out, state), trigger)
+
+
+def run_visitor_activity_event_time(
+    messages: DataFrame, out: str, state: str, size=300, slide=10, delay=600, trigger=None
+) -> None:
+    stream = jobs.visitor_activity_event_time_stream(messages, size, slide, delay)
+    _run(jobs.append_to_folder(stream, out, state), trigger)

@@ -212,3 +212,52 @@ def partial_word_counts(lines: DataFrame, folder: str, checkpoint: str, size: in
 def sum_partial_counts(partials: DataFrame) -> DataFrame:
     """Final ``window_end, word, n`` from per-batch partial counts."""
     return partials.groupBy("window_end", "word").agg(F.sum("n").alias("n"))
+
+
+# --- event-time windows ------------------------------------------------------------------------
+
+
+def url_counts_event_time_stream(lines: DataFrame, size: int | str = 60, delay: int | str = 600) -> DataFrame:
+    """URL counts per tumbling window of the request time written in each line.
+
+    Lines whose request time is older than the watermark (newest request time
+    seen minus ``delay``) are dropped as late; a window is emitted once the
+    watermark passes its end.  Lines without a readable request time carry no
+    event time and are left out.
+    """
+    from ..functions import request_time
+
+    parsed = parse_lines(lines).where("is_valid")
+    timed = parsed.select(request_time(F.col("date_time")).alias("request_time"), "url").where(
+        F.col("request_time").isNotNull()
+    )
+    counts = timed.withWatermark("request_time", _interval(delay)).groupBy(
+        F.window("request_time", _interval(size)), "url"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return _with_end(counts).select("window_end", "url", "n")
+
+
+def visitor_activity_event_time_stream(
+    messages: DataFrame, size: int | str = 300, slide: int | str = 10, delay: int | str = 600
+) -> DataFrame:
+    """Visitor activity in sliding windows of each event's recovered own time.
+
+    The event time (12-hour producer text resolved against broker time)
+    drives the only watermark: repeated deliveries, identical rows with the
+    same event time, are dropped within it, events older than it are dropped
+    as late, and windows are emitted once it passes their end.
+    """
+    from ..functions import producer_time
+
+    lines = messages.select("partition", "offset", "timestamp", decode(F.col("value")).alias("line"))
+    events = parse_events(lines).withColumn("event_time", producer_time(F.col("event_ts"), F.col("timestamp")))
+    timed = (
+        events.where(F.col("event_time").isNotNull())
+        .withWatermark("event_time", _interval(delay))
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+    )
+    panes = timed.groupBy(F.window("event_time", _interval(slide)), "visitor").agg(*action_counts())
+    windows = panes.groupBy(
+        F.window(F.window_time("window"), _interval(size), _interval(slide)), "visitor"
+    ).agg(*[F.sum(c).alias(c) for c in COUNTERS])
+    return _with_end(windows).select("window_end", "visitor", *COUNTERS)

@@ -120,3 +120,18 @@ def test_ingest_reruns_write_nothing_new(spark, small_dir, tmp_path, job):
     first = getattr(ingest, job)(spark, small_dir).count()
     second = getattr(ingest, job)(spark, small_dir).count()
     assert first == second > 0
+
+
+def test_event_time_counts_never_exceed_exact(spark, small_dir, tmp_path):
+    from logtide.functions import request_time
+
+    src, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
+    for _ in _stage(spark, small_dir, "access_log_lines", "arrival_ts", "line_id", src, close=False):
+        apps.run_url_counts_event_time(table_stream(spark, src), out, state, size=60, delay=600)
+    got = spark.read.parquet(out)
+    parsed = access_logs.parse_access_logs(spark, small_dir).where("is_valid")
+    exact = parsed.select(request_time(F.col("date_time")).alias("t"), "url").where(F.col("t").isNotNull())
+    exact = exact.groupBy(F.window("t", "60 seconds").end.alias("window_end"), "url").agg(F.count(F.lit(1)).alias("exact"))
+    joined = got.join(exact, ["window_end", "url"], "left")
+    assert got.count() > 0
+    assert joined.where(F.col("exact").isNull() | (F.col("n") > F.col("exact"))).count() == 0
