@@ -114,3 +114,11 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def console_preview(df: DataFrame, rows: int = 20, mode: str = "append") -> DataStreamWriter:
+    """Print the first ``rows`` rows of every micro-batch (for inspecting a live stream).
+
+    Use ``mode="complete"`` or ``"update"`` for aggregations without a watermark.
+    """
+    return df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", "false")

@@ -109,7 +109,7 @@ def run_word_snapshots(spark: SparkSession, batch_counts: DataFrame, snapshot: s
 
     def write(df: DataFrame, batch_id: int) -> None:
         as_of = df.agg(F.max("_last")).first()[0]
-        df.withColumn("as_of", F.lit(as_of)).select("as_of", "word", "batches_seen").write.mode("overwrite").parquet(
+        df.withColumn("as_of", F.lit(as_of).cast("timestamp")).select("as_of", "word", "batches_seen").write.mode("overwrite").parquet(
             f"{snapshot}/batch={batch_id}"
         )
 
