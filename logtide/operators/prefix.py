@@ -18,7 +18,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import materialize
 
 
 def _merge(a, b, k: int):
@@ -32,9 +32,6 @@ def running_smallest(per_step: DataFrame, first: int, last: int, k: int) -> Data
     ``per_step`` has ``step`` (bigint) and ``value`` (string) rows.
     """
     spark = per_step.sparkSession
-    work_dir(spark)  # make sure a checkpoint folder is registered
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_dir(spark) + "/logtide/checkpoints")
     grid = spark.range(first, last + 1).withColumnRenamed("id", "step")
     seeds = per_step.groupBy("step").agg(
         F.slice(F.array_sort(F.collect_set("value")), 1, k).alias("values")
@@ -47,5 +44,5 @@ def running_smallest(per_step: DataFrame, first: int, last: int, k: int) -> Data
         shift = 1 << r
         earlier = prefix.select((F.col("step") + F.lit(shift)).alias("step"), F.col("values").alias("_earlier"))
         prefix = prefix.join(earlier, "step", "left").select("step", _merge(F.col("values"), F.col("_earlier"), k).alias("values"))
-        prefix = prefix.checkpoint(eager=True)
+        prefix = materialize(prefix)
     return prefix

@@ -23,7 +23,16 @@ from ..functions import (
 from ..functions.split import split_fields
 from ..operators.ranking import rank_within, top_k, top_k_overall
 from ..operators.sessions import GapSessions, first_values_per_key
-from ..operators.windows import MICROS, seconds, shift, sliding_aggregate, tumbling_aggregate, window_end
+from ..operators.windows import (
+    MICROS,
+    seconds,
+    shift,
+    sliding_aggregate,
+    tumbling_aggregate,
+    window_end,
+    window_start_micros,
+)
+from ..session import materialize
 from ..sources.tables import access_log_lines
 
 FIELDS = ["ip", "client", "uid", "date_time", "request", "status", "bytes", "referer", "agent"]
@@ -144,8 +153,10 @@ def top_urls_incremental(
     slide_us = slide_s * MICROS
     copies = size_s // slide_s
     urls = with_url(access_log_lines(spark, base_dir))
-    counts = sliding_url_counts(urls, size_s, slide_s).withColumn(
-        "step", (F.unix_micros("window_end") / F.lit(slide_us)).cast("bigint")
+    counts = materialize(
+        sliding_url_counts(urls, size_s, slide_s).withColumn(
+            "step", (F.unix_micros("window_end") / F.lit(slide_us)).cast("bigint")
+        )
     )
     top = top_k(counts, ["window_end"], _url_order(), k).select("window_end", "rank", "url", "n")
     first_us = urls.groupBy("url").agg(F.min(F.unix_micros("arrival_ts")).alias("_us"))
@@ -156,14 +167,24 @@ def top_urls_incremental(
     first_step, last_step = bounds[0], bounds[1] + copies - 1
     newcomers = top_k(visible, ["step"], [F.asc("url")], 2 * k, "_r").select("step", F.col("url").alias("value"))
     smallest = running_smallest(newcomers, first_step, last_step, 2 * k)
-    active = counts.groupBy("step").agg(F.count(F.lit(1)).alias("_c"), F.collect_list("url").alias("_active"))
-    # Windows with fewer than k active urls, including empty ones inside the span.
-    sparse = smallest.join(active, "step", "left").where(F.coalesce("_c", F.lit(0)) < k)
-    zeros = sparse.select(
-        "step",
-        F.coalesce("_c", F.lit(0)).alias("_c"),
-        F.array_except("values", F.coalesce("_active", F.array().cast("array<string>"))).alias("_idle"),
-    ).select("step", "_c", F.posexplode(F.slice("_idle", 1, F.lit(k) - F.col("_c"))).alias("_p", "url"))
+    per_step = counts.groupBy("step").agg(F.count(F.lit(1)).alias("_c"))
+    # Windows with fewer than k active urls, including empty ones inside the span;
+    # only their (fewer than k) active urls are listed.
+    sparse = smallest.join(per_step, "step", "left").withColumn("_c", F.coalesce("_c", F.lit(0))).where(
+        F.col("_c") < k
+    )
+    sparse_active = counts.join(sparse.select("step"), "step", "left_semi").groupBy("step").agg(
+        F.collect_list("url").alias("_active")
+    )
+    zeros = (
+        sparse.join(sparse_active, "step", "left")
+        .select(
+            "step",
+            "_c",
+            F.array_except("values", F.coalesce("_active", F.array().cast("array<string>"))).alias("_idle"),
+        )
+        .select("step", "_c", F.posexplode(F.slice("_idle", 1, F.lit(k) - F.col("_c"))).alias("_p", "url"))
+    )
     zero_rows = zeros.select(
         F.timestamp_micros(F.col("step") * F.lit(slide_us)).alias("window_end"),
         (F.col("_c") + F.col("_p") + 1).cast("int").alias("rank"),
@@ -304,7 +325,7 @@ def ip_session_model(events: DataFrame, gap: int | str = SESSION_GAP) -> GapSess
 
 
 def _sessions_with_clicks(model: GapSessions, k: int) -> DataFrame:
-    linked = model.link_buckets(model.bucket_summary())
+    linked = materialize(model.link_buckets(model.bucket_summary()))
     sessions = model.sessions(linked)
     clicks = model.first_values("url", k, linked).withColumnRenamed("ip", "_ip").withColumnRenamed(
         "session_start", "_start"
@@ -389,18 +410,22 @@ def _session_batches(
     Built from per-(ip, batch) counts, so work per ip is bounded by the number
     of batches it is active in, not by its number of lines.
     """
-    events = _ip_events(spark, base_dir).withColumn("window_end", window_end(F.col("arrival_ts"), batch))
+    events = _ip_events(spark, base_dir)
     model = ip_session_model(events, gap)
-    linked = model.link_buckets(model.bucket_summary())
-    per_batch = events.groupBy("ip", "window_end").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("arrival_ts").alias("_last_ts")
+    per_batch = events.groupBy("ip", window_end(F.col("arrival_ts"), batch).alias("window_end")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("arrival_ts").alias("_first_ts"), F.max("arrival_ts").alias("_last_ts")
     )
+    # A batch lies inside one gap-sized bucket, so the bucket summary is a
+    # second, small aggregate of the batch rows rather than another pass over lines.
+    per_batch = materialize(per_batch.withColumn("_bucket", window_start_micros(F.col("_first_ts"), gap)))
+    summary = per_batch.groupBy("ip", "_bucket").agg(
+        F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts"), F.sum("_n").alias("_n")
+    )
+    linked = model.link_buckets(summary)
     mapping = linked.select(F.col("ip").alias("_mip"), F.col("_bucket").alias("_mb"), "session_start")
-    bucket = F.unix_micros("_last_ts") - F.pmod(F.unix_micros("_last_ts"), F.lit(seconds(gap) * MICROS))
-    per_batch = per_batch.withColumn("_bucket", bucket)
     joined = per_batch.join(
         mapping, per_batch["ip"].eqNullSafe(mapping["_mip"]) & (per_batch["_bucket"] == mapping["_mb"])
-    ).drop("_mip", "_mb", "_bucket")
+    ).drop("_mip", "_mb", "_bucket", "_first_ts")
     w = Window.partitionBy("ip", "session_start").orderBy("window_end").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -430,34 +455,59 @@ def ip_state_changes(
     return _attach_clicks(states, clicks, k).select("window_end", "ip", "visits", "clickstream", "is_new")
 
 
+# Batch ends are a grid of the data's time span; a set of them is broadcast
+# only below this many entries (8 bytes each), and shuffled otherwise.
+BROADCAST_GRID_LIMIT = 4_000_000
+
+
 def rank_live_states(
-    states: DataFrame, last_t: Column, batch: int | str, gap: int | str, k: int
+    states: DataFrame, last_t: Column, batch: int | str, gap: int | str, k: int, heavy_visits: int = 2
 ) -> DataFrame:
     """Top ``k`` live sessions at every batch end from per-batch session states.
 
     ``states`` has one row per (ip, session, batch with lines): ``window_end``,
     ``ip``, ``session_start``, ``visits`` (so far) and ``_last_ts`` (latest line).
     A state holds from its batch end until the session's next batch, or until
-    it expires ``gap`` after its latest line, capped at ``last_t``.  States are
-    spread over the batch ends they cover and ranked per batch end with a
-    partial top-k, so only k rows per batch end and task are shuffled.
+    it expires ``gap`` after its latest line, capped at ``last_t``.
+
+    States are spread over the batch ends they cover and ranked per batch end
+    with a partial top-k.  Most states hold few visits and cannot rank where
+    ``k`` busier sessions are live, so states with at least ``heavy_visits``
+    visits are spread first; lighter states are spread only into batch ends
+    where fewer than ``k`` heavier states are live.  The result is exact.
     """
     batch_s, gap_s = seconds(batch), seconds(gap)
+    batch_us = batch_s * MICROS
     w = Window.partitionBy("ip", "session_start").orderBy("window_end")
     nxt = F.lead("window_end").over(w)
     expires = F.unix_micros(shift(F.col("_last_ts"), gap_s))
     # Live at T while T - gap <= last line: the last such T on the batch grid.
-    expiry = F.timestamp_micros(expires - F.pmod(expires, F.lit(batch_s * MICROS)))
+    expiry = F.timestamp_micros(expires - F.pmod(expires, F.lit(batch_us)))
     until = F.least(F.coalesce(shift(nxt, -batch_s), expiry), expiry, last_t)
-    spans = states.withColumn("_until", until).where(F.col("_until") >= F.col("window_end"))
-    step = F.expr(f"INTERVAL {batch_s} SECONDS")
-    per_t = spans.select(
-        F.explode(F.sequence("window_end", "_until", step)).alias("window_end"),
+    spans = states.select(
+        F.unix_micros("window_end").alias("_from"),
+        F.unix_micros(until).alias("_until"),
         "ip",
         "session_start",
         "visits",
+    ).where(F.col("_until") >= F.col("_from"))
+    spans = materialize(spans)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        grid = F.sequence("_from", "_until", F.lit(batch_us))
+        return rows.select(F.explode(grid).alias("_t"), "ip", "session_start", "visits")
+
+    heavy = spread(spans.where(F.col("visits") >= heavy_visits))
+    saturated = heavy.groupBy("_t").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select("_t")
+    bounds = spans.agg(F.min("_from"), F.max("_until")).first()
+    grid_size = 0 if bounds[0] is None else (bounds[1] - bounds[0]) // batch_us + 1
+    if grid_size <= BROADCAST_GRID_LIMIT:
+        saturated = F.broadcast(saturated)
+    light = spread(spans.where(F.col("visits") < heavy_visits)).join(saturated, "_t", "left_anti")
+    ranked = top_k(heavy.unionByName(light), ["_t"], [F.desc("visits"), F.asc_nulls_last("ip")], k)
+    return ranked.select(
+        F.timestamp_micros("_t").alias("window_end"), "ip", "session_start", "visits", "rank"
     )
-    return top_k(per_t, ["window_end"], [F.desc("visits"), F.asc_nulls_last("ip")], k)
 
 
 def traffic_monitor(

@@ -64,3 +64,15 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     digest = hashlib.sha1(f"{LAYOUT_VERSION}:{source}".encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/logtide/{job}/{digest}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, for a small intermediate read several times.
+
+    The rows go to the shared checkpoint folder (not executor memory), so a
+    lost executor does not force the whole upstream plan to run again.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/logtide/checkpoints")
+    return df.checkpoint(eager=True)
