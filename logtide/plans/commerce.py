@@ -143,6 +143,29 @@ def visitor_activity_running_totals(spark: SparkSession, base_dir: str, size: in
     )
 
 
+def activity_by_sql(events: DataFrame, size: int | str = 10) -> DataFrame:
+    """The per-batch activity counts written as Spark SQL over a temporary view.
+
+    The same statement can run on each micro-batch of a stream inside
+    ``foreachBatch`` (``batch.sparkSession.sql``); here it runs on the table.
+    """
+    from importlib.resources import files
+
+    from ..operators.windows import window_end
+
+    view = events.select(window_end(F.col("timestamp"), size).alias("window_end"), "visitor", "action")
+    view.createOrReplaceTempView("shop_events")
+    statement = files(__package__).joinpath("activity_sql.sql").read_text()
+    return events.sparkSession.sql(statement).select(
+        "window_end", "visitor", *[F.col(c).cast("bigint").alias(c) for c in COUNTERS]
+    )
+
+
+def visitor_activity_sql(spark: SparkSession, base_dir: str, size: int | str = 10) -> DataFrame:
+    """Per visitor and batch activity computed by a SQL statement over a temporary view."""
+    return activity_by_sql(events(spark, base_dir), size)
+
+
 # --- reference SQL (DuckDB) ------------------------------------------------------------
 #
 # Over the view ``commerce_messages``: one row per (partition, offset), the

@@ -53,6 +53,7 @@ CASES = [
     (C.commerce_event_times, C.COMMERCE_EVENT_TIMES_SQL),
     (C.visitor_activity, C.VISITOR_ACTIVITY_SQL),
     (C.visitor_activity_per_batch, C.VISITOR_ACTIVITY_PER_BATCH_SQL),
+    (C.visitor_activity_sql, C.VISITOR_ACTIVITY_PER_BATCH_SQL),
     (C.product_activity, C.PRODUCT_ACTIVITY_SQL),
     (C.referrer_activity, C.REFERRER_ACTIVITY_SQL),
     (C.top_visitors_by_sales, C.TOP_VISITORS_BY_SALES_SQL),
