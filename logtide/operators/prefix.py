@@ -1,48 +1,57 @@
 """Running "k smallest values seen so far" over a time grid.
 
 Given, per step of a regular time grid, the values that first appear at that
-step, compute for every step the k smallest values that appeared at or
-before it.  Each step keeps at most k values, and the prefix is built by
-doubling (step s merges with step s - 1, then s - 2, s - 4, ...), so there
-are log2(steps) rounds of equi-joins on the step index.  The work depends on
-the length of the time grid, never on the data volume, and every round is an
-ordinary shuffle join spread over the cluster.  Each round's result is
-checkpointed to the shared checkpoint folder, which keeps the plan from
-doubling with every round.
+step, compute for every step the k smallest values that appeared at or before
+it.  The grid is covered by a tree of power-of-two blocks: level ``j`` cuts
+it into blocks of ``2^j`` steps, and every block keeps only its k smallest
+values (a ``row_number() <= k`` per block, limited on each task before the
+shuffle).  The prefix ending at step ``i`` is the union of at most
+``log2(steps)`` blocks, one per set bit of ``i + 1``, so each step looks up its
+blocks with one join and keeps the k smallest of what it finds.
+
+Everything is one plan of ordinary aggregations and joins.  Its size depends
+on the length of the time grid and on k, never on the data volume.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
-
+from .ranking import top_k
 
-def _merge(a, b, k: int):
-    both = F.concat(a, F.coalesce(b, F.array().cast("array<string>")))
-    return F.slice(F.array_sort(F.array_distinct(both)), 1, k)
 
+def running_smallest(per_step: DataFrame, first: int, last: int, k: int, at: DataFrame | None = None) -> DataFrame:
+    """``step, values``: the k smallest values with step <= ``step``.
 
-def running_smallest(per_step: DataFrame, first: int, last: int, k: int) -> DataFrame:
-    """``step, values``: the k smallest values with step <= ``step``, for every step in [first, last].
-
-    ``per_step`` has ``step`` (bigint) and ``value`` (string) rows.
+    ``per_step`` has ``step`` (bigint) and ``value`` (string) rows; ``values``
+    is sorted ascending (code points).  Results are given for the steps of
+    ``at`` (a ``step`` column within [first, last]), or for every step in
+    [first, last] when ``at`` is None; asking only for the steps that are
+    needed keeps the lookups small.
     """
     spark = per_step.sparkSession
-    grid = spark.range(first, last + 1).withColumnRenamed("id", "step")
-    seeds = per_step.groupBy("step").agg(
-        F.slice(F.array_sort(F.collect_set("value")), 1, k).alias("values")
-    )
-    prefix = grid.join(seeds, "step", "left").select(
-        "step", F.coalesce("values", F.array().cast("array<string>")).alias("values")
+    steps = last - first + 1
+    levels = max(1, steps.bit_length())
+    level_ids = F.sequence(F.lit(0), F.lit(levels - 1))
+    # Upsweep: every value joins the block containing its step at every level.
+    placed = per_step.select(
+        (F.col("step") - F.lit(first)).alias("_i"), "value", F.explode(level_ids).alias("_j")
+    ).select("_j", F.expr("shiftright(_i, _j)").alias("_b"), "value")
+    blocks = top_k(placed, ["_j", "_b"], [F.asc("value")], k, "_r").select("_j", "_b", "value")
+    # Lookup: the prefix [0, i] is the level-j block (i + 1 >> j) - 1 for each set bit j of i + 1.
+    if at is None:
+        grid = spark.range(0, steps).withColumnRenamed("id", "_i")
+    else:
+        grid = at.select((F.col("step") - F.lit(first)).alias("_i")).distinct()
+    covering = grid.select(
+        "_i",
+        F.explode(F.expr(f"filter(sequence(0, {levels - 1}), j -> (shiftright(_i + 1, j) & 1) = 1)")).alias("_j"),
+    ).select("_i", "_j", (F.expr("shiftright(_i + 1, _j)") - 1).alias("_b"))
+    found = covering.join(blocks, ["_j", "_b"])
+    smallest = top_k(found, ["_i"], [F.asc("value")], k, "_r")
+    lists = smallest.groupBy("_i").agg(F.sort_array(F.collect_list("value")).alias("values"))
+    return grid.join(lists, "_i", "left").select(
+        (F.col("_i") + F.lit(first)).alias("step"),
+        F.coalesce("values", F.array().cast("array<string>")).alias("values"),
     )
-    rounds = max(0, math.ceil(math.log2(max(1, last - first + 1))))
-    for r in range(rounds):
-        shift = 1 << r
-        earlier = prefix.select((F.col("step") + F.lit(shift)).alias("step"), F.col("values").alias("_earlier"))
-        prefix = prefix.join(earlier, "step", "left").select("step", _merge(F.col("values"), F.col("_earlier"), k).alias("values"))
-        prefix = materialize(prefix)
-    return prefix

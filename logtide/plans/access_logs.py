@@ -166,13 +166,15 @@ def top_urls_incremental(
     bounds = visible.agg(F.min("step"), F.max("step")).first()
     first_step, last_step = bounds[0], bounds[1] + copies - 1
     newcomers = top_k(visible, ["step"], [F.asc("url")], 2 * k, "_r").select("step", F.col("url").alias("value"))
-    smallest = running_smallest(newcomers, first_step, last_step, 2 * k)
     per_step = counts.groupBy("step").agg(F.count(F.lit(1)).alias("_c"))
     # Windows with fewer than k active urls, including empty ones inside the span;
-    # only their (fewer than k) active urls are listed.
-    sparse = smallest.join(per_step, "step", "left").withColumn("_c", F.coalesce("_c", F.lit(0))).where(
-        F.col("_c") < k
-    )
+    # only these need the smallest urls seen so far, and only their (fewer
+    # than k) active urls are listed.
+    grid = spark.range(first_step, last_step + 1).withColumnRenamed("id", "step")
+    sparse = grid.join(per_step, "step", "left").withColumn("_c", F.coalesce("_c", F.lit(0))).where(F.col("_c") < k)
+    sparse = materialize(sparse)
+    smallest = running_smallest(newcomers, first_step, last_step, 2 * k, sparse.select("step"))
+    sparse = sparse.join(smallest, "step")
     sparse_active = counts.join(sparse.select("step"), "step", "left_semi").groupBy("step").agg(
         F.collect_list("url").alias("_active")
     )
