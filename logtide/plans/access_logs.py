@@ -9,6 +9,8 @@ crawler IP holding a large share of the traffic does not land in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -463,7 +465,7 @@ BROADCAST_GRID_LIMIT = 4_000_000
 
 
 def rank_live_states(
-    states: DataFrame, last_t: Column, batch: int | str, gap: int | str, k: int, heavy_visits: int = 2
+    states: DataFrame, last_t: Column, batch: int | str, gap: int | str, k: int, budget_factor: int = 4
 ) -> DataFrame:
     """Top ``k`` live sessions at every batch end from per-batch session states.
 
@@ -474,9 +476,14 @@ def rank_live_states(
 
     States are spread over the batch ends they cover and ranked per batch end
     with a partial top-k.  Most states hold few visits and cannot rank where
-    ``k`` busier sessions are live, so states with at least ``heavy_visits``
-    visits are spread first; lighter states are spread only into batch ends
-    where fewer than ``k`` heavier states are live.  The result is exact.
+    ``k`` busier sessions are live.  States are grouped into levels by visits
+    (powers of two: 1, 2-3, 4-7, ...; every state of a level has fewer visits
+    than any state of a higher level) and spread from the busiest level
+    down.  Whenever the spread still pending would pass a budget of
+    ``budget_factor`` times the output size, the batch ends already holding
+    ``k`` busier states are materialised, and lower levels skip them.  The
+    result is exact; the spread stays close to the output size however many
+    light sessions are live.
     """
     batch_s, gap_s = seconds(batch), seconds(gap)
     batch_us = batch_s * MICROS
@@ -493,20 +500,51 @@ def rank_live_states(
         "session_start",
         "visits",
     ).where(F.col("_until") >= F.col("_from"))
-    spans = materialize(spans)
+    spans = materialize(spans.withColumn("_level", F.floor(F.log2("visits")).cast("int")))
 
     def spread(rows: DataFrame) -> DataFrame:
         grid = F.sequence("_from", "_until", F.lit(batch_us))
         return rows.select(F.explode(grid).alias("_t"), "ip", "session_start", "visits")
 
-    heavy = spread(spans.where(F.col("visits") >= heavy_visits))
-    saturated = heavy.groupBy("_t").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select("_t")
-    bounds = spans.agg(F.min("_from"), F.max("_until")).first()
-    grid_size = 0 if bounds[0] is None else (bounds[1] - bounds[0]) // batch_us + 1
-    if grid_size <= BROADCAST_GRID_LIMIT:
-        saturated = F.broadcast(saturated)
-    light = spread(spans.where(F.col("visits") < heavy_visits)).join(saturated, "_t", "left_anti")
-    ranked = top_k(heavy.unionByName(light), ["_t"], [F.desc("visits"), F.asc_nulls_last("ip")], k)
+    length = (F.col("_until") - F.col("_from")) / F.lit(batch_us) + 1
+    per_level = spans.groupBy("_level").agg(F.sum(length), F.min("_from"), F.max("_until")).collect()
+    sizes = {r[0]: r[1] for r in per_level}
+    lo = min((r[2] for r in per_level), default=None)
+    hi = max((r[3] for r in per_level), default=None)
+    grid_size = 0 if lo is None else (hi - lo) // batch_us + 1
+    budget = budget_factor * grid_size * k
+
+    # Cut the levels (busiest first) into segments whose spread stays within the budget.
+    segments, current, current_size = [], [], 0
+    for level in sorted(sizes, reverse=True):
+        if current and current_size + sizes[level] > budget:
+            segments.append(current)
+            current, current_size = [], 0
+        current.append(level)
+        current_size += sizes[level]
+    if current:
+        segments.append(current)
+
+    parts, counts, saturated = [], None, None
+    for number, levels in enumerate(segments):
+        part = spread(spans.where(F.col("_level").between(min(levels), max(levels))))
+        if saturated is not None:
+            part = part.join(saturated, "_t", "left_anti")
+        parts.append(part)
+        if number + 1 < len(segments):
+            fresh = part.groupBy("_t").agg(F.count(F.lit(1)).alias("_n"))
+            merged = fresh if counts is None else counts.unionByName(fresh)
+            counts = merged.groupBy("_t").agg(F.sum("_n").alias("_n"))
+            if number + 2 < len(segments):
+                # Later cuts build on these counts; computing them once keeps the plan linear.
+                counts = materialize(counts)
+            saturated = counts.where(F.col("_n") >= k).select("_t")
+            if grid_size <= BROADCAST_GRID_LIMIT:
+                saturated = F.broadcast(saturated)
+    if not parts:
+        parts = [spread(spans)]
+    candidates = reduce(DataFrame.unionByName, parts)
+    ranked = top_k(candidates, ["_t"], [F.desc("visits"), F.asc_nulls_last("ip")], k)
     return ranked.select(
         F.timestamp_micros("_t").alias("window_end"), "ip", "session_start", "visits", "rank"
     )
