@@ -135,3 +135,26 @@ def test_event_time_counts_never_exceed_exact(spark, small_dir, tmp_path):
     joined = got.join(exact, ["window_end", "url"], "left")
     assert got.count() > 0
     assert joined.where(F.col("exact").isNull() | (F.col("n") > F.col("exact"))).count() == 0
+
+
+def test_keyed_table_snapshots(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ("ip",), ("window_end",), snapshot_every=2)
+    schema = "ip string, visits long, window_end long, gone boolean"
+    batches = [
+        [("a", 1, 1, False), ("b", 1, 1, False)],
+        [("a", 2, 2, False), (None, 1, 2, False)],
+        [("b", 1, 3, True), ("c", 4, 3, False)],
+        [("a", 3, 4, False), ("a", 5, 5, False)],
+        [(None, 2, 6, False)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, schema).drop("gone"), batch_id,
+                          F.lit(rows[0][3]) if len(set(r[3] for r in rows)) == 1 else
+                          F.col("ip") == "b")
+    expected = [("a", 5, 5), ("c", 4, 3), (None, 2, 6)]
+    got = sorted(table.current().select("ip", "visits", "window_end").collect(), key=str)
+    assert got == sorted(expected, key=str)
+    assert os.path.isdir(str(tmp_path / "t-snapshots" / "upto=3"))
+    # Replaying the batch that wrote the newest snapshot changes nothing.
+    table.write_batch(spark.createDataFrame(batches[3], schema).drop("gone"), 3)
+    assert sorted(table.current().select("ip", "visits", "window_end").collect(), key=str) == got
