@@ -8,13 +8,18 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all windowing, adaptive execution for
-# runtime re-planning of shuffles (coalescing, skewed-join splitting).
+# runtime re-planning of shuffles (coalescing, skewed-join splitting), and a
+# state store that spills.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (running totals never expire) kept in RocksDB on local
+    # disk rather than on the JVM heap, checkpointed with each batch.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
