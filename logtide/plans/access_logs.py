@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..functions import (
     INVALID,
     field,
-    ip_or_label,
     is_valid_line,
     request_time,
     url_of_request,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.split import split_fields
 from ..operators.ranking import top_k
-from ..operators.windows import MICROS, seconds, sliding_aggregate, tumbling_aggregate, window_end
+from ..operators.windows import MICROS, seconds, sliding_aggregate, tumbling_aggregate
 from ..sources.tables import text_lines
 
 BATCH = 5
@@ -188,7 +188,6 @@ __all__ = [
     "word_state_snapshots",
     "word_totals",
     "word_totals_table",
-    "window_end",
 ]
 
 
