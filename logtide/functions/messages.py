@@ -87,21 +87,15 @@ def producer_time(event_ts: Column, reference: Column) -> Column:
     """
     pat = PRODUCER_TIME_PATTERN
     shaped = event_ts.rlike(pat)
-    hour = F.regexp_extract(event_ts, pat, 2).cast("int") % 12
-    clock = F.concat_ws(
-        " ",
-        F.regexp_extract(event_ts, pat, 1),
-        F.concat_ws(
-            ":",
-            F.lpad(hour.cast("string"), 2, "0"),
-            F.regexp_extract(event_ts, pat, 3),
-            F.regexp_extract(event_ts, pat, 4),
-        ),
-    )
-    base = F.try_to_timestamp(clock, F.lit("yyyy-MM-dd HH:mm:ss"))
+    # Calendar date (validated, time-zone free) plus the clock, read as UTC.
+    day = F.unix_date(F.try_to_date(F.regexp_extract(event_ts, pat, 1), "yyyy-MM-dd"))
+    hour = F.regexp_extract(event_ts, pat, 2).cast("bigint") % 12
+    minute = F.regexp_extract(event_ts, pat, 3).cast("bigint")
+    second = F.regexp_extract(event_ts, pat, 4).cast("bigint")
     millis = F.regexp_extract(event_ts, pat, 5).cast("bigint")
-    a = F.unix_micros(base) + millis * 1000
+    seconds_of_day = hour * 3600 + minute * 60 + second
+    a = (day.cast("bigint") * 86400 + seconds_of_day) * 1_000_000 + millis * 1000
     b = a + F.lit(_HALF_DAY_MICROS)
     ref = F.unix_micros(reference)
     chosen = F.when(F.abs(b - ref) < F.abs(a - ref), b).otherwise(a)
-    return F.when(shaped & base.isNotNull(), F.timestamp_micros(chosen))
+    return F.when(shaped & day.isNotNull(), F.timestamp_micros(chosen))

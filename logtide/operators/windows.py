@@ -56,6 +56,13 @@ def window_end(ts: Column, size: int | str) -> Column:
     return F.timestamp_micros(window_start_micros(ts, size) + F.lit(seconds(size) * MICROS))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    day_us = 86_400 * MICROS
+    us = F.unix_micros(ts)
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(day_us))) / F.lit(day_us)).cast("int"))
+
+
 def shift(ts: Column, secs: int | Column) -> Column:
     """``ts`` moved by ``secs`` seconds (may be a column)."""
     return F.timestamp_micros(F.unix_micros(ts) + F.lit(MICROS) * secs)

@@ -58,7 +58,7 @@ def work_dir(spark: SparkSession) -> str:
 
 
 # Bumped whenever the stored layout of a job changes, so old state is never resumed.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import commerce_field_count, decode, page_view_field_count, page_view_fields, producer_time
+from ..operators.windows import utc_date
 from ..plans.access_logs import parse_lines
 from ..plans.commerce import parse_events
 from .apps import _run
@@ -40,7 +41,7 @@ def _sink(df: DataFrame, folder: str, checkpoint: str, partition_by: str | None
 
 def parsed_access_rows(lines: DataFrame) -> DataFrame:
     parsed = parse_lines(lines).where("is_valid")
-    return parsed.withColumn("arrival_date", F.to_date("arrival_ts")).select(*ACCESS_COLUMNS)
+    return parsed.withColumn("arrival_date", utc_date(F.col("arrival_ts"))).select(*ACCESS_COLUMNS)
 
 
 def unmatched_access_rows(lines: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def parsed_commerce_rows(lines: DataFrame) -> DataFrame:
     events = parse_events(lines)
     return events.select(
         "*",
-        F.to_date("timestamp").alias("event_date"),
+        utc_date(F.col("timestamp")).alias("event_date"),
         producer_time(F.col("event_ts"), F.col("timestamp")).alias("event_time"),
     ).select(*COMMERCE_COLUMNS)
 
@@ -95,7 +96,7 @@ def parsed_page_view_rows(lines: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
-        F.to_date("timestamp").alias("view_date"),
+        utc_date(F.col("timestamp")).alias("view_date"),
         iso_instant(F.get("_f", 0)).alias("event_time"),
         F.get("_f", 1).alias("visitor"),
         F.get("_f", 3).alias("page"),
