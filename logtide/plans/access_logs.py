@@ -99,9 +99,11 @@ def url_counts(urls: DataFrame, size: int | str) -> DataFrame:
     return tumbling_aggregate(urls, "arrival_ts", size, ["url"], [F.count(F.lit(1)).alias("n")])
 
 
-def url_counts_tumbling(spark: SparkSession, base_dir: str, size: int | str = 5) -> DataFrame:
+def url_counts_tumbling(
+    spark: SparkSession, base_dir: str, size: int | str = 5, drop_invalid: bool = False
+) -> DataFrame:
     """Requests per url in tumbling windows (default 5 s)."""
-    return url_counts(with_url(access_log_lines(spark, base_dir)), size)
+    return url_counts(_urls(spark, base_dir, drop_invalid), size)
 
 
 def sliding_url_counts(urls: DataFrame, size: int | str, slide: int | str) -> DataFrame:
@@ -120,19 +122,33 @@ def _url_order() -> list[Column]:
     return [F.desc("n"), F.asc("url")]
 
 
+def _urls(spark: SparkSession, base_dir: str, drop_invalid: bool) -> DataFrame:
+    urls = with_url(access_log_lines(spark, base_dir))
+    return urls.where(F.col("url") != INVALID) if drop_invalid else urls
+
+
 def top_urls(
-    spark: SparkSession, base_dir: str, size: int | str = 600, slide: int | str = 10, k: int = 10
+    spark: SparkSession,
+    base_dir: str,
+    size: int | str = 600,
+    slide: int | str = 10,
+    k: int = 10,
+    drop_invalid: bool = False,
 ) -> DataFrame:
-    """The k most requested urls per sliding window; the invalid label counts like a url."""
-    counts = sliding_url_counts(with_url(access_log_lines(spark, base_dir)), size, slide)
+    """The k most requested urls per sliding window.
+
+    The invalid label counts like a url (it can rank first) unless
+    ``drop_invalid`` leaves unusable lines out.
+    """
+    counts = sliding_url_counts(_urls(spark, base_dir, drop_invalid), size, slide)
     return top_k(counts, ["window_end"], _url_order(), k).select("window_end", "rank", "url", "n")
 
 
 def ranked_urls_per_window(
-    spark: SparkSession, base_dir: str, size: int | str = 600, slide: int | str = 10
+    spark: SparkSession, base_dir: str, size: int | str = 600, slide: int | str = 10, drop_invalid: bool = False
 ) -> DataFrame:
     """Every url of every sliding window with its rank in the window."""
-    counts = sliding_url_counts(with_url(access_log_lines(spark, base_dir)), size, slide)
+    counts = sliding_url_counts(_urls(spark, base_dir, drop_invalid), size, slide)
     return rank_within(counts, ["window_end"], _url_order()).select("window_end", "url", "n", "rank")
 
 

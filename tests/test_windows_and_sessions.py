@@ -104,3 +104,13 @@ def test_null_keys_are_one_group(spark):
     model = GapSessions(df, "ip", "arrival_ts", ("line_id",), "30 minutes")
     rows = model.first_values("url", 20).collect()
     assert len(rows) == 1 and rows[0]["ip"] is None and rows[0]["values"] == ["/a", "/b"]
+
+
+def test_drop_invalid_leaves_out_the_label(spark, small_dir):
+    from logtide.plans import access_logs
+
+    kept = access_logs.top_urls(spark, small_dir, drop_invalid=True)
+    assert kept.where(F.col("url") == "InvalidLogFound").count() == 0
+    every = access_logs.url_counts_tumbling(spark, small_dir)
+    valid = access_logs.url_counts_tumbling(spark, small_dir, drop_invalid=True)
+    assert every.where(F.col("url") != "InvalidLogFound").exceptAll(valid).count() == 0
