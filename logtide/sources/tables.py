@@ -33,10 +33,13 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     single task.  Large inputs already scan in many tasks and are returned
     unchanged, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view of the plan (Spark Connect) read as planned.
+        return df
+    return df.repartition(cores) if tasks < cores else df
 
 
 def access_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
