@@ -39,16 +39,23 @@ def _same(a, b):
     return diff(spark_rows(a.select(*b.columns)), spark_rows(b))
 
 
-def test_page_visitors_stream(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_page_visitors_stream(spark, request, folder, tmp_path):
+    base = request.getfixturevalue(folder)
     src, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
-    for _ in _stage(spark, small_dir, "page_view_messages", "timestamp", None, src):
+    # The odd tables are shuffled; a broker delivers them in time order.
+    order = "timestamp" if folder == "odd_dir" else None
+    for _ in _stage(spark, base, "page_view_messages", "timestamp", order, src):
         apps.run_page_visitors(table_stream(spark, src), out, state)
-    assert _same(spark.read.parquet(out), page_views.page_visitors(spark, small_dir)) is None
+    assert _same(spark.read.parquet(out), page_views.page_visitors(spark, base)) is None
 
 
-def test_visitor_activity_stream_and_table(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_visitor_activity_stream_and_table(spark, request, folder, tmp_path):
+    small_dir = request.getfixturevalue(folder)
     src = str(tmp_path / "in")
-    for _ in _stage(spark, small_dir, "commerce_messages", "timestamp", None, src):
+    order = "timestamp" if folder == "odd_dir" else None
+    for _ in _stage(spark, small_dir, "commerce_messages", "timestamp", order, src):
         apps.run_visitor_activity(table_stream(spark, src), str(tmp_path / "out"), str(tmp_path / "s1"))
         apps.run_visitor_activity_table(spark, table_stream(spark, src), str(tmp_path / "t"), str(tmp_path / "s2"))
     expected = commerce.visitor_activity(spark, small_dir)
