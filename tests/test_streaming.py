@@ -165,3 +165,12 @@ def test_keyed_table_snapshots(spark, tmp_path):
     # Replaying the batch that wrote the newest snapshot changes nothing.
     table.write_batch(spark.createDataFrame(batches[3], schema).drop("gone"), 3)
     assert sorted(table.current().select("ip", "visits", "window_end").collect(), key=str) == got
+
+
+def test_console_preview_runs(spark, small_dir, tmp_path, capfd):
+    from logtide.sources.streams import console_preview, run_available, table_file_stream
+
+    lines = table_file_stream(spark, small_dir, "text_lines").select("line_id", "value")
+    writer = console_preview(lines, rows=3).option("checkpointLocation", str(tmp_path / "state"))
+    query = run_available(writer)
+    assert query.lastProgress is not None and query.lastProgress["numInputRows"] > 0
