@@ -10,9 +10,10 @@ group; what travels between machines is kept small by the choice of digits:
    share one, so a whole run of them is sorted as a single entry.
 2. The *run*: its first and last window, which together cover it.  Every run
    but the earliest of a group is repeated from end to end.
-3. The *window* itself, for the earliest runs that share an anchor with a
-   different run and so may repeat in part: two digits for the front and the
-   back of its ``length`` bytes.
+3. The *window* itself, for the earliest runs that may repeat in part: two
+   digits for the front and the back of its ``length`` bytes.  Such a run
+   shares its anchor with a different one, and also the bytes on one side of
+   it, since every window reaches far beyond the anchor on one side or the other.
 
 Digits are 64-bit hashes, and two windows count as equal when 128 bits agree.
 """
@@ -37,7 +38,7 @@ BYTE_CODES = np.random.default_rng(2024).integers(0, 1 << 63, 256, dtype=np.uint
 MIX, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
 PLACE = np.uint64(BLOCK * 2 - 1)
 REPEATED, OPEN = 0, 1
-RUN_TYPES = ["i8", "i4", "u1", "u8", "u8"]
+RUN_TYPES = ["i8", "i4", "u1", "u2", "u2", "u8", "u8"]
 WINDOW_TYPES = ["i8", "i4", "u8", "u8"]
 
 
@@ -98,7 +99,11 @@ def blocks(texts: Iterator[tuple[int, bytes]], length: int) -> Iterator[tuple[np
 
 
 def anchored_runs(data: np.ndarray, places: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows that share an anchor: slice, first window, number of windows, anchor digit, run digit."""
+    """Runs of windows that share an anchor.
+
+    Returns each run's slice, first window, number of windows, the hints of its
+    left and right side, its anchor digit and its run digit.
+    """
     hashes = gram_hashes(data, min(FRONT, length))
     grams = hashes[GRAM]
     # The position in the low bits makes the leftmost of equal grams the anchor, so no run holds a window twice.
@@ -113,7 +118,18 @@ def anchored_runs(data: np.ndarray, places: np.ndarray, length: int) -> tuple[np
     inside = count > 0
     first, owner, count = first[inside], owner[inside], count[inside]
     run = join_hashes(span_hash(hashes, first, length), span_hash(hashes, first + count - 1, length)) + count.astype(np.uint64)
-    return owner, first - places[owner], count, grams[(anchor[first] & PLACE).astype(np.int64)], run
+    at = (anchor[first] & PLACE).astype(np.int64)
+    reach = (length - GRAM + 1) // 2
+    left = side_hint(hashes, at - reach, GRAM + reach, places[owner], ends[owner] + length - 1)
+    right = side_hint(hashes, at, GRAM + reach, places[owner], ends[owner] + length - 1)
+    return owner, first - places[owner], count, left, right, grams[at], run
+
+
+def side_hint(hashes: dict[int, np.ndarray], at: np.ndarray, length: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Sixteen bits that are equal if the strings are, or 0 where the string would leave its text."""
+    inside = (at >= start) & (at + length <= end)
+    hint = (span_hash(hashes, np.where(inside, at, start), length) >> np.uint64(40)).astype(np.uint16)
+    return np.where(inside, np.maximum(hint, 1), 0).astype(np.uint16)
 
 
 def radix_groups(digits: list[np.ndarray]) -> Iterator[np.ndarray]:
@@ -193,20 +209,19 @@ def _marks(doc: np.ndarray, start: np.ndarray, count: np.ndarray, kind: np.ndarr
 
 def sort_runs(table: pa.Table) -> pa.Table:
     """Passes over the anchor and run digits: which runs repeat whole, and which may repeat in part."""
-    doc, start, count, anchor, run = common.unpack(table.column("entries").to_pylist(), RUN_TYPES)
+    doc, start, count, left, right, anchor, run = common.unpack(table.column("entries").to_pylist(), RUN_TYPES)
     known = (anchor == 0) & (run == 0)
     order = np.lexsort((start, doc))
     order = order[~known[order]]
-    by_anchor, by_run = radix_groups([anchor[order], run[order]])
-    later = later_in_group(by_run)
-    # An anchor whose entries are all one run has nothing left to compare.
-    tied = np.flatnonzero(by_anchor)
-    members = np.bincount(by_anchor[tied], minlength=1)
-    copies = np.bincount(by_anchor[tied], weights=later[tied], minlength=1)
-    open_run = np.zeros(len(order), dtype=bool)
-    open_run[tied] = (members - copies > 1)[by_anchor[tied]] & ~later[tied]
-    rows = np.concatenate([np.flatnonzero(known), order[later], order[open_run]])
-    kind = np.repeat([REPEATED, OPEN], [len(rows) - open_run.sum(), open_run.sum()])
+    *_, group = radix_groups([anchor[order], run[order]])
+    later = later_in_group(group)
+    heads = order[~later]
+    may_repeat = np.zeros(len(heads), dtype=bool)
+    for hint in (left[heads], right[heads]):
+        *_, shared = radix_groups([anchor[heads], hint])
+        may_repeat |= (shared > 0) & (hint > 0)
+    rows = np.concatenate([np.flatnonzero(known), order[later], heads[may_repeat]])
+    kind = np.repeat([REPEATED, OPEN], [len(rows) - may_repeat.sum(), may_repeat.sum()])
     return _marks(doc[rows], start[rows], count[rows], kind)
 
 
@@ -263,10 +278,10 @@ def remove_repeats(
         def entries() -> Iterator[list[np.ndarray]]:
             texts = ((d.as_py(), t.as_py()) for b in batches for d, t in zip(b.column("doc_id"), b.column("body")) if d.is_valid)
             for data, ids, starts, places in blocks(texts, length):
-                owner, at, count, anchor, run = anchored_runs(data, places, length)
-                yield [ids[owner], (starts[owner] + at).astype("i4"), count.astype("u1"), anchor, run]
+                owner, at, count, *hints_and_digits = anchored_runs(data, places, length)
+                yield [ids[owner], (starts[owner] + at).astype("i4"), count.astype("u1"), *hints_and_digits]
 
-        yield from dealt_batches(entries(), 3, groups)
+        yield from dealt_batches(entries(), 5, groups)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def entries() -> Iterator[list[np.ndarray]]:
