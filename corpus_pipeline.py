@@ -27,9 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of texts that are equal but for the case of A-Z."""
+    """Keeps one document of each group of texts that are equal but for the case of A-Z, and one row of each id."""
     dropped = exact_dedup.exact_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document in sequences of 1024 tokens."""
-    return packing.pack_pieces(packing.token_pieces(docs))
+    """Token ids of every document in sequences of 1024 tokens.
+
+    Places are found for the lengths alone; the ids are made again for the
+    result, which is cheaper than carrying them through the packing.
+    """
+    pieces = packing.token_pieces(docs)
+    places = packing.pack_pieces(pieces.select("doc_id", "piece", "length"))
+    return pieces.join(places.drop("length"), ["doc_id", "piece"])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

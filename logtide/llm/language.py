@@ -134,10 +134,15 @@ class Predictor:
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """``piece, lang``: at most ``per_language`` text pieces of each language, spread over the whole table and whole texts."""
+    """``piece, lang``: at most ``per_language`` text pieces of each language, drawn by hash from all its texts."""
+    counts = labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()
+    # Four times as many as needed pass the first draw, so little is sorted however large the table is.
+    shares = [F.when(F.col("lang") == r["lang"], F.lit(4.0 * per_language / r["count"])) for r in counts]
+    share = F.coalesce(*shares, F.lit(0.0))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    pieces = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        F.xxhash64("text").alias("draw"), F.col("text").substr(start, F.lit(WINDOW)).alias("piece"), "lang"
+    pieces = labelled.where((draw / 1_000_003 < share) & F.col("text").rlike(r"\p{L}")).select(
+        draw.alias("draw"), F.col("text").substr(start, F.lit(WINDOW)).alias("piece"), "lang"
     )
     drawn = Window.partitionBy("lang").orderBy("draw", "piece")
     return pieces.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= per_language).select("piece", "lang")

@@ -15,7 +15,8 @@ group; what travels between machines is kept small by the choice of digits:
    shares its anchor with a different one, and also the bytes on one side of
    it, since every window reaches far beyond the anchor on one side or the other.
 
-Digits are 64-bit hashes, and two windows count as equal when 128 bits agree.
+Digits are hashes: two runs count as equal when 128 bits agree, two windows
+when 96 do.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ MIX, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
 PLACE = np.uint64(BLOCK * 2 - 1)
 REPEATED, OPEN = 0, 1
 RUN_TYPES = ["i8", "i4", "u1", "u2", "u2", "u8", "u8"]
-WINDOW_TYPES = ["i8", "i4", "u8", "u8"]
+WINDOW_TYPES = ["i8", "i4", "u8", "u4"]
 
 
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -172,7 +173,7 @@ def deal(columns: list[np.ndarray], digits: list[np.ndarray], groups: int) -> It
     *_, group = radix_groups(digits[::-1])
     later = later_in_group(group)
     to = np.where(later, np.arange(len(later)) % groups, (digits[0] >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
-    digits = [np.where(later, np.uint64(0), d) for d in digits]
+    digits = [np.where(later, d.dtype.type(0), d) for d in digits]
     order = np.argsort(to, kind="stable")
     cuts = np.searchsorted(to[order], np.arange(groups + 1))
     for k in np.flatnonzero(np.diff(cuts)):
@@ -331,7 +332,8 @@ def open_windows(doc: int, text: np.ndarray, marks: np.ndarray, length: int) ->
     at = np.flatnonzero(within < np.repeat(count, size))
     back = length - FRONT if length > FRONT else FRONT
     where = np.repeat(start, size)[at] + within[at]
-    return [np.full(len(at), doc), where.astype("i4"), span_hash(hashes, at, FRONT), span_hash(hashes, at + length - back, back)]
+    back_digit = (span_hash(hashes, at + length - back, back) >> np.uint64(32)).astype("u4")
+    return [np.full(len(at), doc), where.astype("i4"), span_hash(hashes, at, FRONT), back_digit]
 
 
 def cut_text(body: bytes, marks: list[np.ndarray], length: int) -> tuple[int, int, int, bytes]:
