@@ -42,15 +42,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes passages of 100 bytes or more that occur earlier out of the texts.
 
-    A character that a cut leaves incomplete goes too.  Documents of which
+    A character that a cut leaves incomplete goes too, and null texts become empty.  Documents of which
     nothing is left are dropped.
     """
-    cut = repeats.remove_repeats(docs, length=100, as_text=True).where("n_removed > 0")
-    joined = docs.alias("docs").join(cut.select("doc_id", "kept").alias("cut"), "doc_id", "left")
-    kept = F.col("cut.kept")
-    changed = {"text": F.coalesce(kept, F.col("docs.text")), "n_chars": F.coalesce(F.length(kept).cast("long"), F.col("docs.n_chars"))}
-    return joined.where(kept.isNull() | (F.trim(kept) != "")).select(
-        *(changed.get(name, F.col(f"docs.{name}")).alias(name) for name in docs.columns)
+    cut = repeats.remove_repeats(docs, length=100, as_text=True, carry=True)
+    changed = F.col("n_removed") > 0
+    made = {"text": F.col("kept"), "n_chars": F.when(changed, F.length("kept").cast("long")).otherwise(F.col("row.n_chars"))}
+    return cut.where(~changed | (F.trim("kept") != "")).select(
+        *((made[name] if name in made else F.col(f"row.{name}")).alias(name) for name in docs.columns)
     )
 
 

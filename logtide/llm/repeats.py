@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from . import common
 
@@ -257,7 +258,12 @@ def repeated_spans(marks: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 100, as_text: bool = False, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    length: int = 100,
+    as_text: bool = False,
+    carry: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Texts without the passages that repeat earlier ones.
 
@@ -266,14 +272,18 @@ def remove_repeats(
     the same one.  Repeats are judged on the input, not on what is left of it,
     and never reach across documents.  Returns ``doc_id, n_bytes, n_removed,
     n_spans, kept`` with the remaining bytes as binary, since a cut may fall
-    inside a character, or ``as_text`` without such broken characters.  Null counts as empty; texts shorter than ``length``
+    inside a character, or ``as_text`` without such broken characters.  With ``carry`` a column
+    ``row`` brings along the input's other columns.  Null counts as empty; texts shorter than ``length``
     stay whole.  Ids are whole numbers and name one text each: rows that
     repeat an id and its text have the same result, for neither is earlier.
     """
     if not FRONT <= length <= 250:
         raise ValueError("length must be 64 to 250 bytes")
     groups = common.task_groups(docs.sparkSession) * 2
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("body"))
+    others = [F.struct(*(c for c in docs.columns if c != text_col)).alias("row")] if carry else []
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("body"), *others
+    )
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def entries() -> Iterator[list[np.ndarray]]:
@@ -306,20 +316,22 @@ def remove_repeats(
                 columns[3] = [kept.decode("utf-8", errors="ignore") for kept in columns[3]]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.string() if as_text else pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                [b.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types)), *([b.column("row")] if carry else [])],
+                result.names,
             )
 
+    result = StructType().add("doc_id", "long").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    result.add("kept", "string" if as_text else "binary")
+    if carry:
+        result.add(rows.schema["row"])
     dealt = "part int, entries binary"
     by_doc = lambda marks, name: marks.groupBy("doc_id").agg(F.collect_list("mark").alias(name))
-    found = rows.mapInArrow(runs, dealt).groupBy("part").applyInArrow(sort_runs, "doc_id long, mark long")
+    found = rows.select("doc_id", "body").mapInArrow(runs, dealt).groupBy("part").applyInArrow(sort_runs, "doc_id long, mark long")
     marked = common.materialize(by_doc(found, "marks"))
     # Both joins read one shuffle of the texts.
     texts = rows.repartition("doc_id").join(marked, "doc_id", "left")
     partly = texts.mapInArrow(windows, dealt).groupBy("part").applyInArrow(sort_windows, "doc_id long, mark long")
-    return texts.join(by_doc(partly, "more"), "doc_id", "left").mapInArrow(
-        cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"
-    )
+    return texts.join(by_doc(partly, "more"), "doc_id", "left").mapInArrow(cut, result)
 
 
 def open_windows(doc: int, text: np.ndarray, marks: np.ndarray, length: int) -> list[np.ndarray]:
