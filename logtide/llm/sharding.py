@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from . import common
 
 SHARDS = 16
@@ -39,19 +40,25 @@ def shard_documents(
     """
     strands = shards * STRANDS_PER_SHARD
     text = F.encode(F.coalesce(F.col(text_col), F.lit("")), "UTF-8")
-    nodes = common.materialize(
+    nodes = materialize(
         docs.select(
             F.col(id_col).alias("doc_id"),
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
-            F.sha2(text, 256).alias("link"),
+            # Should two texts share a hash, their documents are merely placed together.
+            F.xxhash64(text).alias("link"),
             F.pmod(F.xxhash64(id_col), F.lit(strands)).cast("int").alias("strand"),
         )
     )
     state = nodes.groupBy("link", "strand").agg(F.count("*").alias("n"))
-    state = common.materialize(state.withColumn("shard", F.col("strand") % shards))
+    copies = state.groupBy("link").agg(F.sum("n").alias("copies"))
+    state = materialize(state.join(copies, "link").withColumn("shard", F.col("strand") % shards))
+    alone, linked = state.where("copies = 1"), state.where("copies > 1")
+    # Documents without neighbours stay where they are; only their number matters to the others.
+    fixed = _loads(alone, "shard", shards)
     for number in range(rounds):
-        state = common.materialize(propagate(state, shards, number))
+        linked = materialize(propagate(linked, fixed, number))
+    state = alone.unionByName(linked)
     placed = nodes.join(line_up(state), ["link", "strand"])
     nth = F.row_number().over(Window.partitionBy("link", "strand").orderBy("doc_id")) - 1
     total = nodes.count()
@@ -66,11 +73,20 @@ def shard_documents(
     )
 
 
-def propagate(state: DataFrame, shards: int, number: int) -> DataFrame:
-    """One round: strands move to the shard with most of their text's copies, as far as quotas allow."""
-    loads = {r["shard"]: r["n"] for r in state.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    quota = sum(loads.values()) / shards * (1 + SLACK)
-    room = [max(0.0, quota - loads.get(k, 0)) for k in range(shards)]
+def _loads(state: DataFrame, by: str, shards: int) -> list[int]:
+    found = {r[by]: r["n"] for r in state.groupBy(by).agg(F.sum("n").alias("n")).collect()}
+    return [found.get(k, 0) for k in range(shards)]
+
+
+def propagate(state: DataFrame, fixed: list[int], number: int) -> DataFrame:
+    """One round: strands move to the shard with most of their text's copies, as far as quotas allow.
+
+    ``fixed`` is the number of documents in each shard that never move.
+    """
+    shards = len(fixed)
+    loads = [a + b for a, b in zip(fixed, _loads(state, "shard", shards))]
+    quota = sum(loads) / shards * (1 + SLACK)
+    room = [max(0.0, quota - load) for load in loads]
     here = state.groupBy("link", "shard").agg(F.sum("n").alias("here"))
     open_shard = _look_up([float(r > 0) for r in room], F.col("shard")) > 0
     # Equally good shards are ranked by a hash for each text: neighbours agree, and no shard is everyone's choice.
@@ -90,8 +106,8 @@ def propagate(state: DataFrame, shards: int, number: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("link", F.lit(number), F.when(large, F.col("strand"))), F.lit(1_000_000)) / 1_000_000
     let_in = F.coalesce(F.col("moves"), F.lit(False)) & (draw < _look_up(share, F.col("to")))
     kept = state.join(goal, "link", "left_anti")
-    return wish.select("link", "strand", "n", F.when(let_in, F.col("to")).otherwise(F.col("shard")).cast("int").alias("shard")).unionByName(
-        kept.select("link", "strand", "n", F.col("shard").cast("int"))
+    return wish.select("link", "strand", "n", "copies", F.when(let_in, F.col("to")).otherwise(F.col("shard")).cast("int").alias("shard")).unionByName(
+        kept.select("link", "strand", "n", "copies", F.col("shard").cast("int"))
     )
 
 
@@ -105,9 +121,8 @@ def line_up(state: DataFrame) -> DataFrame:
     Running sums go over bins of texts first and then within each bin, so that
     no task sees more than one bin.
     """
-    copies = state.groupBy("link").agg(F.sum("n").alias("copies"))
     side = F.pmod(F.xxhash64("link"), F.lit(2)) * 2
-    rows = state.join(copies, "link").select(
+    rows = state.select(
         "link", "strand", "n", "shard",
         F.when(F.col("copies") > 1, F.lit(1)).otherwise(side).alias("zone"),
         F.pmod(F.xxhash64("link", F.lit("bin")), F.lit(BINS)).alias("bin"),
