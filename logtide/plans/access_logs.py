@@ -168,7 +168,6 @@ def top_urls_incremental(
 
     size_s, slide_s = seconds(size), seconds(slide)
     slide_us = slide_s * MICROS
-    copies = size_s // slide_s
     urls = with_url(access_log_lines(spark, base_dir))
     counts = materialize(
         sliding_url_counts(urls, size_s, slide_s).withColumn(
@@ -180,8 +179,10 @@ def top_urls_incremental(
     visible = first_us.select(
         "url", ((F.col("_us") - F.pmod("_us", F.lit(slide_us))) / F.lit(slide_us)).cast("bigint").alias("step")
     ).withColumn("step", F.col("step") + 1)
-    bounds = visible.agg(F.min("step"), F.max("step")).first()
-    first_step, last_step = bounds[0], bounds[1] + copies - 1
+    # The span runs to the last window holding any line, not just a new url.
+    first_step, last_step = counts.agg(F.min("step"), F.max("step")).first()
+    if first_step is None:
+        return top
     newcomers = top_k(visible, ["step"], [F.asc("url")], 2 * k, "_r").select("step", F.col("url").alias("value"))
     per_step = counts.groupBy("step").agg(F.count(F.lit(1)).alias("_c"))
     # Windows with fewer than k active urls, including empty ones inside the span;
@@ -474,11 +475,6 @@ def ip_state_changes(
     return _attach_clicks(states, clicks, k).select("window_end", "ip", "visits", "clickstream", "is_new")
 
 
-# Batch ends are a grid of the data's time span; a set of them is broadcast
-# only below this many entries (8 bytes each), and shuffled otherwise.
-BROADCAST_GRID_LIMIT = 4_000_000
-
-
 def rank_live_states(
     states: DataFrame, last_t: Column, batch: int | str, gap: int | str, k: int, budget_factor: int = 4
 ) -> DataFrame:
@@ -554,8 +550,6 @@ def rank_live_states(
                 # Later cuts build on these counts; computing them once keeps the plan linear.
                 counts = materialize(counts)
             saturated = counts.where(F.col("_n") >= k).select("_t")
-            if grid_size <= BROADCAST_GRID_LIMIT:
-                saturated = F.broadcast(saturated)
     if not parts:
         parts = [spread(spans)]
     candidates = reduce(DataFrame.unionByName, parts)

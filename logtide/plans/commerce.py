@@ -143,22 +143,27 @@ def visitor_activity_running_totals(spark: SparkSession, base_dir: str, size: in
     )
 
 
+# Each kind of action counted per visitor and batch, over the view ``shop_events``.
+ACTIVITY_STATEMENT = """
+SELECT window_end, visitor,
+  count_if(action = 'sale') AS sales,
+  count_if(action = 'add_to_cart') AS cart_adds,
+  count_if(action = 'page_view') AS page_views,
+  count(1) AS events
+FROM shop_events GROUP BY ALL"""
+
+
 def activity_by_sql(events: DataFrame, size: int | str = 10) -> DataFrame:
     """The per-batch activity counts written as Spark SQL over a temporary view.
 
     The same statement can run on each micro-batch of a stream inside
     ``foreachBatch`` (``batch.sparkSession.sql``); here it runs on the table.
     """
-    from importlib.resources import files
-
     from ..operators.windows import window_end
 
     view = events.select(window_end(F.col("timestamp"), size).alias("window_end"), "visitor", "action")
     view.createOrReplaceTempView("shop_events")
-    statement = files(__package__).joinpath("activity_sql.sql").read_text()
-    return events.sparkSession.sql(statement).select(
-        "window_end", "visitor", *[F.col(c).cast("bigint").alias(c) for c in COUNTERS]
-    )
+    return events.sparkSession.sql(ACTIVITY_STATEMENT)
 
 
 def visitor_activity_sql(spark: SparkSession, base_dir: str, size: int | str = 10) -> DataFrame:

@@ -35,8 +35,11 @@ def table_stream(
 
 
 def table_file_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One table file (``<base_dir>/<name>.parquet``) replayed as a stream."""
+    """One table (``<base_dir>/<name>.parquet``, a file or a folder of files) replayed as a stream."""
     schema = spark.read.parquet(table_path(base_dir, name)).schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return spark.readStream.schema(schema).parquet(table_path(base_dir, name))
     return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
 

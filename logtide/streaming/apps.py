@@ -124,9 +124,12 @@ def latest_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def run_visitor_activity_table(
-    spark: SparkSession, messages: DataFrame, table: str, state: str, size=300, slide=10, delay=600, trigger=None
+    spark: SparkSession, messages: DataFrame, table: str, state: str, size=300, slide=10, delay=None, trigger=None
 ) -> None:
-    """Merge each micro-batch's changed (window, visitor) activity rows into a stored table."""
+    """Merge each micro-batch's changed (window, visitor) activity rows into a stored table.
+
+    Windows can change at any time, so no message is too late unless a ``delay`` is set.
+    """
     unique = jobs.unique_message_stream(messages, delay)
     lines = unique.select("partition", "offset", "timestamp", decode(F.col("value")).alias("line"))
     events = parse_events(lines)

@@ -51,6 +51,7 @@ def unmatched_access_rows(lines: DataFrame) -> DataFrame:
 
 
 def run_ingest_access_logs(lines: DataFrame, table: str, quarantine: str, state: str, trigger=None) -> None:
+    lines = lines.dropDuplicates(["line_id"])
     _run(_sink(parsed_access_rows(lines), table, f"{state}/main", "arrival_date"), trigger)
     _run(_sink(unmatched_access_rows(lines), quarantine, f"{state}/quarantine"), trigger)
 
@@ -74,7 +75,7 @@ def malformed_commerce_rows(lines: DataFrame) -> DataFrame:
     return counted.where(F.col("fields") != 6).select("partition", "offset", "timestamp", "line", "fields")
 
 
-def run_ingest_commerce(messages: DataFrame, table: str, quarantine: str, state: str, delay=600, trigger=None) -> None:
+def run_ingest_commerce(messages: DataFrame, table: str, quarantine: str, state: str, delay=None, trigger=None) -> None:
     lines = _message_lines(messages, delay)
     _run(_sink(parsed_commerce_rows(lines), table, f"{state}/main", "event_date"), trigger)
     _run(_sink(malformed_commerce_rows(lines), quarantine, f"{state}/quarantine"), trigger)
@@ -110,7 +111,7 @@ def malformed_page_view_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_ingest_page_views(messages: DataFrame, table: str, quarantine: str, state: str, delay=600, trigger=None) -> None:
+def run_ingest_page_views(messages: DataFrame, table: str, quarantine: str, state: str, delay=None, trigger=None) -> None:
     lines = _message_lines(messages, delay)
     _run(_sink(parsed_page_view_rows(lines), table, f"{state}/main", "view_date"), trigger)
     _run(_sink(malformed_page_view_rows(lines), quarantine, f"{state}/quarantine"), trigger)

@@ -57,16 +57,16 @@ RUNNING_TOTAL_OUTPUT = "window_end timestamp, word string, n long, total long"
 
 
 def _add_running_totals(key, batches, state):
-    """Per word: add each closed batch's count to the word's total, in time order."""
+    """Per word: add each closed batch's count to the word's total, in time order.
+
+    A word's rows may come in several chunks whose times overlap, so they are
+    ordered together; there is one row per closed batch, whatever its count.
+    """
     total = state.get[0] if state.exists else 0
-    for pdf in batches:
-        pdf = pdf.sort_values("window_end")
-        running = total + pdf["n"].cumsum()
-        total = int(running.iloc[-1])
-        state.update((total,))
-        yield pd.DataFrame(
-            {"window_end": pdf["window_end"], "word": pdf["word"], "n": pdf["n"], "total": running}
-        )
+    rows = pd.concat(list(batches)).sort_values("window_end")
+    running = total + rows["n"].cumsum()
+    state.update((int(running.iloc[-1]),))
+    yield pd.DataFrame({"window_end": rows["window_end"], "word": rows["word"], "n": rows["n"], "total": running})
 
 
 def running_totals_stream(counts: DataFrame) -> DataFrame:
@@ -90,8 +90,14 @@ def running_totals_stream(counts: DataFrame) -> DataFrame:
 # --- page views -----------------------------------------------------------------------
 
 
-def unique_message_stream(messages: DataFrame, delay: int | str) -> DataFrame:
-    """Drop repeated deliveries (same partition and offset) arriving within ``delay``."""
+def unique_message_stream(messages: DataFrame, delay: int | str | None) -> DataFrame:
+    """Drop repeated deliveries (same partition and offset) arriving within ``delay``.
+
+    Without a delay every message counts however late it comes; the state then
+    remembers each (partition, offset) for good.
+    """
+    if delay is None:
+        return messages.dropDuplicates(["partition", "offset"])
     timed = messages.withWatermark("timestamp", _interval(delay))
     return timed.dropDuplicatesWithinWatermark(["partition", "offset"])
 

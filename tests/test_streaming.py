@@ -21,9 +21,9 @@ def _stage(spark, small_dir, table, ts, order, folder, close=True):
     cut = ranked.agg(F.percentile_approx("_pos", 0.5)).first()[0]
     parts = [ranked.where(F.col("_pos") <= cut).drop("_pos"), ranked.where(F.col("_pos") > cut).drop("_pos")]
     if close:
-        # A made-up heartbeat row: null payload one day after the last row.
+        # A made-up heartbeat row: null payload well after the last row.
         beat = [
-            (F.col(ts) + F.expr("INTERVAL 1 DAY")).alias(ts) if f.name == ts
+            (F.col(ts) + F.expr("INTERVAL 30 DAYS" if ts == "timestamp" else "INTERVAL 1 DAY")).alias(ts) if f.name == ts
             else F.lit(-1).cast(f.dataType).alias(f.name) if f.name in ("partition", "offset", "line_id")
             else F.lit(0).alias(f.name) if f.name == "timestamp_type"
             else F.lit(None).cast(f.dataType).alias(f.name)
@@ -43,10 +43,9 @@ def _same(a, b):
 def test_page_visitors_stream(spark, request, folder, tmp_path):
     base = request.getfixturevalue(folder)
     src, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
-    # The odd tables are shuffled; a broker delivers them in time order.
-    order = "timestamp" if folder == "odd_dir" else None
-    for _ in _stage(spark, base, "page_view_messages", "timestamp", order, src):
-        apps.run_page_visitors(table_stream(spark, src), out, state)
+    # In file order; the odd tables are shuffled over their whole week.
+    for _ in _stage(spark, base, "page_view_messages", "timestamp", None, src):
+        apps.run_page_visitors(table_stream(spark, src), out, state, delay="8 days")
     assert _same(spark.read.parquet(out), page_views.page_visitors(spark, base)) is None
 
 
@@ -54,9 +53,8 @@ def test_page_visitors_stream(spark, request, folder, tmp_path):
 def test_visitor_activity_stream_and_table(spark, request, folder, tmp_path):
     small_dir = request.getfixturevalue(folder)
     src = str(tmp_path / "in")
-    order = "timestamp" if folder == "odd_dir" else None
-    for _ in _stage(spark, small_dir, "commerce_messages", "timestamp", order, src):
-        apps.run_visitor_activity(table_stream(spark, src), str(tmp_path / "out"), str(tmp_path / "s1"))
+    for _ in _stage(spark, small_dir, "commerce_messages", "timestamp", None, src):
+        apps.run_visitor_activity(table_stream(spark, src), str(tmp_path / "out"), str(tmp_path / "s1"), delay="8 days")
         apps.run_visitor_activity_table(spark, table_stream(spark, src), str(tmp_path / "t"), str(tmp_path / "s2"))
     expected = commerce.visitor_activity(spark, small_dir)
     assert _same(spark.read.parquet(str(tmp_path / "out")), expected) is None
@@ -174,3 +172,57 @@ def test_console_preview_runs(spark, small_dir, tmp_path, capfd):
     writer = console_preview(lines, rows=3).option("checkpointLocation", str(tmp_path / "state"))
     query = run_available(writer)
     assert query.lastProgress is not None and query.lastProgress["numInputRows"] > 0
+
+
+def test_running_totals_order_rows_across_chunks():
+    import numpy as np
+    import pandas as pd
+
+    from logtide.streaming.jobs import _add_running_totals
+
+    class State:
+        exists, get = True, (100,)
+
+        def update(self, value):
+            self.get = value
+
+    times = np.random.default_rng(1).permutation(30_000)
+    rows = pd.DataFrame({"window_end": pd.to_datetime(times, unit="s"), "word": "a", "n": 1})
+    state = State()
+    got = pd.concat(_add_running_totals(("a",), iter(np.array_split(rows, 3)), state)).sort_values("window_end")
+    assert got["total"].tolist() == list(range(101, 30_101)) and state.get == (30_100,)
+
+
+def test_ingest_keeps_every_message_of_several_files(spark, odd_dir, tmp_path):
+    from logtide.streaming import ingest
+
+    messages = spark.read.parquet(f"{odd_dir}/commerce_messages.parquet")
+    src, main, bad, state = (str(tmp_path / n) for n in ("in", "main", "bad", "state"))
+    for part in (*messages.randomSplit([0.5, 0.5], seed=3), messages.limit(50)):
+        part.write.mode("append").parquet(src)
+        ingest.run_ingest_commerce(table_stream(spark, src), main, bad, state)
+    keys = lambda df: sorted(tuple(r) for r in df.select("partition", "offset").collect())
+    stored, quarantined = keys(spark.read.parquet(main)), keys(spark.read.parquet(bad))
+    malformed = commerce.malformed_commerce_lines(spark, odd_dir)
+    assert quarantined == keys(malformed)
+    assert sorted(stored + quarantined) == keys(messages.select("partition", "offset").distinct())
+
+
+def test_ingest_reads_a_folder_and_writes_each_line_once(spark, small_dir, tmp_path):
+    from logtide.plans import ingest
+
+    lines = spark.read.parquet(f"{small_dir}/access_log_lines.parquet").limit(300)
+    for _ in range(2):
+        lines.repartition(2).write.mode("append").parquet(str(tmp_path / "access_log_lines.parquet"))
+        got = ingest.ingest_access_logs(spark, str(tmp_path))
+    assert got.count() == got.select("line_id").distinct().count() > 0
+
+
+def test_incremental_urls_run_to_the_last_line(spark, tmp_path):
+    """Made-up lines: the last one repeats an old url long after the last new one."""
+    line = '1.2.3.4 - - [02/Mar/2026:00:00:00 +0000] "GET {} HTTP/1.1" 200 5 "-" "x"'
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, start + dt.timedelta(seconds=s), line.format(u)) for i, (s, u) in enumerate([(1, "/a"), (2, "/b"), (3600, "/a")])]
+    spark.createDataFrame(rows, "line_id long, arrival_ts timestamp, value string").write.parquet(str(tmp_path / "access_log_lines.parquet"))
+    got = access_logs.top_urls_incremental(spark, str(tmp_path)).groupBy("window_end").count().collect()
+    assert len(got) == 420 and {r["count"] for r in got} == {2}
