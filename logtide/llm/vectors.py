@@ -40,6 +40,11 @@ def best_of(ids: np.ndarray, near: np.ndarray, keep: int) -> tuple[np.ndarray, n
     return np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
 
 
+def cosines(candidates: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Of every query with each of its own candidates."""
+    return np.matmul(candidates, queries[:, :, None])[:, :, 0]
+
+
 class SmallWorld:
     """A layered proximity graph over unit vectors, searched for many queries at a time."""
 
@@ -97,7 +102,7 @@ class SmallWorld:
         for k in range(0, len(hosts), QUERY_BLOCK):
             host = hosts[k : k + QUERY_BLOCK]
             ids = np.concatenate([graph[host], extra[k : k + QUERY_BLOCK]], axis=1)
-            near = np.einsum("bkd,bd->bk", self.vectors[ids], self.vectors[host])
+            near = cosines(self.vectors[ids], self.vectors[host])
             near[ids < 0] = -3
             ids, near = best_of(ids, near, min(ids.shape[1], 2 * BEAM))
             near[:, 1:][ids[:, 1:] == ids[:, :-1]] = -3
@@ -110,7 +115,7 @@ class SmallWorld:
         in a direction that is covered; without this rule a dense cluster would
         link only to itself and never be found from outside.
         """
-        among = np.einsum("bid,bjd->bij", self.vectors[ids], self.vectors[ids])
+        among = np.matmul(self.vectors[ids], self.vectors[ids].transpose(0, 2, 1))
         chosen = np.zeros(ids.shape, dtype=bool)
         for k in range(ids.shape[1]):
             covered = (chosen[:, :k] & (among[:, k, :k] > near[:, k : k + 1])).any(axis=1)
@@ -126,7 +131,7 @@ class SmallWorld:
         n, expand = len(queries), 4
         seen = np.zeros((n, len(self.vectors) + 1), dtype=bool)
         rows = np.arange(n)[:, None]
-        near = np.einsum("bkd,bd->bk", self.vectors[entry], queries)
+        near = cosines(self.vectors[entry], queries)
         near[entry < 0] = -3
         seen[rows, entry] = True
         pad = max(0, beam - entry.shape[1])
@@ -149,7 +154,7 @@ class SmallWorld:
             found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
             found[seen[live[:, None], found]] = -1
             seen[live[:, None], found] = True
-            cosine = np.einsum("bkd,bd->bk", self.vectors[found], queries[live])
+            cosine = cosines(self.vectors[found], queries[live])
             cosine[found < 0] = -3
             all_ids = np.concatenate([ids[live], found], axis=1)
             all_near = np.concatenate([near[live], cosine], axis=1)
