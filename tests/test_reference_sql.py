@@ -6,6 +6,7 @@ from compare import diff, duckdb_rows, spark_rows
 from logtide.plans import access_logs as A
 from logtide.plans import commerce as C
 from logtide.plans import page_views as P
+from logtide.plans import traffic_reports as T
 from logtide.plans import words as W
 
 CASES = [
@@ -27,6 +28,8 @@ CASES = [
     (A.ip_state_changes, A.IP_STATE_CHANGES_SQL),
     (A.traffic_monitor, A.TRAFFIC_MONITOR_SQL),
     (A.ip_status_table_snapshot, A.IP_STATUS_TABLE_SQL),
+    (T.status_counts_per_minute, T.STATUS_COUNTS_PER_MINUTE_SQL),
+    (T.daily_traffic_report, T.DAILY_TRAFFIC_REPORT_SQL),
     (W.tokenize_lines, W.TOKENIZE_LINES_SQL),
     (W.network_word_counts, W.NETWORK_WORD_COUNTS_SQL),
     (W.folder_word_counts, W.FOLDER_WORD_COUNTS_SQL),
