@@ -18,17 +18,27 @@ from .tables import table_path
 
 
 def table_stream(
-    spark: SparkSession, folder: str, name: str | None = None, files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str | None = None,
+    files_per_trigger: int | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
     """Parquet files of ``folder`` as a stream, oldest first.
 
-    ``name`` restricts the stream to ``<name>*.parquet``; the schema is taken
-    from the files present.  Files already in the folder are read at the
-    first start; the checkpoint makes each file count once across restarts.
+    ``name`` restricts the stream to ``<name>*.parquet``.  The schema is taken
+    from the files present; with a ``schema`` the folder may still be missing,
+    as when the query that fills it starts at the same time.  Files already in
+    the folder are read at the first start; the checkpoint makes each file
+    count once across restarts.
     """
     pattern = f"{name}*.parquet" if name else "*.parquet"
-    probe = spark.read.option("pathGlobFilter", pattern).parquet(folder)
-    reader = spark.readStream.schema(probe.schema).option("pathGlobFilter", pattern)
+    if schema:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    else:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)

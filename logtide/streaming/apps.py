@@ -6,12 +6,14 @@ writes results to ``out`` and keeps progress and state under ``state``.
 processes everything available and stops (a backfill or a scheduled run);
 ``{"processingTime": "5 seconds"}`` keeps the job running.  Calling a
 ``run_*`` function again with the same folders resumes from the checkpoint.
+They return the query, or the list of chained queries, to be awaited or stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..functions import action_counts, decode
 from ..operators.windows import MICROS, seconds
@@ -19,55 +21,56 @@ from ..plans.access_logs import rank_live_states
 from ..plans.commerce import parse_events
 from ..sources.streams import table_stream
 from . import jobs
-from .ip_sessions import ip_session_feed
+from .ip_sessions import BATCH_SCHEMA, closed_ip_batches, ip_session_feed
 from .keyed_table import KeyedTable
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(writer, trigger: dict | None) -> None:
+def _run(writer: DataStreamWriter, trigger: dict | None) -> StreamingQuery:
     query = writer.trigger(**(trigger or AVAILABLE_NOW)).start()
     if (trigger or AVAILABLE_NOW) == AVAILABLE_NOW:
         query.awaitTermination()
+    return query
 
 
-def run_word_counts(lines: DataFrame, out: str, state: str, size=1, delay=60, trigger=None) -> None:
+def run_word_counts(lines: DataFrame, out: str, state: str, size=1, delay=60, trigger=None) -> StreamingQuery:
     """Word counts per tumbling window of arrival time."""
-    _run(jobs.append_to_folder(jobs.word_counts_stream(lines, size, delay), out, f"{state}/counts"), trigger)
+    return _run(jobs.append_to_folder(jobs.word_counts_stream(lines, size, delay), out, f"{state}/counts"), trigger)
 
 
 def run_running_word_counts(
     spark: SparkSession, lines: DataFrame, out: str, state: str, batch=5, delay=60, trigger=None
-) -> None:
+) -> list[StreamingQuery]:
     """Batch word counts, then running totals, as two chained exactly-once queries."""
     counts_dir = f"{out}/batch_counts"
-    _run(jobs.append_to_folder(jobs.word_counts_stream(lines, batch, delay), counts_dir, f"{state}/counts"), trigger)
-    totals = jobs.running_totals_stream(table_stream(spark, counts_dir))
-    _run(jobs.append_to_folder(totals, f"{out}/running", f"{state}/running"), trigger)
+    first = _run(jobs.append_to_folder(jobs.word_counts_stream(lines, batch, delay), counts_dir, f"{state}/counts"), trigger)
+    totals = jobs.running_totals_stream(table_stream(spark, counts_dir, schema=jobs.WORD_COUNTS))
+    return [first, _run(jobs.append_to_folder(totals, f"{out}/running", f"{state}/running"), trigger)]
 
 
-def run_folder_word_counts(lines: DataFrame, out: str, state: str, size=1, trigger=None) -> None:
+def run_folder_word_counts(lines: DataFrame, out: str, state: str, size=1, trigger=None) -> StreamingQuery:
     """Word counts of files dropped into a folder: exactly-once partial counts per micro-batch."""
-    _run(jobs.partial_word_counts(lines, out, state, size), trigger)
+    return _run(jobs.partial_word_counts(lines, out, state, size), trigger)
 
 
 def folder_word_counts_result(spark: SparkSession, out: str) -> DataFrame:
     return jobs.sum_partial_counts(spark.read.parquet(out))
 
 
-def run_page_visitors(messages: DataFrame, out: str, state: str, size=10, delay=600, trigger=None) -> None:
-    _run(jobs.append_to_folder(jobs.page_visitors_stream(messages, size, delay), out, state), trigger)
+def run_page_visitors(messages: DataFrame, out: str, state: str, size=10, delay=600, trigger=None) -> StreamingQuery:
+    return _run(jobs.append_to_folder(jobs.page_visitors_stream(messages, size, delay), out, state), trigger)
 
 
 def run_visitor_activity(
     messages: DataFrame, out: str, state: str, size=300, slide=10, delay=600, trigger=None
-) -> None:
-    _run(jobs.append_to_folder(jobs.visitor_activity_stream(messages, size, slide, delay), out, state), trigger)
+) -> StreamingQuery:
+    return _run(jobs.append_to_folder(jobs.visitor_activity_stream(messages, size, slide, delay), out, state), trigger)
 
 
-def run_top_urls(lines: DataFrame, out: str, state: str, size=600, slide=10, k=10, delay=60, trigger=None) -> None:
+def run_top_urls(lines: DataFrame, out: str, state: str, size=600, slide=10, k=10, delay=60, trigger=None) -> StreamingQuery:
     windows = jobs.url_window_counts_stream(lines, size, slide, delay)
-    _run(jobs.ranked_batches(windows, out, state, "url", k), trigger)
+    return _run(jobs.ranked_batches(windows, out, state, "url", k), trigger)
 
 
 # --- stored tables --------------------------------------------------------------------
@@ -75,7 +78,7 @@ def run_top_urls(lines: DataFrame, out: str, state: str, size=600, slide=10, k=1
 
 def run_word_totals_table(
     spark: SparkSession, batch_counts: DataFrame, table: str, state: str, trigger=None
-) -> None:
+) -> StreamingQuery:
     """Merge closed batch counts into the word-totals table (word, total, last_seen).
 
     Totals live in the query's state (update mode); each micro-batch merges
@@ -88,14 +91,14 @@ def run_word_totals_table(
         .option("checkpointLocation", state)
         .foreachBatch(lambda df, batch_id: target.write_batch(df, batch_id))
     )
-    _run(writer, trigger)
+    return _run(writer, trigger)
 
 
 def word_totals_result(spark: SparkSession, table: str) -> DataFrame:
     return KeyedTable(spark, table, ("word",)).current().select("word", "total", "last_seen")
 
 
-def run_word_snapshots(spark: SparkSession, batch_counts: DataFrame, snapshot: str, state: str, trigger=None) -> None:
+def run_word_snapshots(spark: SparkSession, batch_counts: DataFrame, snapshot: str, state: str, trigger=None) -> StreamingQuery:
     """After every micro-batch, replace the stored snapshot with the full batches-seen state.
 
     The snapshot carries its batch end (``as_of``, the newest closed batch).
@@ -113,7 +116,7 @@ def run_word_snapshots(spark: SparkSession, batch_counts: DataFrame, snapshot: s
         )
 
     writer = seen.writeStream.outputMode("complete").option("checkpointLocation", state).foreachBatch(write)
-    _run(writer, trigger)
+    return _run(writer, trigger)
 
 
 def latest_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -125,7 +128,7 @@ def latest_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def run_visitor_activity_table(
     spark: SparkSession, messages: DataFrame, table: str, state: str, size=300, slide=10, delay=None, trigger=None
-) -> None:
+) -> StreamingQuery:
     """Merge each micro-batch's changed (window, visitor) activity rows into a stored table.
 
     Windows can change at any time, so no message is too late unless a ``delay`` is set.
@@ -143,7 +146,7 @@ def run_visitor_activity_table(
         .option("checkpointLocation", state)
         .foreachBatch(lambda df, batch_id: target.write_batch(df, batch_id))
     )
-    _run(writer, trigger)
+    return _run(writer, trigger)
 
 
 def visitor_activity_table(spark: SparkSession, table: str) -> DataFrame:
@@ -156,57 +159,68 @@ def visitor_activity_table(spark: SparkSession, table: str) -> DataFrame:
 def run_ip_sessions(
     spark: SparkSession, lines: DataFrame, table: str, state: str, batch=5, gap="30 minutes", k=20,
     delay=60, trigger=None,
-) -> None:
-    """Per-IP session state with idle expiry, merged batch by batch into a stored table.
+) -> list[StreamingQuery]:
+    """Per-IP session state with idle expiry: a table of live IPs and the ``k`` busiest at every batch end.
 
-    The stored rows double as the change feed: every state an IP had at a
-    batch end, and a deletion when its session expired.
+    Closed batches go to ``<table>-batches`` and are merged into the table at
+    ``table``; the ranking of each batch end is published once, as the batch
+    closes, in ``<table>-top``.
     """
-    feed = ip_session_feed(lines, batch, gap, k, delay)
+    closed = jobs.append_to_folder(closed_ip_batches(lines, batch, k, delay), f"{table}-batches", f"{state}/batches")
+    first = _run(closed, trigger)
+    feed = ip_session_feed(table_stream(spark, f"{table}-batches", schema=BATCH_SCHEMA), batch, gap, k)
     target = KeyedTable(spark, table, ("ip",), ("window_end",))
-    writer = (
-        feed.writeStream.outputMode("append")
-        .option("checkpointLocation", state)
-        .foreachBatch(lambda df, batch_id: target.write_batch(df, batch_id, F.col("expired")))
+
+    def merge(changes: DataFrame, batch_id: int) -> None:
+        target.write_batch(changes, batch_id, F.col("expired"))
+        stored = spark.read.parquet(f"{table}/batch={batch_id}").where(~F.col("expired"))
+        top = busiest_live_ips(target.current(before=batch_id), stored, batch, gap, k)
+        if top is not None:
+            top.write.mode("overwrite").parquet(f"{table}-top/batch={batch_id}")
+
+    writer = feed.writeStream.outputMode("append").option("checkpointLocation", f"{state}/sessions").foreachBatch(merge)
+    return [first, _run(writer, trigger)]
+
+
+def busiest_live_ips(before: DataFrame, changes: DataFrame, batch=5, gap="30 minutes", k=20) -> DataFrame | None:
+    """The ``k`` busiest live IPs at every batch end that ``changes`` adds to the table ``before``; None if it adds none."""
+    newest = changes.agg(F.max(F.unix_micros("window_end"))).first()[0]
+    if newest is None:
+        return None
+    columns = ["window_end", "ip", "session_start", "visits", "clickstream", F.col("last_seen").alias("_last_ts")]
+    ranked_to = before.agg(F.max("window_end")).first()[0]
+    # What was live before counts from the last ranked batch end on.
+    carried = before.withColumn("window_end", F.lit(ranked_to).cast("timestamp")).select(*columns)
+    states = changes.select(*columns).unionByName(carried)
+    ranked = rank_live_states(states.drop("clickstream"), F.timestamp_micros(F.lit(newest)), batch, gap, k)
+    if ranked_to is not None:
+        ranked = ranked.where(F.col("window_end") > F.lit(ranked_to))
+    clicks = states.select(
+        F.col("ip").alias("_ip"), F.col("session_start").alias("_s"), F.col("visits").alias("_v"), "clickstream"
     )
-    _run(writer, trigger)
+    same = ranked["ip"].eqNullSafe(clicks["_ip"]) & (ranked["session_start"] == clicks["_s"]) & (ranked["visits"] == clicks["_v"])
+    return ranked.join(clicks, same).select("window_end", "rank", "ip", "visits", "clickstream")
 
 
 def live_ip_table(spark: SparkSession, table: str, gap="30 minutes", batch=5) -> DataFrame:
     """The stored table's live IPs after its latest batch end: ip, visits, clickstream, last_seen."""
     current = KeyedTable(spark, table, ("ip",), ("window_end",)).current()
-    newest = current.agg(F.max(F.unix_micros("last_seen"))).first()[0]
-    size = seconds(batch) * MICROS
-    horizon = newest - newest % size + size - seconds(gap) * MICROS
-    return current.where(F.unix_micros("last_seen") >= F.lit(horizon)).select(
-        "ip", "visits", "clickstream", "last_seen"
-    )
+    newest = F.broadcast(current.agg(F.max(F.unix_micros("window_end")).alias("_end")))
+    live = F.unix_micros("last_seen") >= F.col("_end") - seconds(gap) * MICROS
+    return current.join(newest, live).select("ip", "visits", "clickstream", "last_seen")
 
 
-def ranked_live_ips(spark: SparkSession, table: str, gap="30 minutes", batch=5, k=20) -> DataFrame:
-    """The k busiest live IPs at every batch end, from the stored change feed."""
-    feed = spark.read.option("basePath", table).parquet(f"{table}/batch=*").where(~F.col("expired"))
-    states = feed.select("window_end", "ip", "session_start", "visits", F.col("last_seen").alias("_last_ts"))
-    newest = feed.agg(F.max(F.unix_micros("window_end"))).first()[0]
-    ranked = rank_live_states(states, F.timestamp_micros(F.lit(newest)), batch, gap, k)
-    clicks = feed.select(
-        F.col("ip").alias("_ip"), F.col("session_start").alias("_s"), F.col("visits").alias("_v"), "clickstream"
-    ).dropDuplicates(["_ip", "_s", "_v"])
-    joined = ranked.join(
-        clicks,
-        ranked["ip"].eqNullSafe(clicks["_ip"])
-        & (ranked["session_start"] == clicks["_s"])
-        & (ranked["visits"] == clicks["_v"]),
-    )
-    return joined.select("window_end", "rank", "ip", "visits", "clickstream")
+def ranked_live_ips(spark: SparkSession, table: str) -> DataFrame:
+    """The busiest live IPs at every batch end, as published by :func:`run_ip_sessions`."""
+    return spark.read.parquet(f"{table}-top").select("window_end", "rank", "ip", "visits", "clickstream")
 
 
-def run_url_counts_event_time(lines: DataFrame, out: str, state: str, size=60, delay=600, trigger=None) -> None:
-    _run(jobs.append_to_folder(jobs.url_counts_event_time_stream(lines, size, delay), out, state), trigger)
+def run_url_counts_event_time(lines: DataFrame, out: str, state: str, size=60, delay=600, trigger=None) -> StreamingQuery:
+    return _run(jobs.append_to_folder(jobs.url_counts_event_time_stream(lines, size, delay), out, state), trigger)
 
 
 def run_visitor_activity_event_time(
     messages: DataFrame, out: str, state: str, size=300, slide=10, delay=600, trigger=None
-) -> None:
+) -> StreamingQuery:
     stream = jobs.visitor_activity_event_time_stream(messages, size, slide, delay)
-    _run(jobs.append_to_folder(stream, out, state), trigger)
+    return _run(jobs.append_to_folder(stream, out, state), trigger)

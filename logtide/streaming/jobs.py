@@ -52,6 +52,7 @@ def word_counts_stream(lines: DataFrame, size: int | str = 1, delay: int | str =
     return _with_end(counts).select("window_end", "word", "n")
 
 
+WORD_COUNTS = "window_end timestamp, word string, n long"
 RUNNING_TOTAL_STATE = "total long"
 RUNNING_TOTAL_OUTPUT = "window_end timestamp, word string, n long, total long"
 

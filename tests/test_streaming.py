@@ -31,7 +31,7 @@ def _stage(spark, small_dir, table, ts, order, folder, close=True):
         ]
         parts.append(df.agg(F.max(ts).alias(ts)).select(*beat))
     for part in parts:
-        part.coalesce(1).write.mode("append").parquet(folder)
+        part.write.mode("append").parquet(folder)
         yield
 
 
@@ -80,7 +80,7 @@ def test_top_urls_stream(spark, small_dir, tmp_path):
 
 def test_ip_sessions_table_and_monitor(spark, small_dir, tmp_path):
     src, table, state = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "state")
-    for _ in _stage(spark, small_dir, "access_log_lines", "arrival_ts", "line_id", src, close=False):
+    for _ in _stage(spark, small_dir, "access_log_lines", "arrival_ts", "line_id", src):
         apps.run_ip_sessions(spark, table_stream(spark, src), table, state)
     live = apps.live_ip_table(spark, table)
     assert _same(live, access_logs.ip_status_table_snapshot(spark, small_dir)) is None
@@ -88,6 +88,22 @@ def test_ip_sessions_table_and_monitor(spark, small_dir, tmp_path):
     assert _same(ranked, access_logs.traffic_monitor(spark, small_dir)) is None
 
 
+def test_ip_sessions_of_a_batch_split_over_triggers(spark, tmp_path):
+    """Made-up lines: one batch arrives in two deliveries, out of order, and a gap of over 30 minutes follows."""
+    line = '1.2.3.4 - - [02/Mar/2026:00:00:00 +0000] "GET {} HTTP/1.1" 200 5 "-" "x"'
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    deliveries = [[(3, 3, "/c"), (1, 1, "/a")], [(2, 2, "/b"), (4, 4, "/d")], [(5, 1900, "/e")], [(-1, 9000, None)]]
+    src, table, state = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "state")
+    for rows in deliveries:
+        rows = [(i, start + dt.timedelta(seconds=s), url and line.format(url)) for i, s, url in rows]
+        spark.createDataFrame(rows, "line_id long, arrival_ts timestamp, value string").write.mode("append").parquet(src)
+        apps.run_ip_sessions(spark, table_stream(spark, src), table, state)
+    feed = spark.read.parquet(table).where("NOT expired").orderBy("window_end").collect()
+    assert [(r["visits"], r["clickstream"]) for r in feed] == [(4, ["/a", "/b", "/c", "/d"]), (1, ["/e"])]
+    ends = [r["window_end"] for r in apps.ranked_live_ips(spark, table).collect()]
+    assert len(ends) == len(set(ends)) == 361
+
+
 def test_replayed_batch_leaves_table_unchanged(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ("word",))
     first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, total long")
