@@ -47,13 +47,14 @@ class GapSessions:
     def gap_micros(self) -> int:
         return seconds(self.gap) * MICROS
 
-    def _bucketed(self) -> DataFrame:
+    def bucketed(self) -> DataFrame:
+        """The events with the ``_bucket`` of time that they lie in."""
         return self.events.withColumn("_bucket", window_start_micros(F.col(self.ts), self.gap))
 
     def bucket_summary(self, extra_aggs: list[Column] | None = None) -> DataFrame:
         """One row per (key, bucket): first and last time, event count and ``extra_aggs``."""
         ts = F.col(self.ts)
-        return self._bucketed().groupBy(self.key, "_bucket").agg(
+        return self.bucketed().groupBy(self.key, "_bucket").agg(
             F.min(ts).alias("_first_ts"),
             F.max(ts).alias("_last_ts"),
             F.count(F.lit(1)).alias("_n"),
@@ -85,7 +86,7 @@ class GapSessions:
         linked = self.link_buckets(self.bucket_summary()) if linked is None else linked
         order = [F.col(self.ts)] + [F.col(c) for c in self.order]
         cand = top_k(
-            self._bucketed().select(self.key, "_bucket", self.ts, *self.order, value),
+            self.bucketed().select(self.key, "_bucket", self.ts, *self.order, value),
             [self.key, "_bucket"],
             order,
             k,

@@ -7,6 +7,7 @@ from logtide.plans import access_logs as A
 from logtide.plans import commerce as C
 from logtide.plans import page_views as P
 from logtide.plans import traffic_reports as T
+from logtide.plans import visit_reports as V
 from logtide.plans import words as W
 
 CASES = [
@@ -30,6 +31,9 @@ CASES = [
     (A.ip_status_table_snapshot, A.IP_STATUS_TABLE_SQL),
     (T.status_counts_per_minute, T.STATUS_COUNTS_PER_MINUTE_SQL),
     (T.daily_traffic_report, T.DAILY_TRAFFIC_REPORT_SQL),
+    (V.page_transitions, V.PAGE_TRANSITIONS_SQL),
+    (V.visitor_retention, V.VISITOR_RETENTION_SQL),
+    (V.sales_by_entry_referrer, V.SALES_BY_ENTRY_REFERRER_SQL),
     (W.tokenize_lines, W.TOKENIZE_LINES_SQL),
     (W.network_word_counts, W.NETWORK_WORD_COUNTS_SQL),
     (W.folder_word_counts, W.FOLDER_WORD_COUNTS_SQL),
