@@ -162,11 +162,22 @@ def score_quality(
     return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def drawn_labels(labels: DataFrame, sample: int = 8000) -> DataFrame:
+    """About ``sample`` rows of ``labels`` (all if there are fewer), drawn over the whole table by hash of ``doc_id``."""
+    share = min(1.0, sample / max(1, labels.count()))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality of every document, learned from the labelled ones that are not held out."""
+    """Quality of every document, learned from a sample of the labelled ones that are not held out.
+
+    The sample is drawn from the labels before they meet their texts, so the texts are never shuffled.
+    """
     docs = common.read_documents(spark, base_dir)
     labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").where(~common.held_out(F.col("doc_id")))
+    usable = labels.where(F.col("quality").isNotNull() & ~common.held_out(F.col("doc_id")))
+    # The sample's size is fixed, whatever the number of labels.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn_labels(usable)), "doc_id")
     return score_quality(docs, labelled).select(
         "doc_id",
         common.held_out(F.col("doc_id")).alias("held_out"),
