@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS = 1_000_000
+# Length of a block of sliding windows, in window lengths.
+BLOCK_WINDOWS = 16
 
 _UNITS = {
     "second": 1,
@@ -106,16 +108,20 @@ def rollup_panes(
     copies = size_s // slide_s
     if copies == 1:
         return panes.groupBy("window_end", *keys).agg(*rollup_aggs)
-    if keys:
-        # Cluster pane rows by key once, so the copies below are summed inside
-        # each task: the window aggregate needs no shuffle of the copies, and a
-        # key holds at most one pane row per slide of time.
-        panes = panes.repartition(*keys)
-    step = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_step")
-    spread = panes.select("*", step).withColumn(
-        "window_end", shift(F.col("window_end"), F.col("_step") * slide_s)
+    # Windows are dealt into blocks of time.  Pane rows are clustered by key and
+    # block once, so the copies below are summed inside each task and never
+    # shuffled, and a hot key is spread over as many tasks as it has blocks.  A
+    # pane whose windows reach into the next block goes to both.
+    slide_us, block = slide_s * MICROS, BLOCK_WINDOWS * copies
+    first = (F.unix_micros("window_end") / F.lit(slide_us)).cast("bigint")
+    blocks = F.sequence(F.floor(first / block), F.floor((first + copies - 1) / block))
+    dealt = panes.select("*", F.explode(blocks).alias("_block")).repartition(*keys, "_block")
+    begin = F.col("_block") * block
+    steps = F.sequence(F.greatest(first, begin), F.least(first + copies - 1, begin + block - 1))
+    spread = dealt.select("*", F.explode(steps).alias("_step")).withColumn(
+        "window_end", F.timestamp_micros(F.col("_step") * slide_us)
     )
-    return spread.groupBy("window_end", *keys).agg(*rollup_aggs)
+    return spread.groupBy("_block", "window_end", *keys).agg(*rollup_aggs).drop("_block")
 
 
 def sampled_window_end(ts: Column, every: int | str, length: int | str) -> Column:

@@ -9,7 +9,7 @@ crawler IP holding a large share of the traffic does not land in one task.
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -344,17 +344,13 @@ def ip_session_model(events: DataFrame, gap: int | str = SESSION_GAP) -> GapSess
     return GapSessions(events, "ip", "arrival_ts", ("line_id",), gap)
 
 
-def _sessions_with_clicks(model: GapSessions, k: int) -> DataFrame:
-    linked = materialize(model.link_buckets(model.bucket_summary()))
-    sessions = model.sessions(linked)
-    clicks = model.first_values("url", k, linked).withColumnRenamed("ip", "_ip").withColumnRenamed(
-        "session_start", "_start"
-    )
-    joined = sessions.join(
-        clicks,
-        sessions["ip"].eqNullSafe(clicks["_ip"]) & (sessions["session_start"] == clicks["_start"]),
+def _add_clickstreams(model: GapSessions, linked: DataFrame, sessions: DataFrame, k: int) -> DataFrame:
+    """``sessions`` with the first ``k`` urls of each."""
+    clicks = model.first_values("url", k, linked).select(
+        F.col("ip").alias("_ip"), F.col("session_start").alias("_start"), F.col("values").alias("clickstream")
     )
-    return joined.drop("_ip", "_start").withColumnRenamed("values", "clickstream")
+    same = sessions["ip"].eqNullSafe(clicks["_ip"]) & (sessions["session_start"] == clicks["_start"])
+    return sessions.join(clicks, same).drop("_ip", "_start")
 
 
 def ip_sessions(
@@ -362,47 +358,72 @@ def ip_sessions(
 ) -> DataFrame:
     """Each ip's requests split at gaps over ``gap``: start, end, visits, first k urls."""
     model = ip_session_model(_ip_events(spark, base_dir), gap)
-    return _sessions_with_clicks(model, k).select(
+    linked = materialize(model.link_buckets(model.bucket_summary()))
+    return _add_clickstreams(model, linked, model.sessions(linked), k).select(
         "ip", "session_start", "session_end", "visits", "clickstream"
     )
 
 
+def _of_ips(events: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The events of the ips in ``chosen``, a null ip included."""
+    ips = chosen.select(F.col("ip").alias("_ip")).distinct()
+    return events.join(ips, events["ip"].eqNullSafe(ips["_ip"]), "left_semi")
+
+
+def _live_model(spark: SparkSession, base_dir: str, as_of: Column, gap) -> tuple[GapSessions, DataFrame, DataFrame]:
+    """Sessions live at ``as_of``, with the model and linked buckets they come from.
+
+    Only ips seen in the last ``gap`` can be live, so only their history is read into sessions.
+    """
+    horizon = shift(as_of, -seconds(gap))
+    events = _ip_events(spark, base_dir, as_of)
+    model = ip_session_model(_of_ips(events, events.where(F.col("arrival_ts") >= horizon)), gap)
+    linked = materialize(model.link_buckets(model.bucket_summary()))
+    return model, linked, model.sessions(linked).where(F.col("session_end") >= horizon)
+
+
 def live_sessions(
     spark: SparkSession, base_dir: str, as_of, gap: int | str = SESSION_GAP, k: int = CLICKSTREAM_LENGTH
 ) -> DataFrame:
     """Sessions still live at ``as_of``: latest line at or after ``as_of - gap``."""
-    as_of_col = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
-    model = ip_session_model(_ip_events(spark, base_dir, as_of_col), gap)
-    sessions = _sessions_with_clicks(model, k)
-    horizon = shift(as_of_col, -seconds(gap))
-    return sessions.where(F.col("session_end") >= horizon).select(
-        as_of_col.alias("as_of"), "ip", "visits", "clickstream", F.col("session_end").alias("last_seen")
+    as_of = _as_column(as_of)
+    return _add_clickstreams(*_live_model(spark, base_dir, as_of, gap), k).select(
+        as_of.alias("as_of"), "ip", "visits", "clickstream", F.col("session_end").alias("last_seen")
     )
 
 
+def _as_column(as_of) -> Column:
+    return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+
+
 def _last_arrival_micros(spark: SparkSession, base_dir: str) -> int:
-    """Epoch microseconds of the last arrival (one scalar brought to the driver)."""
-    return access_log_lines(spark, base_dir).agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+    """Epoch microseconds of the last arrival (one scalar brought to the driver); 0 for an empty log."""
+    return access_log_lines(spark, base_dir).agg(F.max(F.unix_micros("arrival_ts"))).first()[0] or 0
 
 
 def _micros_ts(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("bigint"))
 
 
+def _just_after_last(spark: SparkSession, base_dir: str) -> Column:
+    return _micros_ts(_last_arrival_micros(spark, base_dir) + MICROS)
+
+
 def ip_state_as_of(spark: SparkSession, base_dir: str, as_of=None, gap: int | str = SESSION_GAP) -> DataFrame:
     """Every live ip session at ``as_of`` (default: one second after the last arrival)."""
-    if as_of is None:
-        as_of = _micros_ts(_last_arrival_micros(spark, base_dir) + MICROS)
-    return live_sessions(spark, base_dir, as_of, gap)
+    return live_sessions(spark, base_dir, _just_after_last(spark, base_dir) if as_of is None else as_of, gap)
 
 
 def top_ips_by_visits(
     spark: SparkSession, base_dir: str, as_of=None, k: int = 20, gap: int | str = SESSION_GAP
 ) -> DataFrame:
     """The k live ip sessions with the most visits at ``as_of``."""
-    live = ip_state_as_of(spark, base_dir, as_of, gap)
-    order = [F.desc("visits"), F.asc_nulls_last("ip")]
-    return top_k_overall(live, order, k).select("rank", "ip", "visits", "clickstream")
+    as_of = _just_after_last(spark, base_dir) if as_of is None else _as_column(as_of)
+    model, linked, live = _live_model(spark, base_dir, as_of, gap)
+    top = materialize(top_k_overall(live, [F.desc("visits"), F.asc_nulls_last("ip")], k))
+    # Urls are listed for the ranked ips alone.
+    ranked_only = replace(model, events=_of_ips(model.events, top))
+    return _add_clickstreams(ranked_only, linked, top, CLICKSTREAM_LENGTH).select("rank", "ip", "visits", "clickstream")
 
 
 def last_batch_end_micros(spark: SparkSession, base_dir: str, batch: int | str) -> int:
@@ -475,9 +496,7 @@ def ip_state_changes(
     return _attach_clicks(states, clicks, k).select("window_end", "ip", "visits", "clickstream", "is_new")
 
 
-def rank_live_states(
-    states: DataFrame, last_t: Column, batch: int | str, gap: int | str, k: int, budget_factor: int = 4
-) -> DataFrame:
+def rank_live_states(states: DataFrame, last_t: Column, batch: int | str, gap: int | str, k: int) -> DataFrame:
     """Top ``k`` live sessions at every batch end from per-batch session states.
 
     ``states`` has one row per (ip, session, batch with lines): ``window_end``,
@@ -485,19 +504,14 @@ def rank_live_states(
     A state holds from its batch end until the session's next batch, or until
     it expires ``gap`` after its latest line, capped at ``last_t``.
 
-    States are spread over the batch ends they cover and ranked per batch end
-    with a partial top-k.  Most states hold few visits and cannot rank where
-    ``k`` busier sessions are live.  States are grouped into levels by visits
-    (powers of two: 1, 2-3, 4-7, ...; every state of a level has fewer visits
-    than any state of a higher level) and spread from the busiest level
-    down.  Whenever the spread still pending would pass a budget of
-    ``budget_factor`` times the output size, the batch ends already holding
-    ``k`` busier states are materialised, and lower levels skip them.  The
-    result is exact; the spread stays close to the output size however many
-    light sessions are live.
+    Most states hold few visits and never rank, so they are first compared by
+    blocks of a sixth of ``gap``: a state that ranks below ``k`` others which
+    all hold for the whole block cannot rank at any batch end in it.  Only the
+    rest are spread over the batch ends and ranked there.
     """
     batch_s, gap_s = seconds(batch), seconds(gap)
     batch_us = batch_s * MICROS
+    block_us = max(1, gap_s // batch_s // 6) * batch_us
     w = Window.partitionBy("ip", "session_start").orderBy("window_end")
     nxt = F.lead("window_end").over(w)
     expires = F.unix_micros(shift(F.col("_last_ts"), gap_s))
@@ -505,56 +519,24 @@ def rank_live_states(
     expiry = F.timestamp_micros(expires - F.pmod(expires, F.lit(batch_us)))
     until = F.least(F.coalesce(shift(nxt, -batch_s), expiry), expiry, last_t)
     spans = states.select(
-        F.unix_micros("window_end").alias("_from"),
-        F.unix_micros(until).alias("_until"),
-        "ip",
-        "session_start",
-        "visits",
-    ).where(F.col("_until") >= F.col("_from"))
-    spans = materialize(spans.withColumn("_level", F.floor(F.log2("visits")).cast("int")))
-
-    def spread(rows: DataFrame) -> DataFrame:
-        grid = F.sequence("_from", "_until", F.lit(batch_us))
-        return rows.select(F.explode(grid).alias("_t"), "ip", "session_start", "visits")
-
-    length = (F.col("_until") - F.col("_from")) / F.lit(batch_us) + 1
-    per_level = spans.groupBy("_level").agg(F.sum(length), F.min("_from"), F.max("_until")).collect()
-    sizes = {r[0]: r[1] for r in per_level}
-    lo = min((r[2] for r in per_level), default=None)
-    hi = max((r[3] for r in per_level), default=None)
-    grid_size = 0 if lo is None else (hi - lo) // batch_us + 1
-    budget = budget_factor * grid_size * k
-
-    # Cut the levels (busiest first) into segments whose spread stays within the budget.
-    segments, current, current_size = [], [], 0
-    for level in sorted(sizes, reverse=True):
-        if current and current_size + sizes[level] > budget:
-            segments.append(current)
-            current, current_size = [], 0
-        current.append(level)
-        current_size += sizes[level]
-    if current:
-        segments.append(current)
-
-    parts, counts, saturated = [], None, None
-    for number, levels in enumerate(segments):
-        part = spread(spans.where(F.col("_level").between(min(levels), max(levels))))
-        if saturated is not None:
-            part = part.join(saturated, "_t", "left_anti")
-        parts.append(part)
-        if number + 1 < len(segments):
-            fresh = part.groupBy("_t").agg(F.count(F.lit(1)).alias("_n"))
-            merged = fresh if counts is None else counts.unionByName(fresh)
-            counts = merged.groupBy("_t").agg(F.sum("_n").alias("_n"))
-            if number + 2 < len(segments):
-                # Later cuts build on these counts; computing them once keeps the plan linear.
-                counts = materialize(counts)
-            saturated = counts.where(F.col("_n") >= k).select("_t")
-    if not parts:
-        parts = [spread(spans)]
-    candidates = reduce(DataFrame.unionByName, parts)
-    ranked = top_k(candidates, ["_t"], [F.desc("visits"), F.asc_nulls_last("ip")], k)
-    return ranked.select(
+        F.unix_micros("window_end").alias("_from"), F.unix_micros(until).alias("_until"), "ip", "session_start", "visits"
+    )
+    spans = materialize(spans.where(F.col("_until") >= F.col("_from")))
+
+    blocks = F.sequence(F.floor(F.col("_from") / block_us), F.floor(F.col("_until") / block_us))
+    begin, end = F.col("_block") * block_us, (F.col("_block") + 1) * block_us - batch_us
+    order = [F.desc("visits"), F.asc_nulls_last("ip")]
+    parts = spans.select("*", F.explode(blocks).alias("_block"))
+    throughout = parts.where((F.col("_from") <= begin) & (F.col("_until") >= end))
+    last_ranked = top_k(throughout, ["_block"], order, k).where(F.col("rank") == k)
+    last_ranked = last_ranked.select("_block", F.col("visits").alias("_visits"), F.col("ip").alias("_ip"))
+    tied = (F.col("visits") == F.col("_visits")) & (F.col("_ip").isNull() | (F.col("ip") <= F.col("_ip")))
+    able = parts.join(last_ranked, "_block", "left").where(
+        F.col("_visits").isNull() | (F.col("visits") > F.col("_visits")) | tied
+    )
+    ends = F.sequence(F.greatest("_from", begin), F.least("_until", end), F.lit(batch_us))
+    candidates = able.select(F.explode(ends).alias("_t"), "ip", "session_start", "visits")
+    return top_k(candidates, ["_t"], order, k).select(
         F.timestamp_micros("_t").alias("window_end"), "ip", "session_start", "visits", "rank"
     )
 

@@ -122,9 +122,9 @@ def word_batch_presence(spark: SparkSession, base_dir: str, batch: int | str = B
 
 
 def last_batch_end_micros(spark: SparkSession, base_dir: str, batch: int | str = BATCH) -> int:
-    """End of the batch holding the last arrival, in epoch microseconds."""
+    """End of the batch holding the last arrival, in epoch microseconds; the first one's for an empty table."""
     size = seconds(batch) * MICROS
-    last = text_lines(spark, base_dir).agg(F.max(F.unix_micros("arrival_ts"))).first()[0]
+    last = text_lines(spark, base_dir).agg(F.max(F.unix_micros("arrival_ts"))).first()[0] or 0
     return last - last % size + size
 
 

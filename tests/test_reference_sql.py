@@ -86,11 +86,3 @@ def test_incremental_top_urls_small(spark, small_dir):
     # so it is only run on the smallest tables.
     got = spark_rows(A.top_urls_incremental(spark, small_dir))
     assert diff(got, duckdb_rows(small_dir, A.TOP_URLS_INCREMENTAL_SQL)) is None
-
-
-def test_traffic_monitor_cut_at_every_level(spark, odd_dir, monkeypatch):
-    # A zero budget forces a cut between every visit level, so each level is
-    # ranked only where busier sessions leave room; the result must not change.
-    rank = A.rank_live_states
-    monkeypatch.setattr(A, "rank_live_states", lambda *args: rank(*args, budget_factor=0))
-    assert diff(spark_rows(A.traffic_monitor(spark, odd_dir)), duckdb_rows(odd_dir, A.TRAFFIC_MONITOR_SQL)) is None

@@ -1,6 +1,7 @@
 """Window, running-state and session semantics on small hand-made inputs."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -106,6 +107,34 @@ def test_null_keys_are_one_group(spark):
     assert len(rows) == 1 and rows[0]["ip"] is None and rows[0]["values"] == ["/a", "/b"]
 
 
+def test_live_ranking_equals_brute_force(spark):
+    """Made-up sessions of one state each, many of them tied, one with no ip."""
+    from logtide.plans.access_logs import rank_live_states
+
+    rng = random.Random(4)
+    states = [
+        (T0 + dt.timedelta(seconds=5 * rng.randrange(1, 700)), f"ip{i:03}" if i else None, rng.choice([1, 1, 1, 2, 3, 9]))
+        for i in range(150)
+    ]
+    rows = [(end, ip, end - dt.timedelta(seconds=3), n, end - dt.timedelta(seconds=2)) for end, ip, n in states]
+    df = spark.createDataFrame(rows, "window_end timestamp, ip string, session_start timestamp, visits long, _last_ts timestamp")
+    got = rank_live_states(df, F.lit(T0 + dt.timedelta(hours=1)), 5, "10 minutes", 3).collect()
+    expected = set()
+    for step in range(1, 721):
+        now = T0 + dt.timedelta(seconds=5 * step)
+        live = [(-n, ip is None, ip) for end, ip, n in states if end <= now <= end + dt.timedelta(seconds=598)]
+        expected |= {(now, rank, ip, -n) for rank, (n, _, ip) in enumerate(sorted(live)[:3], 1)}
+    assert {(r["window_end"].replace(tzinfo=UTC), r["rank"], r["ip"], r["visits"]) for r in got} == expected
+
+
+def test_live_snapshots_of_an_empty_log(spark, tmp_path):
+    from logtide.plans import access_logs
+
+    spark.createDataFrame([], "line_id long, arrival_ts timestamp, value string").write.parquet(str(tmp_path / "access_log_lines.parquet"))
+    for job in (access_logs.ip_state_as_of, access_logs.top_ips_by_visits, access_logs.traffic_monitor):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_drop_invalid_leaves_out_the_label(spark, small_dir):
     from logtide.plans import access_logs
 
