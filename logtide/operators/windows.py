@@ -67,7 +67,7 @@ def utc_date(ts: Column) -> Column:
 
 def shift(ts: Column, secs: int | Column) -> Column:
     """``ts`` moved by ``secs`` seconds (may be a column)."""
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(MICROS) * secs)
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(MICROS).cast("bigint") * secs)
 
 
 def tumbling_aggregate(

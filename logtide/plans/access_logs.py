@@ -321,6 +321,11 @@ def _ip_events(spark: SparkSession, base_dir: str, as_of: Column | None = None)
     return events
 
 
+def _parsed_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log's four narrow columns, stored for jobs that go over it for both counts and urls."""
+    return materialize(_ip_events(spark, base_dir))
+
+
 def _click_order() -> list[Column]:
     return [F.col("arrival_ts"), F.col("line_id")]
 
@@ -357,7 +362,7 @@ def ip_sessions(
     spark: SparkSession, base_dir: str, gap: int | str = SESSION_GAP, k: int = CLICKSTREAM_LENGTH
 ) -> DataFrame:
     """Each ip's requests split at gaps over ``gap``: start, end, visits, first k urls."""
-    model = ip_session_model(_ip_events(spark, base_dir), gap)
+    model = ip_session_model(_parsed_once(spark, base_dir), gap)
     linked = materialize(model.link_buckets(model.bucket_summary()))
     return _add_clickstreams(model, linked, model.sessions(linked), k).select(
         "ip", "session_start", "session_end", "visits", "clickstream"
@@ -451,7 +456,7 @@ def _session_batches(
     Built from per-(ip, batch) counts, so work per ip is bounded by the number
     of batches it is active in, not by its number of lines.
     """
-    events = _ip_events(spark, base_dir)
+    events = _parsed_once(spark, base_dir)
     model = ip_session_model(events, gap)
     per_batch = events.groupBy("ip", window_end(F.col("arrival_ts"), batch).alias("window_end")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("arrival_ts").alias("_first_ts"), F.max("arrival_ts").alias("_last_ts")

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ..functions import action_counts, decode
 from ..operators.windows import MICROS, seconds
 from ..plans.access_logs import rank_live_states
-from ..plans.commerce import parse_events
+from ..plans.commerce import COUNTERS, parse_events
 from ..sources.streams import table_stream
 from . import jobs
 from .ip_sessions import BATCH_SCHEMA, closed_ip_batches, ip_session_feed
@@ -39,14 +39,39 @@ def run_word_counts(lines: DataFrame, out: str, state: str, size=1, delay=60, tr
     return _run(jobs.append_to_folder(jobs.word_counts_stream(lines, size, delay), out, f"{state}/counts"), trigger)
 
 
+def _run_totals(spark, closed: DataFrame, schema: str, key: str, totals: dict, out: str, state: str, trigger):
+    """Closed batches to ``<out>/batch_counts``, then the same rows with running totals to ``<out>/running``."""
+    first = _run(jobs.append_to_folder(closed, f"{out}/batch_counts", f"{state}/counts"), trigger)
+    counts = table_stream(spark, f"{out}/batch_counts", schema=schema)
+    running = jobs.running_totals_stream(counts, key, totals)
+    return [first, _run(jobs.append_to_folder(running, f"{out}/running", f"{state}/running"), trigger)]
+
+
 def run_running_word_counts(
     spark: SparkSession, lines: DataFrame, out: str, state: str, batch=5, delay=60, trigger=None
 ) -> list[StreamingQuery]:
-    """Batch word counts, then running totals, as two chained exactly-once queries."""
-    counts_dir = f"{out}/batch_counts"
-    first = _run(jobs.append_to_folder(jobs.word_counts_stream(lines, batch, delay), counts_dir, f"{state}/counts"), trigger)
-    totals = jobs.running_totals_stream(table_stream(spark, counts_dir, schema=jobs.WORD_COUNTS))
-    return [first, _run(jobs.append_to_folder(totals, f"{out}/running", f"{state}/running"), trigger)]
+    """Per batch and word: its count, the total so far and the number of batches that held it so far."""
+    closed = jobs.word_counts_stream(lines, batch, delay)
+    totals = {"total": "n", "batches_seen": None}
+    return _run_totals(spark, closed, jobs.WORD_COUNTS, "word", totals, out, state, trigger)
+
+
+def run_visitor_running_totals(
+    spark: SparkSession, messages: DataFrame, out: str, state: str, batch=10, delay=600, trigger=None
+) -> list[StreamingQuery]:
+    """Per batch and active visitor: the batch's activity and the visitor's totals since the stream began."""
+    closed = jobs.visitor_activity_stream(messages, batch, batch, delay)
+    totals = {f"total_{name}": name for name in COUNTERS}
+    return _run_totals(spark, closed, jobs.VISITOR_COUNTS, "visitor", totals, out, state, trigger)
+
+
+def run_activity_by_statement(messages: DataFrame, out: str, state: str, size=10, trigger=None) -> StreamingQuery:
+    """Visitor activity by a SQL statement that runs on every micro-batch."""
+    return _run(jobs.activity_by_statement(messages, out, state, size), trigger)
+
+
+def activity_by_statement_result(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out).groupBy("window_end", "visitor").agg(*[F.sum(c).alias(c) for c in COUNTERS])
 
 
 def run_folder_word_counts(lines: DataFrame, out: str, state: str, size=1, trigger=None) -> StreamingQuery:

@@ -15,6 +15,7 @@ resumes where it left off with nothing lost or counted twice.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +24,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import action_counts, decode
 from ..operators.ranking import top_k
-from ..operators.windows import seconds
-from ..plans.access_logs import parse_lines
-from ..plans.commerce import COUNTERS, parse_events
+from ..operators.windows import seconds, shift
+from ..plans.commerce import COUNTERS, activity_by_sql, parse_events
 from ..plans.page_views import parse_views
 from ..plans.words import tokens
 
@@ -53,38 +53,45 @@ def word_counts_stream(lines: DataFrame, size: int | str = 1, delay: int | str =
 
 
 WORD_COUNTS = "window_end timestamp, word string, n long"
-RUNNING_TOTAL_STATE = "total long"
-RUNNING_TOTAL_OUTPUT = "window_end timestamp, word string, n long, total long"
+VISITOR_COUNTS = "window_end timestamp, visitor string, sales long, cart_adds long, page_views long, events long"
 
 
-def _add_running_totals(key, batches, state):
-    """Per word: add each closed batch's count to the word's total, in time order.
+def running_totals(totals: dict[str, str | None]):
+    """The ``applyInPandasWithState`` function that adds up a key's closed batches in time order.
 
-    A word's rows may come in several chunks whose times overlap, so they are
-    ordered together; there is one row per closed batch, whatever its count.
+    ``totals`` maps each new column to the column it sums, or to None to count
+    the batches.  A key's rows may come in several chunks whose times overlap,
+    so they are ordered together; there is one row per closed batch, whatever
+    its count.
     """
-    total = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches)).sort_values("window_end")
-    running = total + rows["n"].cumsum()
-    state.update((int(running.iloc[-1]),))
-    yield pd.DataFrame({"window_end": rows["window_end"], "word": rows["word"], "n": rows["n"], "total": running})
 
+    def add(key, chunks, state):
+        before = state.get if state.exists else (0,) * len(totals)
+        rows = pd.concat(list(chunks)).sort_values("window_end")
+        added = {
+            total: start + (rows[counted].cumsum() if counted else np.arange(1, len(rows) + 1))
+            for (total, counted), start in zip(totals.items(), before)
+        }
+        rows = rows.assign(**added)
+        state.update(tuple(int(rows[total].iloc[-1]) for total in totals))
+        yield rows
 
-def running_totals_stream(counts: DataFrame) -> DataFrame:
-    """Running totals per word over a stream of closed ``window_end, word, n`` rows.
+    return add
 
-    ``counts`` is read from the sink of :func:`word_counts_stream` (a stateful
-    operator cannot follow an aggregation in one query), so the two queries
-    form a chain through an exactly-once folder.  The total of each word
-    lives in this query's state store and never expires.  Only per-window
-    counts reach Python (vectorised through Arrow), never raw tokens.
+
+def running_totals_stream(counts: DataFrame, key: str, totals: dict[str, str | None]) -> DataFrame:
+    """``counts`` with running totals per ``key`` since the stream began (see :func:`running_totals`).
+
+    ``counts`` is read from the sink of a job that emits closed batches (a
+    stateful operator cannot follow an aggregation in one query), so the two
+    queries form a chain through an exactly-once folder.  The totals live in
+    this query's state store and never expire.  Only per-batch counts reach
+    Python (vectorised through Arrow), never raw rows.
     """
-    return counts.groupBy("word").applyInPandasWithState(
-        _add_running_totals,
-        RUNNING_TOTAL_OUTPUT,
-        RUNNING_TOTAL_STATE,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    state = ", ".join(f"{total} long" for total in totals)
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in counts.schema)
+    return counts.groupBy(key).applyInPandasWithState(
+        running_totals(totals), f"{columns}, {state}", state, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -138,6 +145,21 @@ def visitor_activity_stream(
     return _with_end(windows).select("window_end", "visitor", *COUNTERS)
 
 
+def activity_by_statement(messages: DataFrame, folder: str, checkpoint: str, size: int | str = 10) -> DataStreamWriter:
+    """Runs the activity SQL statement on every micro-batch, each written to its own ``batch_id=`` folder.
+
+    A window's messages may come in several micro-batches, so its rows are
+    summed when they are read.
+    """
+    unique = unique_message_stream(messages, None)
+    lines = unique.select("partition", "offset", "timestamp", decode(F.col("value")).alias("line"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        activity_by_sql(parse_events(batch), size).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+
+
 # --- access logs --------------------------------------------------------------------------
 
 
@@ -229,19 +251,22 @@ def url_counts_event_time_stream(lines: DataFrame, size: int | str = 60, delay:
 
     Lines whose request time is older than the watermark (newest request time
     seen minus ``delay``) are dropped as late; a window is emitted once the
-    watermark passes its end.  Lines without a readable request time carry no
-    event time and are left out.
+    watermark passes its end.  Lines without a readable request time, or with
+    one more than ``delay`` after their arrival, carry no event time and are
+    left out.  Heartbeat rows (null value) advance the watermark to their arrival.
     """
-    from ..functions import request_time
+    from ..functions import field, is_valid_line, request_time, url_or_label
 
-    parsed = parse_lines(lines).where("is_valid")
-    timed = parsed.select(request_time(F.col("date_time")).alias("request_time"), "url").where(
-        F.col("request_time").isNotNull()
-    )
+    value = F.col("value")
+    valid = is_valid_line(value)
+    written = F.when(value.isNull(), F.col("arrival_ts")).when(valid, request_time(field(value, "date_time", valid)))
+    timed = lines.select(
+        "arrival_ts", written.alias("request_time"), F.when(value.isNotNull(), url_or_label(value, valid)).alias("url")
+    ).where(F.col("request_time") <= shift(F.col("arrival_ts"), seconds(delay)))
     counts = timed.withWatermark("request_time", _interval(delay)).groupBy(
         F.window("request_time", _interval(size)), "url"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    return _with_end(counts).select("window_end", "url", "n")
+    ).agg(F.count("url").alias("n"))
+    return _with_end(counts.where("n > 0")).select("window_end", "url", "n")
 
 
 def visitor_activity_event_time_stream(

@@ -66,10 +66,22 @@ def test_running_word_counts_and_totals(spark, small_dir, tmp_path):
     for _ in _stage(spark, small_dir, "text_lines", "arrival_ts", "line_id", src):
         apps.run_running_word_counts(spark, table_stream(spark, src), out, state)
         apps.run_word_totals_table(spark, table_stream(spark, f"{out}/batch_counts"), str(tmp_path / "t"), f"{state}/t")
-    assert _same(spark.read.parquet(f"{out}/running"), words.running_word_counts(spark, small_dir)) is None
+    running = spark.read.parquet(f"{out}/running")
+    assert _same(running, words.running_word_counts(spark, small_dir)) is None
+    assert _same(running, words.word_batch_presence(spark, small_dir)) is None
     assert _same(apps.word_totals_result(spark, str(tmp_path / "t")), words.word_totals_table(spark, small_dir)) is None
 
 
+def test_visitor_totals_and_statement_per_batch(spark, small_dir, tmp_path):
+    src, totals, by_sql, state = (str(tmp_path / n) for n in ("in", "totals", "sql", "state"))
+    for _ in _stage(spark, small_dir, "commerce_messages", "timestamp", None, src):
+        apps.run_visitor_running_totals(spark, table_stream(spark, src), totals, state, delay="8 days")
+        apps.run_activity_by_statement(table_stream(spark, src), by_sql, f"{state}-sql")
+    expected = commerce.visitor_activity_running_totals(spark, small_dir)
+    assert _same(spark.read.parquet(f"{totals}/running"), expected) is None
+    assert _same(apps.activity_by_statement_result(spark, by_sql), commerce.visitor_activity_per_batch(spark, small_dir)) is None
+
+
 def test_top_urls_stream(spark, small_dir, tmp_path):
     src, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
     for _ in _stage(spark, small_dir, "access_log_lines", "arrival_ts", "line_id", src):
@@ -143,19 +155,33 @@ def test_ingest_reruns_write_nothing_new(spark, small_dir, tmp_path, job):
     assert first == second > 0
 
 
-def test_event_time_counts_never_exceed_exact(spark, small_dir, tmp_path):
+def test_event_time_counts_are_exact_when_nothing_is_late(spark, small_dir, tmp_path):
     from logtide.functions import request_time
 
     src, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
-    for _ in _stage(spark, small_dir, "access_log_lines", "arrival_ts", "line_id", src, close=False):
-        apps.run_url_counts_event_time(table_stream(spark, src), out, state, size=60, delay=600)
-    got = spark.read.parquet(out)
+    for _ in _stage(spark, small_dir, "access_log_lines", "arrival_ts", "line_id", src):
+        apps.run_url_counts_event_time(table_stream(spark, src), out, state, size=60, delay="12 hours")
     parsed = access_logs.parse_access_logs(spark, small_dir).where("is_valid")
     exact = parsed.select(request_time(F.col("date_time")).alias("t"), "url").where(F.col("t").isNotNull())
-    exact = exact.groupBy(F.window("t", "60 seconds").end.alias("window_end"), "url").agg(F.count(F.lit(1)).alias("exact"))
-    joined = got.join(exact, ["window_end", "url"], "left")
-    assert got.count() > 0
-    assert joined.where(F.col("exact").isNull() | (F.col("n") > F.col("exact"))).count() == 0
+    exact = exact.groupBy(F.window("t", "60 seconds").end.alias("window_end"), "url").agg(F.count(F.lit(1)).alias("n"))
+    assert _same(spark.read.parquet(out), exact) is None
+
+
+def test_event_time_counts_drop_late_lines_and_ignore_future_times(spark, tmp_path):
+    """Made-up lines: one claims a time a year ahead, and one comes an hour late in a later delivery."""
+    line = '1.2.3.4 - - [02/Mar/{}:{} +0000] "GET {} HTTP/1.1" 200 5 "-" "x"'
+    start = dt.datetime(2026, 3, 2, 2, tzinfo=dt.timezone.utc)
+    deliveries = [
+        [(1, 0, line.format(2026, "02:00:00", "/a")), (2, 1, line.format(2027, "02:00:00", "/future"))],
+        [(3, 2, line.format(2026, "01:00:00", "/late")), (4, 3, line.format(2026, "02:00:03", "/a"))],
+        [(-1, 9000, None)],
+    ]
+    src, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
+    for rows in deliveries:
+        rows = [(i, start + dt.timedelta(seconds=s), value) for i, s, value in rows]
+        spark.createDataFrame(rows, "line_id long, arrival_ts timestamp, value string").coalesce(1).write.mode("append").parquet(src)
+        apps.run_url_counts_event_time(table_stream(spark, src), out, state)
+    assert [(r["url"], r["n"]) for r in spark.read.parquet(out).collect()] == [("/a", 2)]
 
 
 def test_keyed_table_snapshots(spark, tmp_path):
@@ -194,7 +220,7 @@ def test_running_totals_order_rows_across_chunks():
     import numpy as np
     import pandas as pd
 
-    from logtide.streaming.jobs import _add_running_totals
+    from logtide.streaming.jobs import running_totals
 
     class State:
         exists, get = True, (100,)
@@ -205,7 +231,7 @@ def test_running_totals_order_rows_across_chunks():
     times = np.random.default_rng(1).permutation(30_000)
     rows = pd.DataFrame({"window_end": pd.to_datetime(times, unit="s"), "word": "a", "n": 1})
     state = State()
-    got = pd.concat(_add_running_totals(("a",), iter(np.array_split(rows, 3)), state)).sort_values("window_end")
+    got = pd.concat(running_totals({"total": "n"})(("a",), iter(np.array_split(rows, 3)), state)).sort_values("window_end")
     assert got["total"].tolist() == list(range(101, 30_101)) and state.get == (30_100,)
 
 
