@@ -226,3 +226,18 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     pairs = [len(h) for t, h in homes.items() if t != LONG]
     assert np.mean(np.array(pairs) > 1) < 0.1
+
+
+def test_groups_that_fit_stay_in_one_shard(spark):
+    """All other documents are unique or come in threes; one group is more than two shards hold."""
+    groups = {"quarter": 50, "half": 100, "nearly whole": 190, "third of all": 533}
+    texts = [text for text, n in groups.items() for _ in range(n)] + [f"three {i // 3}" for i in range(150)]
+    texts += [f"single {i}" for i in range(1600 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    rows = sharding.shard_documents(docs, shards=8).collect()
+    homes = {}
+    for r in rows:
+        homes.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(homes.pop("third of all")) == 3
+    assert {text: len(h) for text, h in homes.items() if len(h) > 1} == {}
+    assert sorted((r.shard, r.slot) for r in rows) == [(k, slot) for k in range(8) for slot in range(200)]
