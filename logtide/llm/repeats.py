@@ -152,6 +152,14 @@ def radix_groups(digits: list[np.ndarray]) -> Iterator[np.ndarray]:
         yield group
 
 
+def text_order(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Order by document and start, with one entry for each place: a repeated row is no earlier text."""
+    order = np.lexsort((start, doc))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(doc[order]) != 0) | (np.diff(start[order]) != 0)
+    return order[new]
+
+
 def later_in_group(group: np.ndarray) -> np.ndarray:
     """True for every entry of a group but its first; entries are in text order."""
     later = np.zeros(len(group), dtype=bool)
@@ -169,7 +177,7 @@ def deal(columns: list[np.ndarray], digits: list[np.ndarray], groups: int) -> It
     of zero and are spread evenly, so a passage in very many documents fills
     no single destination.
     """
-    order = np.lexsort((columns[1], columns[0]))
+    order = text_order(columns[0], columns[1])
     columns, digits = [c[order] for c in columns], [d[order] for d in digits]
     *_, group = radix_groups(digits[::-1])
     later = later_in_group(group)
@@ -213,8 +221,8 @@ def sort_runs(table: pa.Table) -> pa.Table:
     """Passes over the anchor and run digits: which runs repeat whole, and which may repeat in part."""
     doc, start, count, left, right, anchor, run = common.unpack(table.column("entries").to_pylist(), RUN_TYPES)
     known = (anchor == 0) & (run == 0)
-    order = np.lexsort((start, doc))
-    order = order[~known[order]]
+    order = np.flatnonzero(~known)
+    order = order[text_order(doc[order], start[order])]
     *_, group = radix_groups([anchor[order], run[order]])
     later = later_in_group(group)
     heads = order[~later]
@@ -231,8 +239,8 @@ def sort_windows(table: pa.Table) -> pa.Table:
     """The last passes, over single windows: every one but the earliest of its group is repeated."""
     doc, start, front, back = common.unpack(table.column("entries").to_pylist(), WINDOW_TYPES)
     known = (front == 0) & (back == 0)
-    order = np.lexsort((start, doc))
-    order = order[~known[order]]
+    order = np.flatnonzero(~known)
+    order = order[text_order(doc[order], start[order])]
     *_, group = radix_groups([front[order], back[order]])
     rows = np.concatenate([np.flatnonzero(known), order[later_in_group(group)]])
     rows = rows[np.lexsort((start[rows], doc[rows]))]

@@ -86,6 +86,19 @@ def test_repeats_with_periods_edits_and_exact_lengths(spark):
     check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
 
 
+def test_repeated_rows_are_not_earlier_text(spark):
+    """Whether the rows meet in one task or in several, whole texts and parts of them are kept once per row."""
+    rng = np.random.default_rng(5)
+    a, b, c = (bytes(rng.integers(97, 123, 700, dtype=np.uint8)).decode() for _ in range(3))
+    texts = {1: a, 2: b, 3: a[:300] + c, 4: b}
+    want = remove_repeats_by_set({i: t.encode() for i, t in texts.items()}, 100)
+    docs = spark.createDataFrame([*texts.items()] * 3, "doc_id long, text string")
+    for parts in (1, 5):
+        got = repeats.remove_repeats(docs.repartition(parts)).collect()
+        assert sorted(r.doc_id for r in got) == sorted([*texts] * 3)
+        assert all((r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) == want[r.doc_id] for r in got)
+
+
 def test_repeats_on_documents(documents):
     check_repeats(documents)
 
