@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from logtide.llm import bpe, common, exact_dedup, language, packing, quality, repeats, sharding, simhash, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, keep_id string, link string, shard int"
@@ -254,3 +255,17 @@ def test_groups_that_fit_stay_in_one_shard(spark):
     assert len(homes.pop("third of all")) == 3
     assert {text: len(h) for text, h in homes.items() if len(h) > 1} == {}
     assert sorted((r.shard, r.slot) for r in rows) == [(k, slot) for k in range(8) for slot in range(200)]
+
+
+def test_pipeline_keeps_documents_without_an_id_of_their_own(spark, tmp_path):
+    """Made-up words: five texts lack an id or share one, one row is there twice, and two texts have no letters."""
+    rng = np.random.default_rng(6)
+    text = lambda: " ".join(bytes(rng.integers(97, 123, 6, dtype=np.uint8)).decode() for _ in range(80))
+    rows = [(i, text()) for i in (None, None, None, 7, 7, 8, 9)]
+    rows += [rows[5], (None, "12 % !!"), (9, "34 % !!")]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    encode = tokens.Encoder(common.tokenizer_file(tokens.BYTE_LEVEL))
+    want = [(str(i), [*encode(t).tolist(), packing.SEPARATOR]) for i, t in rows[:7]]
+    assert sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist()) for r in packed) == sorted(want)
