@@ -4,7 +4,8 @@ Every leaf of the tree holds the merge rank of one adjacent pair and every
 inner node the smaller of its two children, so the root names the leftmost pair
 of lowest rank.  A merge changes at most three leaves and costs their paths to
 the root, until the root says that no pair can be merged.  Many words are
-encoded side by side, one tree each, with numpy doing the same step in all.
+encoded side by side, one tree each, with numpy doing the same step in all; a
+very long word has its tree to itself.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ WORD_LEVEL = "word_bpe_49k.json"
 NOTHING = np.iinfo(np.int64).max
 # Encoded pieces a task remembers before it starts afresh: bounds its memory, not its results.
 REMEMBERED = 400_000
+# Bytes from which a word is merged alone.
+LONG_WORD = 128
 # The separators that str.split() knows beyond Unicode white space.
 SPLIT_ONLY_BY_PYTHON = regex.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -55,6 +58,7 @@ class WordEncoder:
         self.rank = np.argsort(pairs, kind="stable")
         self.pairs = pairs[self.rank]
         self.merged = np.array([vocab[a + b] for a, b in merges])
+        self.rank_of = dict(zip(pairs.tolist(), range(len(merges))))
         self.known: dict[str, tuple[bytes, str]] = {}
         self.known_words: dict[str, tuple[bytes, str]] = {}
 
@@ -114,11 +118,53 @@ class WordEncoder:
             put(r, b, keyed(self.ranks(symbols[r, b], symbols[r, a]), b))
         return symbols
 
+    def merge_alone(self, symbols: list[int]) -> list[int]:
+        """The same for one long word: a changed leaf costs its path only as far up as a smallest pair changes."""
+        size, width = len(symbols), 1 << (len(symbols) - 1).bit_length()
+        follow, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        merged, rank_of = self.merged.tolist(), self.rank_of
+
+        def keyed(at: int, right: int) -> int:
+            rank = rank_of.get((symbols[at] << 32) + symbols[right]) if right < size else None
+            return NOTHING if rank is None else rank * width + at
+
+        tree = [NOTHING] * width + [keyed(at, at + 1) for at in range(size)] + [NOTHING] * (width - size)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def put(at: int, value: int) -> None:
+            node = at + width
+            tree[node] = value
+            while node > 1:
+                other, node = tree[node ^ 1], node >> 1
+                value = value if value < other else other
+                if tree[node] == value:
+                    return
+                tree[node] = value
+
+        while tree[1] < NOTHING:
+            rank, at = divmod(tree[1], width)
+            gone = follow[at]
+            after = follow[at] = follow[gone]
+            symbols[at], symbols[gone] = merged[rank], -1
+            if after < size:
+                before[after] = at
+            put(gone, NOTHING)
+            put(at, keyed(at, after))
+            if before[at] >= 0:
+                put(before[at], keyed(before[at], at))
+        return [s for s in symbols if s >= 0]
+
     def encode_words(self, words: list[str]) -> Iterator[tuple[str, tuple[bytes, str]]]:
         """Each word with its ids and their names; words of similar length are merged together."""
         by_width = {}
         for word in words:
             data = word.encode()
+            if len(data) >= LONG_WORD:
+                codes = np.frombuffer(data, np.uint8)
+                ids = self.merge_alone([*self.inner[codes[:-1]].tolist(), int(self.last[codes[-1]])])
+                yield word, (np.array(ids, "<u4").tobytes(), " ".join([self.names[i] for i in ids]))
+                continue
             by_width.setdefault(max(2, 1 << (len(data) - 1).bit_length()), []).append((word, data))
         for width, group in by_width.items():
             for k in range(0, len(group), step := max(1, (1 << 18) // width)):
@@ -171,7 +217,8 @@ def encode_documents(
     ``ids`` is binary, four little-endian bytes an id.  The vocabulary folds
     case and white space, so ``decoded`` spells out its tokens, separated by
     spaces and with word ends marked.  Null counts as empty and gives no ids.
-    The strings of special tokens are read as those tokens.  ``tokenizer`` is a
+    The strings of special tokens are read as those tokens.  A word of any length is one word; repeated
+    rows have equal results, and an empty table gives an empty one.  ``tokenizer`` is a
     word-level BPE file on every machine (default: in TOKENIZER_DIR).
     """
     path = tokenizer or common.tokenizer_file(WORD_LEVEL)

@@ -11,7 +11,7 @@ group; what travels between machines is kept small by the choice of digits:
 2. The *run*: its first and last window, which together cover it.  Every run
    but the earliest of a group is repeated from end to end.
 3. The *window* itself, for the earliest runs that may repeat in part: two
-   digits for the front and the back of its ``length`` bytes.  Such a run
+   digits, each an independent hash of all its ``length`` bytes.  Such a run
    shares its anchor with a different one, and also the bytes on one side of
    it, since every window reaches far beyond the anchor on one side or the other.
 
@@ -36,7 +36,7 @@ FRONT = 64
 # Bytes hashed at a time (the working arrays stay in cache) and entries gathered before they are dealt out.
 BLOCK = 1 << 17
 FLUSH = 2_000_000
-BYTE_CODES = np.random.default_rng(2024).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_CODES, OTHER_CODES = np.random.default_rng(2024).integers(0, 1 << 63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(31)
 PLACE = np.uint64(BLOCK * 2 - 1)
 REPEATED, OPEN = 0, 1
@@ -53,9 +53,9 @@ def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return x
 
 
-def gram_hashes(data: np.ndarray, longest: int) -> dict[int, np.ndarray]:
+def gram_hashes(data: np.ndarray, longest: int, codes: np.ndarray = BYTE_CODES) -> dict[int, np.ndarray]:
     """For each power of two up to ``longest``, the hash of the string of that length at every position."""
-    hashes, size = {1: BYTE_CODES[data]}, 1
+    hashes, size = {1: codes[data]}, 1
     while size * 2 <= longest:
         hashes[size * 2] = join_hashes(hashes[size][:-size], hashes[size][size:])
         size *= 2
@@ -237,11 +237,11 @@ def sort_runs(table: pa.Table) -> pa.Table:
 
 def sort_windows(table: pa.Table) -> pa.Table:
     """The last passes, over single windows: every one but the earliest of its group is repeated."""
-    doc, start, front, back = common.unpack(table.column("entries").to_pylist(), WINDOW_TYPES)
-    known = (front == 0) & (back == 0)
+    doc, start, first_digit, second_digit = common.unpack(table.column("entries").to_pylist(), WINDOW_TYPES)
+    known = (first_digit == 0) & (second_digit == 0)
     order = np.flatnonzero(~known)
     order = order[text_order(doc[order], start[order])]
-    *_, group = radix_groups([front[order], back[order]])
+    *_, group = radix_groups([first_digit[order], second_digit[order]])
     rows = np.concatenate([np.flatnonzero(known), order[later_in_group(group)]])
     rows = rows[np.lexsort((start[rows], doc[rows]))]
     new = np.ones(len(rows), dtype=bool)
@@ -343,17 +343,16 @@ def remove_repeats(
 
 
 def open_windows(doc: int, text: np.ndarray, marks: np.ndarray, length: int) -> list[np.ndarray]:
-    """Every window of the marked runs: document, start, front digit, back digit."""
+    """Every window of the marked runs: document, start, and its two digits."""
     start, count = marks >> 9, (marks >> 1) & 255
     size = count + length - 1
     place = np.cumsum(size) - size
     within = np.arange(size.sum()) - np.repeat(place, size)
-    hashes = gram_hashes(text[np.repeat(start, size) + within], FRONT)
+    bytes_of_runs = text[np.repeat(start, size) + within]
     at = np.flatnonzero(within < np.repeat(count, size))
-    back = length - FRONT if length > FRONT else FRONT
     where = np.repeat(start, size)[at] + within[at]
-    back_digit = (span_hash(hashes, at + length - back, back) >> np.uint64(32)).astype("u4")
-    return [np.full(len(at), doc), where.astype("i4"), span_hash(hashes, at, FRONT), back_digit]
+    first, second = (span_hash(gram_hashes(bytes_of_runs, FRONT, codes), at, length) for codes in (BYTE_CODES, OTHER_CODES))
+    return [np.full(len(at), doc), where.astype("i4"), first, (second >> np.uint64(32)).astype("u4")]
 
 
 def cut_text(body: bytes, marks: list[np.ndarray], length: int) -> tuple[int, int, int, bytes]:

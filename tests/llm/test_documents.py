@@ -100,6 +100,17 @@ def test_repeated_rows_are_not_earlier_text(spark):
         assert all((r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) == want[r.doc_id] for r in got)
 
 
+def test_windows_with_a_common_front_are_told_apart_by_either_digit(spark):
+    """Made-up lines that share their first 64 bytes, as records with a long common header do."""
+    texts = ["The same header opens every one of these records, see below for:" + f"{i:036d}" for i in range(100_000)]
+    marks = np.array([(0 << 9) | (1 << 1) | repeats.OPEN])
+    found = [repeats.open_windows(i, np.frombuffer(t.encode(), np.uint8), marks, 100) for i, t in enumerate(texts[:20_000])]
+    assert len({int(first[0]) for _, _, first, _ in found}) == 20_000
+    assert len({int(second[0]) for _, _, _, second in found}) > 19_990
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert repeats.remove_repeats(docs).where("n_removed > 0").isEmpty()
+
+
 def test_repeats_on_documents(documents):
     check_repeats(documents)
 
@@ -169,6 +180,22 @@ def test_bpe_equals_the_tokenizers_library(spark, small_dir, odd_docs):
     assert {r.doc_id: len(r.ids) for r in bpe.encode_documents(odd_docs).collect()}[0] == 0
 
 
+def test_very_long_words_equal_the_tokenizers_library():
+    path = common.tokenizer_file(bpe.WORD_LEVEL)
+    library, encoder = Tokenizer.from_file(path), bpe.WordEncoder(path)
+    letters = np.random.default_rng(8).choice(list("abcdefghinorstué"), 80_000)
+    texts = ["".join(letters), "a" * 3001, "é" * 3000 + "!", *("x" * n for n in range(bpe.LONG_WORD - 1, bpe.LONG_WORD + 2))]
+    for text, (ids, _) in zip(texts, encoder(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_long_runs_of_one_character_are_encoded():
+    library = Tokenizer.from_file(common.tokenizer_file("byte_bpe_50k.json"))
+    encode = tokens.Encoder(common.tokenizer_file(tokens.BYTE_LEVEL))
+    for text in (" " * 1_000_000 + "x", "a" * tokens.LONG_TEXT, "a" * (tokens.LONG_TEXT + 1), "!\n" * 300_000):
+        assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_token_once(odd_docs, documents):
     library = Tokenizer.from_file(common.tokenizer_file("byte_bpe_50k.json"))
     for docs in (odd_docs, documents):
