@@ -12,7 +12,10 @@ from .access_log import (
     url_or_label,
 )
 from .messages import (
+    ADD_TO_CART,
     COMMERCE_FIELDS,
+    PAGE_VIEW,
+    SALE,
     action_counts,
     commerce_columns,
     commerce_field_count,
@@ -21,14 +24,18 @@ from .messages import (
     page_view_field_count,
     page_view_fields,
     producer_time,
+    producer_time_text,
     strip_one_newline,
 )
 from .split import field_count, split_fields
 
 __all__ = [
     "ACCESS_LOG_PATTERN",
+    "ADD_TO_CART",
     "COMMERCE_FIELDS",
     "INVALID",
+    "PAGE_VIEW",
+    "SALE",
     "action_counts",
     "commerce_columns",
     "commerce_field_count",
@@ -41,6 +48,7 @@ __all__ = [
     "page_view_field_count",
     "page_view_fields",
     "producer_time",
+    "producer_time_text",
     "request_is_bad",
     "request_time",
     "split_fields",

@@ -99,3 +99,15 @@ def producer_time(event_ts: Column, reference: Column) -> Column:
     ref = F.unix_micros(reference)
     chosen = F.when(F.abs(b - ref) < F.abs(a - ref), b).otherwise(a)
     return F.when(shaped & day.isNotNull(), F.timestamp_micros(chosen))
+
+
+def producer_time_text(time: Column) -> Column:
+    """A time as the producer writes it, in UTC: the reverse of :func:`producer_time`."""
+    millis = F.unix_millis(time)
+    day_millis = F.pmod(millis, F.lit(86_400_000))
+    day = F.date_from_unix_date(((millis - day_millis) / 86_400_000).cast("int"))
+    second = F.floor(day_millis / 1000)
+    hour = F.pmod(F.floor(second / 3600) + 11, F.lit(12)) + 1
+    return F.format_string(
+        "%s %02d:%02d:%02d.%d", day.cast("string"), hour, F.pmod(F.floor(second / 60), F.lit(60)), second % 60, day_millis % 1000
+    )

@@ -1,4 +1,9 @@
-"""Running "k smallest values seen so far" over a time grid.
+"""Running sums over numbered rows, and running "k smallest values seen so far" over a time grid.
+
+Running sums are taken within blocks of rows; the sums of whole blocks are added
+up in the same way, so no task ever orders more than one block.
+
+For the k smallest:
 
 Given, per step of a regular time grid, the values that first appear at that
 step, compute for every step the k smallest values that appeared at or before
@@ -15,11 +20,30 @@ on the length of the time grid and on k, never on the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ranking import top_k
 
+# Rows that are added up in one go.
+BLOCK = 1 << 12
+
+
+def running_sum(rows: DataFrame, block: str, at: str, value: str, n: int, name: str) -> DataFrame:
+    """``rows`` with ``name``, the sum of ``value`` over all rows up to and including each.
+
+    ``at`` numbers the rows from 0 to ``n`` - 1, and ``block`` is that number
+    divided by ``BLOCK``; rows that are already partitioned by it stay where they are.
+    """
+    upto = Window.partitionBy(block).orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = rows.withColumn(name, F.sum(value).over(upto))
+    if n <= BLOCK:
+        return within
+    sums = rows.groupBy(block).agg(F.sum(value).alias("_sum")).withColumn("_above", F.floor(F.col(block) / BLOCK))
+    before = running_sum(sums, "_above", block, "_sum", -(-n // BLOCK), "_upto")
+    offsets = before.select(block, (F.col("_upto") - F.col("_sum")).alias("_before"))
+    return within.join(offsets, block).withColumn(name, F.col(name) + F.col("_before")).drop("_before")
+
 
 def running_smallest(per_step: DataFrame, first: int, last: int, k: int, at: DataFrame | None = None) -> DataFrame:
     """``step, values``: the k smallest values with step <= ``step``.

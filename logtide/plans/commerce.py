@@ -8,7 +8,7 @@ Each function takes ``(spark, base_dir)`` with the ``commerce_messages`` table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -47,13 +47,18 @@ def parse_commerce_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return events(spark, base_dir)
 
 
-def format_lines(parsed: DataFrame) -> DataFrame:
-    """Parsed events back to producer lines: six fields, commas, one line feed.
+def producer_line() -> Column:
+    """A parsed event as a producer line: six fields, commas, one line feed.
 
     Null fields are written as empty strings so fields never shift.
     """
     fields = [F.coalesce(F.col(c), F.lit("")) for c in COMMERCE_FIELDS]
-    return parsed.select("partition", "offset", F.concat(F.concat_ws(",", *fields), F.lit("\n")).alias("line"))
+    return F.concat(F.concat_ws(",", *fields), F.lit("\n"))
+
+
+def format_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed events back to producer lines."""
+    return parsed.select("partition", "offset", producer_line().alias("line"))
 
 
 def format_commerce_lines(spark: SparkSession, base_dir: str) -> DataFrame:

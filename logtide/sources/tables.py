@@ -25,6 +25,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever file system it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def access_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``line_id, arrival_ts, value``: one raw access-log line per row."""
     return read_table(spark, base_dir, ACCESS_LOG_LINES)

@@ -21,8 +21,11 @@ from ..plans.access_logs import rank_live_states
 from ..plans.commerce import COUNTERS, parse_events
 from ..sources.streams import table_stream
 from . import jobs
+from .carts import BATCH_SCHEMA as CART_BATCHES
+from .carts import abandoned_cart_stream, closed_cart_batches
 from .ip_sessions import BATCH_SCHEMA, closed_ip_batches, ip_session_feed
 from .keyed_table import KeyedTable
+from .outbox import publish_events
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -83,14 +86,40 @@ def folder_word_counts_result(spark: SparkSession, out: str) -> DataFrame:
     return jobs.sum_partial_counts(spark.read.parquet(out))
 
 
-def run_page_visitors(messages: DataFrame, out: str, state: str, size=10, delay=600, trigger=None) -> StreamingQuery:
-    return _run(jobs.append_to_folder(jobs.page_visitors_stream(messages, size, delay), out, state), trigger)
+def run_page_visitors(messages: DataFrame, out: str, state: str, size=10, trigger=None) -> StreamingQuery:
+    """Page views per visitor of every micro-batch; however late a message comes, it counts."""
+    return _run(jobs.partial_batches(messages, lambda lines: jobs.views_per_visitor(lines, size), out, state), trigger)
 
 
-def run_visitor_activity(
-    messages: DataFrame, out: str, state: str, size=300, slide=10, delay=600, trigger=None
+def page_visitors_result(spark: SparkSession, out: str) -> DataFrame:
+    return jobs.sum_page_visitors(spark.read.parquet(out))
+
+
+def run_visitor_activity(messages: DataFrame, out: str, state: str, slide=10, trigger=None) -> StreamingQuery:
+    """Visitor activity per pane of every micro-batch; however late a message comes, it counts."""
+    return _run(jobs.partial_batches(messages, lambda lines: jobs.activity_per_pane(lines, slide), out, state), trigger)
+
+
+def visitor_activity_result(spark: SparkSession, out: str, size=300, slide=10) -> DataFrame:
+    """Activity in sliding windows, from the panes that :func:`run_visitor_activity` stored."""
+    return jobs.sum_activity(spark.read.parquet(out), size, slide)
+
+
+def run_abandoned_carts(
+    spark: SparkSession, messages: DataFrame, out: str, state: str, batch=10, gap="30 minutes", delay=600, trigger=None
+) -> list[StreamingQuery]:
+    """What visitors left in their carts, to ``<out>/carts`` once per session, after ``gap`` without an event."""
+    closed = jobs.append_to_folder(closed_cart_batches(messages, batch, delay), f"{out}/batches", f"{state}/batches")
+    first = _run(closed, trigger)
+    carts = abandoned_cart_stream(table_stream(spark, f"{out}/batches", schema=CART_BATCHES), gap)
+    return [first, _run(jobs.append_to_folder(carts, f"{out}/carts", f"{state}/carts"), trigger)]
+
+
+def run_publish_events(
+    messages: DataFrame, table: str, state: str, topic="logs_stream", partitions=8, trigger=None
 ) -> StreamingQuery:
-    return _run(jobs.append_to_folder(jobs.visitor_activity_stream(messages, size, slide, delay), out, state), trigger)
+    """Shop events to a new topic, stored as a table of messages."""
+    return _run(publish_events(messages, table, state, topic, partitions), trigger)
 
 
 def run_top_urls(lines: DataFrame, out: str, state: str, size=600, slide=10, k=10, delay=60, trigger=None) -> StreamingQuery:

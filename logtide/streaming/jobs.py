@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import action_counts, decode
 from ..operators.ranking import top_k
-from ..operators.windows import seconds, shift
+from ..operators.windows import rollup_panes, seconds, shift, tumbling_aggregate
 from ..plans.commerce import COUNTERS, activity_by_sql, parse_events
 from ..plans.page_views import parse_views
 from ..plans.words import tokens
@@ -110,22 +110,36 @@ def unique_message_stream(messages: DataFrame, delay: int | str | None) -> DataF
     return timed.dropDuplicatesWithinWatermark(["partition", "offset"])
 
 
-def page_visitors_stream(messages: DataFrame, size: int | str = 10, delay: int | str = 600) -> DataFrame:
-    """Views and exact distinct visitors per page and tumbling window.
+def partial_batches(messages: DataFrame, summarise, folder: str, checkpoint: str) -> DataStreamWriter:
+    """Summaries of every micro-batch's unique messages, each in its own ``batch_id=`` folder.
 
-    Two chained aggregations: by (window, page, visitor), then by (window,
-    page), so the distinct count never holds a visitor set per page.
+    ``summarise`` takes decoded lines.  Rows of one window that came in several
+    micro-batches are combined when they are read, so no message is ever late.
+    A batch re-run after a failure overwrites its own folder.
     """
-    unique = unique_message_stream(messages, delay)
+    unique = unique_message_stream(messages, None)
     lines = unique.select("partition", "offset", "timestamp", decode(F.col("value")).alias("line"))
-    views = parse_views(lines)
-    per_visitor = views.groupBy(F.window("timestamp", _interval(size)), "page", "visitor").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    per_page = per_visitor.groupBy("window", "page").agg(
-        F.sum("_n").alias("views"), F.count(F.lit(1)).alias("unique_visitors")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+
+
+def views_per_visitor(lines: DataFrame, size: int | str = 10) -> DataFrame:
+    """``window_end, page, visitor, views``: the form in which views of several micro-batches can be combined."""
+    return tumbling_aggregate(parse_views(lines), "timestamp", size, ["page", "visitor"], [F.count(F.lit(1)).alias("views")])
+
+
+def sum_page_visitors(partials: DataFrame) -> DataFrame:
+    """Views and exact distinct visitors per page and window, from :func:`views_per_visitor` rows.
+
+    By visitor first, so no page ever gathers its visitors in one place.
+    """
+    visitors = partials.groupBy("window_end", "page", "visitor").agg(F.sum("views").alias("views"))
+    return visitors.groupBy("window_end", "page").agg(
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("unique_visitors")
     )
-    return _with_end(per_page).select("window_end", "page", "views", "unique_visitors")
 
 
 # --- shop activity -----------------------------------------------------------------------
@@ -146,18 +160,24 @@ def visitor_activity_stream(
 
 
 def activity_by_statement(messages: DataFrame, folder: str, checkpoint: str, size: int | str = 10) -> DataStreamWriter:
-    """Runs the activity SQL statement on every micro-batch, each written to its own ``batch_id=`` folder.
+    """Runs the activity SQL statement on every micro-batch.
 
     A window's messages may come in several micro-batches, so its rows are
     summed when they are read.
     """
-    unique = unique_message_stream(messages, None)
-    lines = unique.select("partition", "offset", "timestamp", decode(F.col("value")).alias("line"))
+    return partial_batches(messages, lambda lines: activity_by_sql(parse_events(lines), size), folder, checkpoint)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        activity_by_sql(parse_events(batch), size).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
-    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+def activity_per_pane(lines: DataFrame, slide: int | str = 10) -> DataFrame:
+    """The activity counts of each visitor and slide-sized pane."""
+    return tumbling_aggregate(parse_events(lines), "timestamp", slide, ["visitor"], action_counts())
+
+
+def sum_activity(panes: DataFrame, size: int | str = 300, slide: int | str = 10) -> DataFrame:
+    """Visitor activity per sliding window, from :func:`activity_per_pane` rows of any number of micro-batches."""
+    sums = [F.sum(c).alias(c) for c in COUNTERS]
+    whole = panes.groupBy("window_end", "visitor").agg(*sums)
+    return rollup_panes(whole, size, slide, ["visitor"], sums).select("window_end", "visitor", *COUNTERS)
 
 
 # --- access logs --------------------------------------------------------------------------

@@ -6,6 +6,7 @@ from compare import diff, duckdb_rows, spark_rows
 from logtide.plans import access_logs as A
 from logtide.plans import commerce as C
 from logtide.plans import page_views as P
+from logtide.plans import product_reports as R
 from logtide.plans import traffic_reports as T
 from logtide.plans import visit_reports as V
 from logtide.plans import words as W
@@ -34,6 +35,9 @@ CASES = [
     (V.page_transitions, V.PAGE_TRANSITIONS_SQL),
     (V.visitor_retention, V.VISITOR_RETENTION_SQL),
     (V.sales_by_entry_referrer, V.SALES_BY_ENTRY_REFERRER_SQL),
+    (R.abandoned_carts, R.ABANDONED_CARTS_SQL),
+    (R.products_also_bought, R.PRODUCTS_ALSO_BOUGHT_SQL),
+    (R.product_funnel, R.PRODUCT_FUNNEL_SQL),
     (W.tokenize_lines, W.TOKENIZE_LINES_SQL),
     (W.network_word_counts, W.NETWORK_WORD_COUNTS_SQL),
     (W.folder_word_counts, W.FOLDER_WORD_COUNTS_SQL),

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
-from logtide.plans import access_logs, commerce, page_views, words
+from logtide.plans import access_logs, commerce, page_views, product_reports, words
 from logtide.sources.streams import folder_text_stream, table_stream
-from logtide.streaming import apps
+from logtide.streaming import apps, outbox
 from logtide.streaming.keyed_table import KeyedTable
 
 
@@ -43,24 +43,92 @@ def _same(a, b):
 def test_page_visitors_stream(spark, request, folder, tmp_path):
     base = request.getfixturevalue(folder)
     src, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
-    # In file order; the odd tables are shuffled over their whole week.
-    for _ in _stage(spark, base, "page_view_messages", "timestamp", None, src):
-        apps.run_page_visitors(table_stream(spark, src), out, state, delay="8 days")
-    assert _same(spark.read.parquet(out), page_views.page_visitors(spark, base)) is None
+    for _ in _stage(spark, base, "page_view_messages", "timestamp", None, src, close=False):
+        apps.run_page_visitors(table_stream(spark, src), out, state)
+    assert _same(apps.page_visitors_result(spark, out), page_views.page_visitors(spark, base)) is None
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_visitor_activity_stream_and_table(spark, request, folder, tmp_path):
     small_dir = request.getfixturevalue(folder)
     src = str(tmp_path / "in")
-    for _ in _stage(spark, small_dir, "commerce_messages", "timestamp", None, src):
-        apps.run_visitor_activity(table_stream(spark, src), str(tmp_path / "out"), str(tmp_path / "s1"), delay="8 days")
+    for _ in _stage(spark, small_dir, "commerce_messages", "timestamp", None, src, close=False):
+        apps.run_visitor_activity(table_stream(spark, src), str(tmp_path / "out"), str(tmp_path / "s1"))
         apps.run_visitor_activity_table(spark, table_stream(spark, src), str(tmp_path / "t"), str(tmp_path / "s2"))
     expected = commerce.visitor_activity(spark, small_dir)
-    assert _same(spark.read.parquet(str(tmp_path / "out")), expected) is None
+    assert _same(apps.visitor_activity_result(spark, str(tmp_path / "out")), expected) is None
     assert _same(apps.visitor_activity_table(spark, str(tmp_path / "t")), expected) is None
 
 
+MESSAGES = "partition int, offset long, topic string, timestamp timestamp, timestamp_type int, key binary, value binary"
+START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+
+def _messages(spark, rows, path):
+    """Made-up messages ``(offset, seconds after START, line)`` appended to the topic at ``path``."""
+    full = [(0, i, "t", START + dt.timedelta(seconds=s), 0, None, None if v is None else v.encode()) for i, s, v in rows]
+    spark.createDataFrame(full, MESSAGES).coalesce(1).write.mode("append").parquet(path)
+
+
+def _restart_each_time(spark, deliveries, path, run):
+    for rows in deliveries:
+        _messages(spark, rows, path)
+        run(table_stream(spark, path))
+
+
+def test_no_message_is_late(spark, tmp_path):
+    """Made-up topics that cover 20 days in mixed order, with one message delivered twice."""
+    day, topic = 86_400, str(tmp_path / "page_view_messages.parquet")
+    views = [[(1, 20 * day, "t\tann\ts\t/home"), (2, 3, "t\tbob\ts\t/home")], [(3, 4, "t\tann\ts\t/home"), (2, 3, "t\tbob\ts\t/home")]]
+    _restart_each_time(spark, views, topic, lambda s: apps.run_page_visitors(s, str(tmp_path / "v"), str(tmp_path / "vs")))
+    got = apps.page_visitors_result(spark, str(tmp_path / "v"))
+    assert sorted((r.views, r.unique_visitors) for r in got.collect()) == [(1, 1), (2, 2)]
+    assert _same(got, page_views.page_visitors(spark, str(tmp_path))) is None
+    sale, topic = "x,r,sale,ann,p,q\n", str(tmp_path / "commerce_messages.parquet")
+    sales = [[(1, 20 * day, sale), (2, 3, sale)], [(3, 4, sale), (2, 3, sale)], [(4, 9 * day, sale)]]
+    _restart_each_time(spark, sales, topic, lambda s: apps.run_visitor_activity(s, str(tmp_path / "a"), str(tmp_path / "as")))
+    assert _same(apps.visitor_activity_result(spark, str(tmp_path / "a")), commerce.visitor_activity(spark, str(tmp_path))) is None
+
+
+def test_abandoned_carts_are_reported_once(spark, tmp_path):
+    """Made-up visits: one spans a restart, one is continued after exactly 30 minutes, one ends with the topic."""
+    line = "x,r,{},{},p,{}\n".format
+    deliveries = [
+        [(1, 0, line("add_to_cart", "ann", "tea")), (2, 5, line("add_to_cart", "ann", "mug")), (3, 6, line("sale", "bob", "tea"))],
+        [(4, 1800, line("sale", "ann", "tea")), (5, 1801, line("add_to_cart", "ann", "mug")), (6, 1806, line("add_to_cart", "bob", "tea"))],
+        [(7, 3602, line("page_view", "ann", "mug")), (7, 3602, line("page_view", "ann", "mug")), (8, 3603, line("add_to_cart", "ann", "pot"))],
+        [(-1, 90_000, None)],
+        [(-2, 180_000, None)],
+    ]
+    path, out = str(tmp_path / "commerce_messages.parquet"), str(tmp_path / "out")
+    _restart_each_time(spark, deliveries, path, lambda s: apps.run_abandoned_carts(spark, s, out, str(tmp_path / "s"), delay=10))
+    after = lambda t: int((t.replace(tzinfo=None) - START.replace(tzinfo=None)).total_seconds())
+    got = sorted((r.visitor, after(r.session_start), r.product, r.cart_adds, after(r.last_added)) for r in spark.read.parquet(f"{out}/carts").collect())
+    assert got == [("ann", 0, "mug", 2, 1801), ("ann", 3602, "pot", 1, 3603), ("bob", 6, "tea", 1, 1806)]
+    assert _same(spark.read.parquet(f"{out}/carts"), product_reports.abandoned_carts(spark, str(tmp_path))) is None
+
+
+def test_published_events_keep_their_offsets(spark, small_dir, tmp_path):
+    """The topic is filled in two runs, the last batch is sent again, and the shop jobs read the new topic."""
+    src, table = str(tmp_path / "in"), str(tmp_path / "commerce_messages.parquet")
+    seen = {}
+    for part, _ in enumerate(_stage(spark, small_dir, "commerce_messages", "timestamp", None, src, close=False)):
+        apps.run_publish_events(table_stream(spark, src), table, str(tmp_path / f"state-{part}"))
+        if part == 0:
+            seen = {(r.source_partition, r.source_offset): (r.partition, r.offset) for r in outbox.published_messages(spark, table).collect()}
+            # The first batch again, from a new checkpoint: it is there already.
+            apps.run_publish_events(table_stream(spark, src), table, str(tmp_path / "again"))
+            os.rename(tmp_path / "state-0", tmp_path / "state-1")
+    rows = outbox.published_messages(spark, table).collect()
+    places = {(r.source_partition, r.source_offset): (r.partition, r.offset) for r in rows}
+    assert seen and seen.items() <= places.items() and len(places) == len(rows) == commerce.events(spark, small_dir).count()
+    for partition in range(8):
+        offsets = sorted(o for p, o in places.values() if p == partition)
+        assert offsets == list(range(len(offsets)))
+    assert {r.key for r in rows} == {None}
+    assert _same(commerce.visitor_activity(spark, str(tmp_path)), commerce.visitor_activity(spark, small_dir)) is None
+
+
 def test_running_word_counts_and_totals(spark, small_dir, tmp_path):
     src, out, state = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "state")
     for _ in _stage(spark, small_dir, "text_lines", "arrival_ts", "line_id", src):
