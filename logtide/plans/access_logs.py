@@ -22,8 +22,10 @@ from ..functions import (
     url_of_request,
 )
 from ..functions.split import split_fields
+from ..operators.prefix import running_smallest
 from ..operators.ranking import rank_within, top_k, top_k_overall
 from ..operators.sessions import GapSessions, first_values_per_key
+from ..operators.spans import count_spans, top_spans
 from ..operators.windows import (
     MICROS,
     seconds,
@@ -127,6 +129,27 @@ def _urls(spark: SparkSession, base_dir: str, drop_invalid: bool) -> DataFrame:
     return urls.where(F.col("url") != INVALID) if drop_invalid else urls
 
 
+def _copies(size: int | str, slide: int | str) -> int:
+    if seconds(size) % seconds(slide):
+        raise ValueError("window size must be a multiple of the slide")
+    return seconds(size) // seconds(slide)
+
+
+def url_panes(urls: DataFrame, slide: int | str) -> DataFrame:
+    """``url, step, n``: requests per url in slide-sized panes, numbered by their ends."""
+    step = (F.unix_micros("window_end") / F.lit(seconds(slide) * MICROS)).cast("bigint")
+    return url_counts(urls, slide).select("url", step.alias("step"), "n")
+
+
+def busiest_urls(spans: DataFrame, size: int | str, slide: int | str, k: int) -> DataFrame:
+    """``window_end, rank, url, n`` of the k most requested urls of every window that holds any, from spans of counts."""
+    order = F.struct((-F.col("n")).alias("n"), "url")
+    ranked = top_spans(spans, order, k, max(1, _copies(size, slide) // 6))
+    return ranked.select(
+        F.timestamp_micros(F.col("step") * F.lit(seconds(slide) * MICROS)).alias("window_end"), "rank", "url", "n"
+    )
+
+
 def top_urls(
     spark: SparkSession,
     base_dir: str,
@@ -140,8 +163,8 @@ def top_urls(
     The invalid label counts like a url (it can rank first) unless
     ``drop_invalid`` leaves unusable lines out.
     """
-    counts = sliding_url_counts(_urls(spark, base_dir, drop_invalid), size, slide)
-    return top_k(counts, ["window_end"], _url_order(), k).select("window_end", "rank", "url", "n")
+    panes = url_panes(_urls(spark, base_dir, drop_invalid), slide)
+    return busiest_urls(count_spans(panes, "url", _copies(size, slide)), size, slide, k)
 
 
 def ranked_urls_per_window(
@@ -157,47 +180,39 @@ def top_urls_incremental(
 ) -> DataFrame:
     """Top k urls per sliding window where urls seen earlier stay listed at zero.
 
-    Every window from the first holding a line to the last is reported.  A
-    window with fewer than k active urls is filled with the smallest urls (by
+    Every window from the first holding a line to the last is reported.
+    """
+    panes = materialize(url_panes(with_url(access_log_lines(spark, base_dir)), slide))
+    first_seen = panes.groupBy("url").agg(F.min("step").alias("step"))
+    return with_idle_urls(busiest_urls(count_spans(panes, "url", _copies(size, slide)), size, slide, k), first_seen, slide, k)
+
+
+def with_idle_urls(top: DataFrame, first_seen: DataFrame, slide: int | str, k: int) -> DataFrame:
+    """``top`` (as of :func:`busiest_urls`) with idle urls wherever fewer than k are active.
+
+    A window with fewer than k active urls is filled with the smallest urls (by
     code point) seen before its end that have no line in it, at ``n = 0``.
     Those come from a running "2k smallest urls seen so far" over the slide
     grid (:func:`running_smallest`); 2k suffice because fewer than k of them
-    can be active in such a window.
+    can be active in such a window.  ``first_seen`` has the ``url`` and ``step``
+    of the first pane of every url.
     """
-    from ..operators.prefix import running_smallest
-
-    size_s, slide_s = seconds(size), seconds(slide)
-    slide_us = slide_s * MICROS
-    urls = with_url(access_log_lines(spark, base_dir))
-    counts = materialize(
-        sliding_url_counts(urls, size_s, slide_s).withColumn(
-            "step", (F.unix_micros("window_end") / F.lit(slide_us)).cast("bigint")
-        )
+    slide_us = seconds(slide) * MICROS
+    top = materialize(top)
+    listed = top.groupBy((F.unix_micros("window_end") / F.lit(slide_us)).cast("bigint").alias("step")).agg(
+        F.count(F.lit(1)).alias("_c"), F.collect_list("url").alias("_active")
     )
-    top = top_k(counts, ["window_end"], _url_order(), k).select("window_end", "rank", "url", "n")
-    first_us = urls.groupBy("url").agg(F.min(F.unix_micros("arrival_ts")).alias("_us"))
-    visible = first_us.select(
-        "url", ((F.col("_us") - F.pmod("_us", F.lit(slide_us))) / F.lit(slide_us)).cast("bigint").alias("step")
-    ).withColumn("step", F.col("step") + 1)
-    # The span runs to the last window holding any line, not just a new url.
-    first_step, last_step = counts.agg(F.min("step"), F.max("step")).first()
+    first_step, last_step = listed.agg(F.min("step"), F.max("step")).first()
     if first_step is None:
         return top
-    newcomers = top_k(visible, ["step"], [F.asc("url")], 2 * k, "_r").select("step", F.col("url").alias("value"))
-    per_step = counts.groupBy("step").agg(F.count(F.lit(1)).alias("_c"))
-    # Windows with fewer than k active urls, including empty ones inside the span;
-    # only these need the smallest urls seen so far, and only their (fewer
-    # than k) active urls are listed.
-    grid = spark.range(first_step, last_step + 1).withColumnRenamed("id", "step")
-    sparse = grid.join(per_step, "step", "left").withColumn("_c", F.coalesce("_c", F.lit(0))).where(F.col("_c") < k)
+    newcomers = top_k(first_seen, ["step"], [F.asc("url")], 2 * k, "_r").select("step", F.col("url").alias("value"))
+    # Windows with fewer than k active urls, including empty ones inside the span.
+    grid = top.sparkSession.range(first_step, last_step + 1).withColumnRenamed("id", "step")
+    sparse = grid.join(listed, "step", "left").withColumn("_c", F.coalesce("_c", F.lit(0))).where(F.col("_c") < k)
     sparse = materialize(sparse)
     smallest = running_smallest(newcomers, first_step, last_step, 2 * k, sparse.select("step"))
-    sparse = sparse.join(smallest, "step")
-    sparse_active = counts.join(sparse.select("step"), "step", "left_semi").groupBy("step").agg(
-        F.collect_list("url").alias("_active")
-    )
     zeros = (
-        sparse.join(sparse_active, "step", "left")
+        sparse.join(smallest, "step")
         .select(
             "step",
             "_c",
@@ -507,42 +522,23 @@ def rank_live_states(states: DataFrame, last_t: Column, batch: int | str, gap: i
     ``states`` has one row per (ip, session, batch with lines): ``window_end``,
     ``ip``, ``session_start``, ``visits`` (so far) and ``_last_ts`` (latest line).
     A state holds from its batch end until the session's next batch, or until
-    it expires ``gap`` after its latest line, capped at ``last_t``.
-
-    Most states hold few visits and never rank, so they are first compared by
-    blocks of a sixth of ``gap``: a state that ranks below ``k`` others which
-    all hold for the whole block cannot rank at any batch end in it.  Only the
-    rest are spread over the batch ends and ranked there.
+    it expires ``gap`` after its latest line, capped at ``last_t``.  Most states
+    hold few visits and never rank (see :func:`top_spans`).
     """
     batch_s, gap_s = seconds(batch), seconds(gap)
     batch_us = batch_s * MICROS
-    block_us = max(1, gap_s // batch_s // 6) * batch_us
     w = Window.partitionBy("ip", "session_start").orderBy("window_end")
     nxt = F.lead("window_end").over(w)
     expires = F.unix_micros(shift(F.col("_last_ts"), gap_s))
     # Live at T while T - gap <= last line: the last such T on the batch grid.
     expiry = F.timestamp_micros(expires - F.pmod(expires, F.lit(batch_us)))
     until = F.least(F.coalesce(shift(nxt, -batch_s), expiry), expiry, last_t)
-    spans = states.select(
-        F.unix_micros("window_end").alias("_from"), F.unix_micros(until).alias("_until"), "ip", "session_start", "visits"
-    )
-    spans = materialize(spans.where(F.col("_until") >= F.col("_from")))
-
-    blocks = F.sequence(F.floor(F.col("_from") / block_us), F.floor(F.col("_until") / block_us))
-    begin, end = F.col("_block") * block_us, (F.col("_block") + 1) * block_us - batch_us
-    order = [F.desc("visits"), F.asc_nulls_last("ip")]
-    parts = spans.select("*", F.explode(blocks).alias("_block"))
-    throughout = parts.where((F.col("_from") <= begin) & (F.col("_until") >= end))
-    last_ranked = top_k(throughout, ["_block"], order, k).where(F.col("rank") == k)
-    last_ranked = last_ranked.select("_block", F.col("visits").alias("_visits"), F.col("ip").alias("_ip"))
-    tied = (F.col("visits") == F.col("_visits")) & (F.col("_ip").isNull() | (F.col("ip") <= F.col("_ip")))
-    able = parts.join(last_ranked, "_block", "left").where(
-        F.col("_visits").isNull() | (F.col("visits") > F.col("_visits")) | tied
-    )
-    ends = F.sequence(F.greatest("_from", begin), F.least("_until", end), F.lit(batch_us))
-    candidates = able.select(F.explode(ends).alias("_t"), "ip", "session_start", "visits")
-    return top_k(candidates, ["_t"], order, k).select(
-        F.timestamp_micros("_t").alias("window_end"), "ip", "session_start", "visits", "rank"
+    step = lambda time: F.floor(F.unix_micros(time) / batch_us)
+    spans = states.select("ip", "session_start", "visits", step("window_end").alias("first"), step(until).alias("last"))
+    order = F.struct((-F.col("visits")).alias("visits"), F.col("ip").isNull().alias("no_ip"), "ip")
+    ranked = top_spans(spans.where("last >= first"), order, k, max(1, gap_s // batch_s // 6))
+    return ranked.select(
+        F.timestamp_micros(F.col("step") * batch_us).alias("window_end"), "ip", "session_start", "visits", "rank"
     )
 
 

@@ -26,6 +26,7 @@ from .carts import abandoned_cart_stream, closed_cart_batches
 from .ip_sessions import BATCH_SCHEMA, closed_ip_batches, ip_session_feed
 from .keyed_table import KeyedTable
 from .outbox import publish_events
+from .url_windows import PANE_SCHEMA, top_urls_of_changes, url_count_changes
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -127,6 +128,21 @@ def run_top_urls(lines: DataFrame, out: str, state: str, size=600, slide=10, k=1
     return _run(jobs.ranked_batches(windows, out, state, "url", k), trigger)
 
 
+def run_url_windows(
+    spark: SparkSession, lines: DataFrame, out: str, state: str, size=600, slide=10, delay=60, trigger=None
+) -> list[StreamingQuery]:
+    """Url counts of the sliding window, kept in state; their changes go to ``<out>/changes``."""
+    panes = jobs.append_to_folder(jobs.url_panes_stream(lines, slide, delay), f"{out}/panes", f"{state}/panes")
+    first = _run(panes, trigger)
+    changes = url_count_changes(table_stream(spark, f"{out}/panes", schema=PANE_SCHEMA), size, slide)
+    return [first, _run(jobs.append_to_folder(changes, f"{out}/changes", f"{state}/changes"), trigger)]
+
+
+def url_windows_result(spark: SparkSession, out: str, size=600, slide=10, k=10) -> DataFrame:
+    """The top urls of every closed window, idle urls listed at zero."""
+    return top_urls_of_changes(spark.read.parquet(f"{out}/changes"), size, slide, k)
+
+
 # --- stored tables --------------------------------------------------------------------
 
 

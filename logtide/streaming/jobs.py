@@ -192,6 +192,17 @@ def _urls_keeping_heartbeats(timed: DataFrame) -> DataFrame:
     return timed.select("arrival_ts", url.alias("url"))
 
 
+def url_panes_stream(lines: DataFrame, slide: int | str = 10, delay: int | str = 60) -> DataFrame:
+    """``window_end, url, n`` per closed pane.
+
+    Heartbeat rows (null value) get a null url, which no real line has; they
+    advance the watermark and are dropped by the consumer.
+    """
+    urls = _urls_keeping_heartbeats(lines.withWatermark("arrival_ts", _interval(delay)))
+    panes = urls.groupBy(F.window("arrival_ts", _interval(slide)), "url").agg(F.count(F.lit(1)).alias("n"))
+    return _with_end(panes).select("window_end", "url", "n")
+
+
 def url_window_counts_stream(
     lines: DataFrame, size: int | str = 600, slide: int | str = 10, delay: int | str = 60
 ) -> DataFrame:

@@ -158,6 +158,30 @@ def test_top_urls_stream(spark, small_dir, tmp_path):
     assert _same(got, access_logs.top_urls(spark, small_dir)) is None
 
 
+def test_url_windows_kept_in_state(spark, tmp_path):
+    """Made-up lines with a restart after each delivery; a window is reported as soon as a later change is known."""
+    line = '1.2.3.4 - - [02/Mar/2026:00:00:00 +0000] "GET {} HTTP/1.1" 200 5 "-" "x"'.format
+    deliveries = [
+        [(1, 0, "/a"), (2, 3, "/b"), (3, 12, "/a"), (4, 25, "/c")],
+        [(5, 31, "/a"), (6, 33, "/a"), (7, 70, "/b")],
+        [(8, 200, "/0"), (9, 201, "/c"), (10, 202, "/c")],
+        [(11, 3_000, None)],
+        [(12, 6_000, None)],
+    ]
+    src, out, state = (str(tmp_path / n) for n in ("access_log_lines.parquet", "out", "state"))
+    for rows in deliveries:
+        rows = [(i, START + dt.timedelta(seconds=s), url and line(url)) for i, s, url in rows]
+        spark.createDataFrame(rows, "line_id long, arrival_ts timestamp, value string").write.mode("append").parquet(src)
+        apps.run_url_windows(spark, table_stream(spark, src), out, state, size=30, slide=10, delay=5)
+    changes = spark.read.parquet(f"{out}/changes")
+    # A pane changes a count at most twice: when it enters the window and when it leaves.
+    panes = spark.read.parquet(f"{out}/panes").where("url IS NOT NULL").count()
+    assert changes.count() == changes.select("url", "step").distinct().count() <= 2 * panes
+    spark.read.parquet(src).where("value IS NOT NULL").write.parquet(str(tmp_path / "t" / "access_log_lines.parquet"))
+    expected = access_logs.top_urls_incremental(spark, str(tmp_path / "t"), size=30, slide=10, k=3)
+    assert _same(apps.url_windows_result(spark, out, size=30, slide=10, k=3), expected) is None
+
+
 def test_ip_sessions_table_and_monitor(spark, small_dir, tmp_path):
     src, table, state = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "state")
     for _ in _stage(spark, small_dir, "access_log_lines", "arrival_ts", "line_id", src):
