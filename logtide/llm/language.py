@@ -24,6 +24,8 @@ FILTERS = 8
 UNKNOWN = "und"
 # Windows in one pass through the filters: keeps the working arrays in cache.
 BATCH = 128
+# Windows shown in training, at least.
+SHOWN = 40_000
 
 
 @dataclass
@@ -61,12 +63,15 @@ def as_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return flat.reshape(-1, WINDOW), first[:-1]
 
 
-def train(texts: list[bytes], labels: list[str], epochs: int = 8, seed: int = 7) -> ByteNet:
-    """Fit the network by Adam on cross-entropy; gradients reach only the winning window positions."""
+def train(texts: list[bytes], labels: list[str], seed: int = 7) -> ByteNet:
+    """Fit the network to all windows of the texts, by Adam on cross-entropy; gradients reach only the winning positions.
+
+    Few windows are gone through more often.
+    """
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
-    x = np.stack([np.frombuffer(t[:WINDOW].ljust(WINDOW, b"\0"), np.uint8) for t in texts])
-    y = np.array([languages.index(v) for v in labels])
+    x, first = as_windows(texts)
+    y = np.repeat([languages.index(v) for v in labels], np.diff(np.append(first, len(x))))
     net = ByteNet(
         languages,
         {w: rng.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS},
@@ -75,7 +80,7 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 8, seed: int = 7)
     )
     params = [*net.filters.values(), net.out, net.bias]
     moments, step = [(np.zeros_like(p), np.zeros_like(p)) for p in params], 0
-    for _ in range(epochs):
+    for _ in range(min(100, max(2, -(-SHOWN // len(x))))):
         order = rng.permutation(len(x))
         for rows in np.split(order, range(64, len(order), 64)):
             xb, yb = x[rows], y[rows]
@@ -134,18 +139,20 @@ class Predictor:
 
 
 def training_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """``piece, lang``: at most ``per_language`` text pieces of each language, drawn by hash from all its texts."""
-    counts = labelled.where("lang IS NOT NULL").groupBy("lang").count().collect()
+    """``text, lang``: at most ``per_language`` different texts of each language, drawn by hash from all its texts.
+
+    Copies of a text count once, so a language keeps its places however many
+    of its rows are copies.
+    """
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Hashes as evenly spread numbers from 0 to 1.
+    drawn = known.select("text", "lang", (F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)).alias("draw"))
+    counts = drawn.select("lang", "draw").distinct().groupBy("lang").count().collect()
     # Four times as many as needed pass the first draw, so little is sorted however large the table is.
     shares = [F.when(F.col("lang") == r["lang"], F.lit(4.0 * per_language / r["count"])) for r in counts]
-    share = F.coalesce(*shares, F.lit(0.0))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    pieces = labelled.where((draw / 1_000_003 < share) & F.col("text").rlike(r"\p{L}")).select(
-        draw.alias("draw"), F.col("text").substr(start, F.lit(WINDOW)).alias("piece"), "lang"
-    )
-    drawn = Window.partitionBy("lang").orderBy("draw", "piece")
-    return pieces.withColumn("n", F.row_number().over(drawn)).where(F.col("n") <= per_language).select("piece", "lang")
+    few = drawn.where(F.col("draw") < F.coalesce(*shares, F.lit(0.0))).groupBy("lang", "draw").agg(F.min("text").alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    return few.withColumn("n", place).where(F.col("n") <= per_language).select("text", "lang")
 
 
 def identify_languages(
@@ -153,13 +160,15 @@ def identify_languages(
 ) -> DataFrame:
     """Predicted language of every whole text: ``doc_id, lang_pred, score``.
 
-    The network learns from at most ``per_language`` pieces of text for each
+    The network learns from at most ``per_language`` different, whole texts of each
     language of ``labelled`` (columns ``text, lang``).  A text that is null,
     empty or without a letter is ``und`` with score 0, and so is every text
-    if there is nothing to learn from.
+    if there is nothing to learn from.  A very long text is judged by all its
+    windows together; of equally likely languages the first in order is
+    given.  Repeated rows have equal results, and an empty table gives an empty one.
     """
-    sample = sorted((r.piece, r.lang) for r in training_sample(labelled, per_language).collect())
-    net = train([p.encode() for p, _ in sample], [v for _, v in sample]) if sample else None
+    sample = sorted((r.text, r.lang) for r in training_sample(labelled, per_language).collect())
+    net = train([t.encode() for t, _ in sample], [v for _, v in sample]) if sample else None
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predictor = Predictor(net) if net else None

@@ -3,9 +3,10 @@
 Nothing is ever recounted: a batch of changes adds the counts of documents that
 came, subtracts those of documents that went, and does both for documents whose
 text or count was revised.  A stored batch has two parts: its summed changes,
-and then a commit record that names them.  Totals sum the changes that have a
-record.  A batch may be sent again after a failure or by mistake, since only the
-first recorded attempt counts, and half-written ones have no record.
+and then a commit record that names them.  A batch may be sent again after a
+failure or by mistake, since only the first recorded attempt counts, and
+half-written ones have no record.  From time to time the changes are folded into
+stored totals; reading adds only what was committed since.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_dir
 from . import common, tokens
 
 KEYS = ["source", "lang", "tokenizer_version"]
@@ -27,7 +27,8 @@ CHANGES = "source string, lang string, tokenizer_version string, documents long,
 def count_tokens(docs: DataFrame, version: str, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:
     """``source, lang, tokenizer_version, documents, tokens`` per document of ``docs``.
 
-    Null texts count as empty: one document, no tokens.  ``tokenizer`` is a
+    Null texts count as empty: one document, no tokens.  Repeated rows count
+    each time, texts may be of any length, and an empty table gives no rows.  ``tokenizer`` is a
     rank file on every machine (default: in TOKENIZER_DIR).
     """
     path = tokenizer or common.tokenizer_file(tokens.BYTE_LEVEL)
@@ -74,33 +75,47 @@ def commit_batch(store: str, batch: str, changes: DataFrame) -> None:
     record.write.mode("append").parquet(f"{store}/commits")
 
 
+def _unfolded(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
+    """The stored totals, and the committed changes that they lack; with both come the batches they hold."""
+    folds = _read(spark, f"{store}/folds", "version long, batch string")
+    newest = folds.agg(F.max("version")).first()[0]
+    base = _read(spark, f"{store}/totals", f"version long, {CHANGES}").where(F.col("version") == F.lit(newest))
+    folded = folds.where(F.col("version") == F.lit(newest)).select("batch")
+    commits = _read(spark, f"{store}/commits", "batch string, attempt string, at timestamp")
+    counted = commits.groupBy("batch").agg(F.min_by("attempt", F.struct("at", "attempt")).alias("attempt"))
+    changes = _read(spark, f"{store}/changes", f"batch string, attempt string, {CHANGES}")
+    return base.drop("version"), changes.join(counted.join(folded, "batch", "left_anti"), ["batch", "attempt"], "left_semi")
+
+
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """Current ``source, lang, tokenizer_version, documents, tokens``.
 
     A store without batches has no rows, and neither has a group whose
     documents are all gone.
     """
-    commits = _read(spark, f"{store}/commits", "batch string, attempt string, at timestamp")
-    counted = commits.groupBy("batch").agg(F.min_by("attempt", F.struct("at", "attempt")).alias("attempt"))
-    changes = _read(spark, f"{store}/changes", f"batch string, attempt string, {CHANGES}")
+    base, changes = _unfolded(spark, store)
     return (
-        changes.join(counted, ["batch", "attempt"], "left_semi")
+        base.unionByName(changes.select(base.columns))
         .groupBy(KEYS)
         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         .where("documents <> 0 OR tokens <> 0")
     )
 
 
+def fold_changes(spark: SparkSession, store: str) -> None:
+    """Stores the current totals, so that later reads need not sum the changes behind them.
+
+    The list of batches that the totals hold is written last: without it they
+    don't count.  Only one process may fold a store at a time.
+    """
+    version = uuid.uuid1().time
+    commits = common.materialize(_read(spark, f"{store}/commits", "batch string").select("batch").distinct())
+    read_totals(spark, store).withColumn("version", F.lit(version)).write.mode("append").parquet(f"{store}/totals")
+    commits.select(F.lit(version).alias("version"), "batch").coalesce(1).write.mode("append").parquet(f"{store}/folds")
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, empty if nothing was written yet."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
     return spark.read.schema(schema).parquet(path) if found else spark.createDataFrame([], schema)
-
-
-def document_token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token totals of all documents, loaded into a new store as its first batch."""
-    store = f"{work_dir(spark)}/token-totals-{uuid.uuid4().hex}"
-    counts = count_tokens(common.read_documents(spark, base_dir), tokens.BYTE_LEVEL)
-    commit_batch(store, "first load", signed_changes(inserted=counts))
-    return read_totals(spark, store)

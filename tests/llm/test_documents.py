@@ -6,6 +6,7 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -141,6 +142,18 @@ def test_exact_groups_of_odd_texts(odd_docs):
     assert first[12] == 11 and first[1] == 0
 
 
+def test_sorted_runs_merge_equal_digests_across_batches(spark):
+    """A run in small pieces: the first entry of each digest stays, with the copies of all."""
+    rows = [(1, b"a", 1, 9, 1), (1, b"a", 1, 7, 2), (1, b"a", 1, None, 1), (1, b"b", 1, 5, 1), (1, b"b", 2, 4, 1), (2, b"b", 2, 3, 4)]
+    names = ["run", "digest", "n_bytes", "keep_id", "group_size"]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+    for size in (1, 2, 3, 6):
+        merged = exact_dedup.merge_sorted(batch.slice(at, size) for at in range(0, 6, size))
+        got = [tuple(r.values()) for m in merged for r in m.to_pylist()]
+        assert got == [(1, b"a", 1, 9, 4), (1, b"b", 1, 5, 1), (1, b"b", 2, 4, 1), (2, b"b", 2, 3, 4)]
+    assert list(exact_dedup.merge_sorted(iter([batch.slice(0, 0)]))) == []
+
+
 def test_near_groups_match_all_pairs(documents, odd_docs):
     for docs in (documents, odd_docs):
         rows = sorted(simhash.near_duplicate_groups(docs).collect())
@@ -233,6 +246,41 @@ def test_language_on_held_out_documents(spark, data_root):
     assert np.mean([r.lang == r.lang_pred for r in got]) > 0.97
 
 
+def test_a_language_of_many_copies_is_learned(spark):
+    """Made-up rows: half are copies of five texts in one language, all others differ."""
+    rng = np.random.default_rng(9)
+    text = lambda letters: " ".join("".join(rng.choice(list(letters), 6)) for _ in range(60))
+    few = [text("abcdef") for _ in range(5)]
+    rows = [(i, few[i % 5] if i % 2 else text("uvwxyz"), "one" if i % 2 else "other") for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert docs.where("lang = 'one'").count() == 10_000
+    drawn = language.training_sample(docs, per_language=50).collect()
+    assert sorted(r.text for r in drawn if r.lang == "one") == sorted(few)
+    assert sum(r.lang == "other" for r in drawn) == 50
+    got = language.identify_languages(docs.limit(500), docs, per_language=50).join(docs, "doc_id").collect()
+    assert np.mean([r.lang == r.lang_pred for r in got]) > 0.99
+
+
+def test_network_output_equals_a_plain_loop():
+    texts = [b"abc def" * 50, b"xyz", b"12 34 ab" * 40, b""]
+    net = language.train(texts, ["a", "b", "c", "a"])
+    langs, scores = language.Predictor(net)(texts)
+    for text, lang, score in zip(texts, langs, scores):
+        logs = []
+        for at in range(0, max(1, len(text)), language.WINDOW):
+            window = text[at : at + language.WINDOW].ljust(language.WINDOW, b"\0")
+            pooled = [
+                max(sum(table[j][window[i + j]][f] for j in range(width)) for i in range(len(window) - width + 1))
+                for width, table in net.filters.items()
+                for f in range(language.FILTERS)
+            ]
+            out = np.maximum(pooled, 0) @ net.out + net.bias
+            logs.append(out - out.max() - np.log(np.exp(out - out.max()).sum()))
+        mean = np.mean(logs, axis=0)
+        assert net.languages[mean.argmax()] == lang
+        assert np.isclose(np.exp(mean.max()) / np.exp(mean).sum(), score, atol=1e-4)
+
+
 def test_language_of_texts_without_letters(odd_docs):
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(odd_docs, odd_docs).collect()}
     assert [got[i] for i in range(4)] == [("und", 0.0)] * 4

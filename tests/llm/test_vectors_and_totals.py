@@ -60,6 +60,27 @@ def test_totals_follow_changes_and_ignore_repeated_batches(spark, tmp_path):
     assert totals(spark, store) == {("a", "en"): (2, 3)}
 
 
+def test_folded_totals_count_each_batch_once(spark, tmp_path):
+    store = str(tmp_path / "totals")
+    frame = lambda rows: token_totals.count_tokens(spark.createDataFrame(rows, "source string, lang string, text string"), "v1")
+    one, two = (token_totals.signed_changes(inserted=frame([("a", None, text)])) for text in ("one", "one two"))
+    token_totals.fold_changes(spark, store)
+    for batch, changes, want in (("1", one, (1, 1)), ("2", two, (2, 3)), ("1", one, (2, 3))):
+        token_totals.commit_batch(store, batch, changes)
+        assert totals(spark, store) == {("a", None): want}
+        token_totals.fold_changes(spark, store)
+        assert totals(spark, store) == {("a", None): want}
+    # Totals without their list of batches, as a fold that failed leaves them, don't count.
+    spark.createDataFrame([(1 << 62, "a", None, "v1", 9, 9)], f"version long, {token_totals.CHANGES}").write.mode("append").parquet(f"{store}/totals")
+    assert totals(spark, store) == {("a", None): (2, 3)}
+
+
+def test_totals_of_no_documents(spark, tmp_path):
+    none = token_totals.count_tokens(spark.createDataFrame([], "source string, lang string, text string"), "v1")
+    token_totals.commit_batch(str(tmp_path / "t"), "1", token_totals.signed_changes(inserted=none))
+    assert totals(spark, str(tmp_path / "t")) == {}
+
+
 def test_half_written_batch_does_not_count(spark, tmp_path):
     store = str(tmp_path / "totals")
     row = ("1", "lost", "a", "en", "v1", 5, 50)
