@@ -67,7 +67,8 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.flatnonzero(new)
         sizes = pa.array(np.add.reduceat(batch.column("group_size").to_numpy(), first))
         merged = batch.take(pa.array(first))
-        merged = merged.set_column(merged.schema.get_field_index("group_size"), "group_size", sizes)
+        place = merged.schema.get_field_index("group_size")
+        merged = merged.set_column(place, merged.schema.field(place), sizes)
         # The last digest may go on in the next batch.
         yield merged.slice(0, len(first) - 1)
         held = merged.slice(len(first) - 1)

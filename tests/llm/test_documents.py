@@ -146,7 +146,9 @@ def test_sorted_runs_merge_equal_digests_across_batches(spark):
     """A run in small pieces: the first entry of each digest stays, with the copies of all."""
     rows = [(1, b"a", 1, 9, 1), (1, b"a", 1, 7, 2), (1, b"a", 1, None, 1), (1, b"b", 1, 5, 1), (1, b"b", 2, 4, 1), (2, b"b", 2, 3, 4)]
     names = ["run", "digest", "n_bytes", "keep_id", "group_size"]
-    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+    # Spark marks columns that cannot be null.
+    fields = [pa.field(n, pa.array(c).type, nullable=n == "keep_id") for n, c in zip(names, zip(*rows))]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], schema=pa.schema(fields))
     for size in (1, 2, 3, 6):
         merged = exact_dedup.merge_sorted(batch.slice(at, size) for at in range(0, 6, size))
         got = [tuple(r.values()) for m in merged for r in m.to_pylist()]
