@@ -124,8 +124,11 @@ def _url_order() -> list[Column]:
     return [F.desc("n"), F.asc("url")]
 
 
-def _urls(spark: SparkSession, base_dir: str, drop_invalid: bool) -> DataFrame:
-    urls = with_url(access_log_lines(spark, base_dir))
+def _urls(spark: SparkSession, base_dir: str, drop_invalid: bool, without: DataFrame | None = None) -> DataFrame:
+    urls = with_ip_url(access_log_lines(spark, base_dir))
+    if without is not None:
+        urls = urls.join(without.select("ip"), "ip", "left_anti")
+    urls = urls.drop("ip")
     return urls.where(F.col("url") != INVALID) if drop_invalid else urls
 
 
@@ -157,13 +160,15 @@ def top_urls(
     slide: int | str = 10,
     k: int = 10,
     drop_invalid: bool = False,
+    without: DataFrame | None = None,
 ) -> DataFrame:
     """The k most requested urls per sliding window.
 
     The invalid label counts like a url (it can rank first) unless
-    ``drop_invalid`` leaves unusable lines out.
+    ``drop_invalid`` leaves unusable lines out.  Lines of the IPs in ``without``
+    (a column ``ip``, as of ``suspected_crawlers``) don't count.
     """
-    panes = url_panes(_urls(spark, base_dir, drop_invalid), slide)
+    panes = url_panes(_urls(spark, base_dir, drop_invalid, without), slide)
     return busiest_urls(count_spans(panes, "url", _copies(size, slide)), size, slide, k)
 
 

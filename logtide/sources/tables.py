@@ -31,6 +31,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that ``pattern`` matches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    return [status.getPath().toString() for status in found or []]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller itself has written in this run."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def access_log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """``line_id, arrival_ts, value``: one raw access-log line per row."""
     return read_table(spark, base_dir, ACCESS_LOG_LINES)

@@ -20,6 +20,7 @@ from ..operators.windows import MICROS, seconds
 from ..plans.access_logs import rank_live_states
 from ..plans.commerce import COUNTERS, parse_events
 from ..sources.streams import table_stream
+from ..sources.tables import matching_paths, remove_own_folder
 from . import jobs
 from .carts import BATCH_SCHEMA as CART_BATCHES
 from .carts import abandoned_cart_stream, closed_cart_batches
@@ -173,27 +174,32 @@ def run_word_snapshots(spark: SparkSession, batch_counts: DataFrame, snapshot: s
 
     The snapshot carries its batch end (``as_of``, the newest closed batch).
     Writing the whole state is what the snapshot is for; it is one row per
-    word ever seen, written by all tasks in parallel.
+    word ever seen, written by all tasks in parallel.  Each snapshot is a new
+    version that becomes current once it is complete.  The one before stays for
+    readers that have just opened it; older ones that this run wrote are removed.
     """
     seen = batch_counts.groupBy("word").agg(
         F.count(F.lit(1)).alias("batches_seen"), F.max("window_end").alias("_last")
     )
+    written: list[str] = []
 
     def write(df: DataFrame, batch_id: int) -> None:
         as_of = df.agg(F.max("_last")).first()[0]
-        df.withColumn("as_of", F.lit(as_of).cast("timestamp")).select("as_of", "word", "batches_seen").write.mode("overwrite").parquet(
-            f"{snapshot}/batch={batch_id}"
-        )
+        version = f"{snapshot}/batch={batch_id}"
+        df.withColumn("as_of", F.lit(as_of).cast("timestamp")).select("as_of", "word", "batches_seen").write.mode("overwrite").parquet(version)
+        written.append(version)
+        while len(written) > 2:
+            remove_own_folder(spark, written.pop(0))
 
     writer = seen.writeStream.outputMode("complete").option("checkpointLocation", state).foreachBatch(write)
     return _run(writer, trigger)
 
 
 def latest_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The most recent full snapshot written by :func:`run_word_snapshots`."""
-    versions = spark.read.option("basePath", snapshot).parquet(f"{snapshot}/batch=*")
-    newest = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == newest).drop("batch")
+    """The newest complete snapshot written by :func:`run_word_snapshots`."""
+    complete = matching_paths(spark, f"{snapshot}/batch=*/_SUCCESS")
+    newest = max(int(path.rsplit("/", 2)[1].removeprefix("batch=")) for path in complete)
+    return spark.read.parquet(f"{snapshot}/batch={newest}")
 
 
 def run_visitor_activity_table(

@@ -5,6 +5,7 @@ import pytest
 from compare import diff, duckdb_rows, spark_rows
 from logtide.plans import access_logs as A
 from logtide.plans import commerce as C
+from logtide.plans import crawlers as K
 from logtide.plans import page_views as P
 from logtide.plans import product_reports as R
 from logtide.plans import traffic_reports as T
@@ -35,6 +36,7 @@ CASES = [
     (V.page_transitions, V.PAGE_TRANSITIONS_SQL),
     (V.visitor_retention, V.VISITOR_RETENTION_SQL),
     (V.sales_by_entry_referrer, V.SALES_BY_ENTRY_REFERRER_SQL),
+    (K.suspected_crawlers, K.SUSPECTED_CRAWLERS_SQL),
     (R.abandoned_carts, R.ABANDONED_CARTS_SQL),
     (R.products_also_bought, R.PRODUCTS_ALSO_BOUGHT_SQL),
     (R.product_funnel, R.PRODUCT_FUNNEL_SQL),
@@ -90,3 +92,11 @@ def test_incremental_top_urls_small(spark, small_dir):
     # so it is only run on the smallest tables.
     got = spark_rows(A.top_urls_incremental(spark, small_dir))
     assert diff(got, duckdb_rows(small_dir, A.TOP_URLS_INCREMENTAL_SQL)) is None
+
+
+def test_crawlers_can_be_left_out_of_rankings(spark, small_dir):
+    crawlers = K.suspected_crawlers(spark, small_dir)
+    assert {"203.0.113.7", "198.51.100.23"} <= {r.ip for r in crawlers.collect()}
+    by_all, by_people = A.top_urls(spark, small_dir), A.top_urls(spark, small_dir, without=crawlers)
+    totals = [df.agg({"n": "sum"}).first()[0] for df in (by_all, by_people)]
+    assert totals[1] < totals[0]

@@ -208,6 +208,20 @@ def test_ip_sessions_of_a_batch_split_over_triggers(spark, tmp_path):
     assert len(ends) == len(set(ends)) == 361
 
 
+def test_one_complete_snapshot_is_current(spark, tmp_path):
+    """Made-up batch counts, with a restart after the third; a version that was never finished is not read."""
+    src, snapshot = str(tmp_path / "in"), str(tmp_path / "snap")
+    for i in range(4):
+        rows = [(START + dt.timedelta(seconds=5 * i), w, 1) for w in ("a", f"w{i}")]
+        spark.createDataFrame(rows, "window_end timestamp, word string, n long").coalesce(1).write.mode("append").parquet(src)
+        if i >= 2:
+            apps.run_word_snapshots(spark, table_stream(spark, src, files_per_trigger=1), snapshot, str(tmp_path / "s"))
+    os.makedirs(f"{snapshot}/batch=99")
+    got = {r.word: r.batches_seen for r in apps.latest_snapshot(spark, snapshot).collect()}
+    assert got == {"a": 4, "w0": 1, "w1": 1, "w2": 1, "w3": 1}
+    assert sorted(os.listdir(snapshot)) == ["batch=1", "batch=2", "batch=3", "batch=99"]
+
+
 def test_replayed_batch_leaves_table_unchanged(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ("word",))
     first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, total long")
