@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions import ADD_TO_CART, SALE, commerce_columns, commerce_fields, decode
+from ..functions import ADD_TO_CART, SALE, decode
 from ..operators.windows import MICROS, seconds
-from .jobs import unique_message_stream
+from .jobs import events_and_heartbeats, unique_message_stream
 
 BATCH_SCHEMA = (
     "window_end timestamp, visitor string, first_us long, last_us long, "
@@ -35,8 +35,7 @@ def closed_cart_batches(messages: DataFrame, batch: int | str = 10, delay: int |
     lines = unique_message_stream(messages, delay).select(
         "partition", "offset", "timestamp", decode(F.col("value")).alias("line")
     )
-    fields = lines.withColumn("fields", commerce_fields(F.col("line"))).where(F.col("line").isNull() | (F.size("fields") == 6))
-    e = fields.select("partition", "offset", "timestamp", *commerce_columns(F.col("fields")))
+    e = events_and_heartbeats(lines)
     at = F.unix_micros("timestamp")
     place = lambda action: F.when(F.col("action") == action, F.struct(at.alias("at"), "partition", "offset"))
     products = e.groupBy(F.window("timestamp", f"{seconds(batch)} seconds"), "visitor", "product").agg(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions import action_counts, decode
+from ..functions import action_counts, commerce_columns, commerce_fields, decode
 from ..operators.ranking import top_k
 from ..operators.windows import rollup_panes, seconds, shift, tumbling_aggregate
 from ..plans.commerce import COUNTERS, activity_by_sql, parse_events
@@ -145,6 +145,12 @@ def sum_page_visitors(partials: DataFrame) -> DataFrame:
 # --- shop activity -----------------------------------------------------------------------
 
 
+def events_and_heartbeats(lines: DataFrame) -> DataFrame:
+    """Parsed shop events, and a row without any field for every message without a payload."""
+    fields = lines.withColumn("fields", commerce_fields(F.col("line"))).where(F.col("line").isNull() | (F.size("fields") == 6))
+    return fields.select("partition", "offset", "timestamp", *commerce_columns(F.col("fields")))
+
+
 def visitor_activity_stream(
     messages: DataFrame, size: int | str = 300, slide: int | str = 10, delay: int | str = 600
 ) -> DataFrame:
@@ -308,14 +314,18 @@ def visitor_activity_event_time_stream(
     The event time (12-hour producer text resolved against broker time)
     drives the only watermark: repeated deliveries, identical rows with the
     same event time, are dropped within it, events older than it are dropped
-    as late, and windows are emitted once it passes their end.
+    as late, and windows are emitted once it passes their end.  Events dated
+    more than ``delay`` after their broker time are left out, so that one wrong
+    clock does not make all others late.  Heartbeats (null value) advance the
+    watermark to their broker time.
     """
     from ..functions import producer_time
 
-    lines = messages.select("partition", "offset", "timestamp", decode(F.col("value")).alias("line"))
-    events = parse_events(lines).withColumn("event_time", producer_time(F.col("event_ts"), F.col("timestamp")))
+    events = events_and_heartbeats(messages.select("partition", "offset", "timestamp", decode(F.col("value")).alias("line")))
+    written = F.when(F.col("event_ts").isNull(), F.col("timestamp")).otherwise(producer_time(F.col("event_ts"), F.col("timestamp")))
     timed = (
-        events.where(F.col("event_time").isNotNull())
+        events.withColumn("event_time", written)
+        .where(F.col("event_time") <= shift(F.col("timestamp"), seconds(delay)))
         .withWatermark("event_time", _interval(delay))
         .dropDuplicatesWithinWatermark(["partition", "offset"])
     )
@@ -323,4 +333,4 @@ def visitor_activity_event_time_stream(
     windows = panes.groupBy(
         F.window(F.window_time("window"), _interval(size), _interval(slide)), "visitor"
     ).agg(*[F.sum(c).alias(c) for c in COUNTERS])
-    return _with_end(windows).select("window_end", "visitor", *COUNTERS)
+    return _with_end(windows.where("visitor IS NOT NULL")).select("window_end", "visitor", *COUNTERS)

@@ -90,6 +90,20 @@ def test_no_message_is_late(spark, tmp_path):
     assert _same(apps.visitor_activity_result(spark, str(tmp_path / "a")), commerce.visitor_activity(spark, str(tmp_path))) is None
 
 
+def test_event_times_of_a_wrong_clock(spark, tmp_path):
+    """Made-up events: one is dated years ahead, one comes after its window has closed; a heartbeat closes the rest."""
+    def line(second, year=2026):
+        return f"{year}-03-02 12:{second // 60:02d}:{second % 60:02d}.0,r,sale,ann,p,q\n"
+
+    deliveries = [[(1, 5, line(5)), (2, 6, line(6, year=2031))], [(3, 200, line(200))], [(4, 201, line(7))], [(-1, 9_000, None)]]
+    out = str(tmp_path / "out")
+    run = lambda s: apps.run_visitor_activity_event_time(s, out, str(tmp_path / "s"), size=10, slide=10, delay=60)
+    _restart_each_time(spark, deliveries, str(tmp_path / "in"), run)
+    got = spark.read.parquet(out).select(F.unix_seconds("window_end").alias("end"), "visitor", "sales").collect()
+    start = int(START.timestamp())
+    assert sorted((r.end - start, r.visitor, r.sales) for r in got) == [(10, "ann", 1), (210, "ann", 1)]
+
+
 def test_abandoned_carts_are_reported_once(spark, tmp_path):
     """Made-up visits: one spans a restart, one is continued after exactly 30 minutes, one ends with the topic."""
     line = "x,r,{},{},p,{}\n".format
