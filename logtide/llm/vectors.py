@@ -2,10 +2,11 @@
 
 Equal vectors are compared once.  The distinct ones are dealt into shards, each
 task builds the graph of its shard, and every vector is looked up in every
-shard.  A look-up whose beam comes back full of links may have missed some, so
-it is repeated with a wider beam; and in every block of look-ups some are
-audited against the whole shard, and the beam widens until the audit passes.
-Cosines are computed anew in double precision before a link counts.
+shard.  First come some that are also compared with the whole shard: the beam
+widens until the graph finds nearly all of their links.  A later look-up whose
+beam comes back full of links may have missed some, so it is repeated with a
+wider one.  A link that only one end has found counts for both, and cosines
+close to the threshold are computed anew in double precision.
 """
 
 from __future__ import annotations
@@ -22,13 +23,16 @@ from . import common
 
 SHARDS = 8
 # More vectors than this in a shard, and there are more shards.
-SHARD_ROWS = 1_000_000
+SHARD_ROWS = 1 << 17
 NEIGHBOURS = 12
 BEAM = 48
 # One node in so many also stands on the next level; the top level has at most TOP and is scanned.
 STEP, TOP = 16, 1024
 QUERY_BLOCK = 1024
-AUDIT_EVERY, AUDIT_RECALL = 16, 0.98
+# Vectors compared with each whole shard, at most one in sixteen, and the share of their links the graph must find.
+AUDITS, AUDIT_RECALL = 1024, 0.99
+# Cosines held at a time.
+ROOM = 1 << 22
 
 
 def best_of(ids: np.ndarray, near: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,10 +168,14 @@ class SmallWorld:
             opened[live] = np.take_along_axis(all_open, part, 1)
         return best_of(np.where(near > -3, ids, -1), near, beam)
 
+    def reach(self, beam: int) -> int:
+        """How many nodes a search returns: all, if so wide a beam would meet most of them anyway."""
+        return beam if self.levels and 2 * NEIGHBOURS * beam < len(self.vectors) else len(self.vectors)
+
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Nearest nodes of every query, ``beam`` of them or all there are."""
-        if not self.levels or beam >= len(self.vectors):
-            return best_of(np.tile(np.arange(len(self.vectors)), (len(queries), 1)), queries @ self.vectors.T, beam)
+        """The ``beam`` nearest nodes of every query, nearest first; or all nodes in their own order."""
+        if self.reach(beam) == len(self.vectors):
+            return np.broadcast_to(np.arange(len(self.vectors)), (len(queries), len(self.vectors))), queries @ self.vectors.T
         entry = self._entries(queries) if len(self.levels) == 1 else self._descend(queries)
         return self._walk(self.levels[-1], queries, entry, beam)
 
@@ -178,27 +186,34 @@ class SmallWorld:
         return ids
 
 
-def linked_pairs(world: SmallWorld, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Pairs (query, node) with a cosine of ``least`` or more, and the beam that the audit was content with."""
-    audited = np.arange(0, len(queries), AUDIT_EVERY)
-    true = queries[audited] @ world.vectors.T >= least
-    while True:
-        rows, nodes = _links(world, queries, least, beam)
-        hits = np.isin(rows, audited).sum()
-        if hits >= AUDIT_RECALL * true.sum() or beam >= len(world.vectors):
-            return rows, nodes, beam
-        beam *= 2
+Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def _links(world: SmallWorld, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    found, left = [], np.arange(len(queries))
+def find_links(world: SmallWorld, queries: np.ndarray, least: float, beam: int) -> Iterator[Links]:
+    """Queries, nodes and cosines of ``least`` or more, in parts of bounded size; a query's links come together."""
+    left = np.arange(len(queries))
     while len(left):
-        ids, near = world.search(queries[left], beam)
-        full = (near[:, -1] >= least) & (ids.shape[1] < len(world.vectors))
-        row, place = np.nonzero((near >= least) & ~full[:, None])
-        found.append((left[row], ids[row, place]))
-        left, beam = left[full], beam * 2
-    return tuple(map(np.concatenate, zip(*found)))
+        full, step = [], max(1, ROOM // world.reach(beam))
+        for k in range(0, len(left), step):
+            part = left[k : k + step]
+            ids, near = world.search(queries[part], beam)
+            more = (near[:, -1] >= least) & (ids.shape[1] < len(world.vectors))
+            row, place = np.nonzero((near >= least) & ~more[:, None])
+            yield part[row], ids[row, place], near[row, place]
+            full.append(part[more])
+        left, beam = np.concatenate(full), beam * 2
+
+
+def audited_beam(world: SmallWorld, queries: np.ndarray, least: float, beam: int, own: int = 0) -> int:
+    """``beam``, or a wider one, by which the graph finds nearly all links of the queries.
+
+    ``own`` of the queries are nodes themselves; that these find themselves proves nothing.
+    """
+    found = lambda width: sum(len(rows) for rows, _, _ in find_links(world, queries, least, width)) - own
+    wanted = AUDIT_RECALL * found(len(world.vectors))
+    while world.reach(beam) < len(world.vectors) and found(beam) < wanted:
+        beam *= 2
+    return beam
 
 
 class Forest:
@@ -228,7 +243,8 @@ def link_vectors(
     reachable over links, and ``kept`` marks the row that bears it.  Vectors
     that are null, empty, zero or hold a null or non-finite component link with
     nothing, and neither do vectors of different length.  Ids are whole
-    numbers.  Rows repeating an id and vector count as links of each other.
+    numbers.  Rows repeating an id and vector count as links of each other, and
+    an empty table gives an empty one.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
@@ -238,12 +254,14 @@ def link_vectors(
     classes = common.materialize(
         rows.where("v IS NOT NULL").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     )
-    shards = max(SHARDS, -(-classes.count() // SHARD_ROWS))
+    n = classes.count()
+    shards = max(SHARDS, -(-n // SHARD_ROWS))
     own = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     size = F.size("v").alias("size")
+    audited = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1 << 40)) < int(min(1 / 16, AUDITS / max(1, n)) * (1 << 40))
     dealt = classes.select("id", "copies", "v", size, own.alias("shard"), F.lit(0).alias("role")).union(
-        classes.select("id", "copies", "v", size, every.alias("shard"), F.lit(1).alias("role"))
+        classes.select("id", "copies", "v", size, every.alias("shard"), F.when(audited, 1).otherwise(2).alias("role"))
     )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,11 +270,12 @@ def link_vectors(
             yield from _look_up_shard(blocks, least)
 
     found = common.materialize(
-        dealt.repartition(shards, "size", "shard")
+        dealt.repartitionById(shards, "shard")
         .sortWithinPartitions("size", "shard", "role", "id")
-        .mapInArrow(look_up, "id long, links long, other long")
+        .mapInArrow(look_up, "id long, links long, linked_by long, other long")
     )
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    # A vector's links are found by itself and by the vectors at their other ends.
+    links = found.groupBy("id").agg(F.greatest(F.sum("links"), F.sum("linked_by")).alias("links"))
     components = common.connected_components(found.where("other IS NOT NULL").select(F.col("id").alias("a"), F.col("other").alias("b")))
     of_class = (
         classes.join(links, "id", "left")
@@ -300,16 +319,43 @@ def _look_up_shard(blocks: Iterator[Block], least: float) -> Iterator[pa.RecordB
         if world is None:
             own_ids, own_copies, exact = map(np.concatenate, zip(*own))
             world = SmallWorld(exact.astype(np.float32))
-        # The graph works in single precision; what comes near the threshold is checked in double.
-        rows, nodes, beam = linked_pairs(world, v.astype(np.float32), least - 1e-5, beam)
-        sure = (np.einsum("kd,kd->k", v[rows], exact[nodes]) >= least) & (ids[rows] != own_ids[nodes])
-        rows, nodes = rows[sure], nodes[sure]
-        links = np.bincount(rows, weights=own_copies[nodes], minlength=len(ids)).astype(np.int64)
-        joined = [(a, 0, b) for a, b in zip(ids[rows].tolist(), own_ids[nodes].tolist()) if forest.join(a, b)]
+            # Of every node, one that is linked to it over any number of links.
+            known, linked_by = np.arange(len(own_ids)), np.zeros(len(own_ids))
+        queries = v.astype(np.float32)
+        if role == 1:
+            beam = audited_beam(world, queries, least, beam, np.isin(ids, own_ids).sum())
+        links, joined = np.zeros(len(ids)), []
+        for rows, nodes, near in find_links(world, queries, least - 1e-5, len(own_ids) if role == 1 else beam):
+            sure = ids[rows] != own_ids[nodes]
+            # The graph works in single precision.
+            close = np.flatnonzero(near < least + 1e-5)
+            for k in np.array_split(close, 1 + len(close) // QUERY_BLOCK):
+                sure[k] &= np.einsum("kd,kd->k", v[rows[k]], exact[nodes[k]]) >= least
+            rows, nodes = rows[sure], nodes[sure]
+            if not len(rows):
+                continue
+            links += np.bincount(rows, weights=own_copies[nodes], minlength=len(ids))
+            linked_by += np.bincount(nodes, weights=copies[rows], minlength=len(own_ids))
+            # One link for each known group that a vector touches joins as much as all its links.
+            first = np.flatnonzero(np.diff(rows, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(known[nodes], first), np.diff(first, append=len(rows)))
+            apart = known[nodes] != lowest
+            ends = np.concatenate([rows[first], rows[apart]]), np.concatenate([lowest[first], known[nodes[apart]]])
+            np.minimum.at(known, nodes, lowest)
+            joined += [(a, b) for a, b in zip(ids[ends[0]].tolist(), own_ids[ends[1]].tolist()) if forest.join(a, b)]
         some = np.flatnonzero(links)
-        counted = [(i, n, None) for i, n in zip(ids[some].tolist(), links[some].tolist())]
-        columns = list(zip(*counted, *joined)) or [[], [], []]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "links", "other"])
+        yield _found(ids[some], links=links[some])
+        yield _found(np.array([a for a, _ in joined], np.int64), other=np.array([b for _, b in joined], np.int64))
+    if world is not None:
+        yield _found(own_ids, linked_by=linked_by)
+
+
+def _found(ids: np.ndarray, **column: np.ndarray) -> pa.RecordBatch:
+    """A batch of ids with one of the other columns, the rest being null."""
+    empty = pa.nulls(len(ids), pa.int64())
+    columns = {name: pa.array(values.astype(np.int64)) for name, values in column.items()}
+    names = ["id", "links", "linked_by", "other"]
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(columns.get(c, empty) for c in names[1:])], names)
 
 
 def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:

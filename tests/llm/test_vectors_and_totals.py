@@ -29,6 +29,43 @@ def test_vector_groups_match_all_pairs(spark):
     assert got == want
 
 
+def test_links_through_graphs_match_all_pairs(spark):
+    """Enough vectors that every shard is searched by its graph: pairs, small groups and one group of hundreds."""
+    rng = np.random.default_rng(4)
+    alone = rng.normal(size=(10000, 24))
+    near = lambda x, spread: x + rng.normal(size=x.shape) * spread
+    data = np.concatenate([alone, near(alone[:1500], 0.2), near(alone[:300], 0.3), near(np.tile(alone[-1], (600, 1)), 0.15)])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = sorted(vectors.link_vectors(frame.repartition(7)).collect())
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    wanted = linked.sum(axis=1) - 1
+    assert len(got) == len(data)
+    assert np.mean(np.array([r.n_links for r in got]) == wanted) > 0.999
+    label = np.arange(len(data))
+    while (new := np.where(linked, label, len(data)).min(axis=1)).tolist() != label.tolist():
+        label = new
+    assert np.mean(np.array([r.component_id for r in got]) == label) > 0.999
+
+
+def test_link_found_from_one_end_counts_for_both(monkeypatch):
+    """The second vector is made to find nothing itself."""
+    found = vectors.find_links
+
+    def half_blind(world, queries, least, beam):
+        for rows, nodes, near in found(world, queries, least, beam):
+            seeing = queries[rows, 1] > 0
+            yield rows[seeing], nodes[seeing], near[seeing]
+
+    unit = np.array([[1.0, 0.01], [1.0, -0.01]])
+    monkeypatch.setattr(vectors, "find_links", half_blind)
+    both = np.array([0, 1])
+    blocks = [((2, 0, role), both, np.ones(2, np.int64), unit) for role in (0, 2)]
+    rows = [r for batch in vectors._look_up_shard(iter(blocks), 0.9) for r in batch.to_pylist()]
+    assert [(r["id"], r["links"]) for r in rows if r["links"]] == [(0, 1)]
+    assert [(r["id"], r["linked_by"]) for r in rows if r["linked_by"]] == [(1, 1)]
+
+
 def test_graph_finds_neighbours_over_several_levels():
     data = np.random.default_rng(2).normal(size=(6000, 24)).astype(np.float32)
     data /= np.linalg.norm(data, axis=1, keepdims=True)
