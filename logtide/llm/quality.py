@@ -2,10 +2,11 @@
 
 A block of text is described by which hashed byte n-grams it has, and by how
 rich in different ones it is for its size, which tells text that says the same
-word over and over.  Each indicator is scaled by the log ratio of its counts in good and bad text, a
-linear hinge-loss model over the scaled indicators is fitted by dual coordinate
-descent, and a logistic curve fitted on blocks that the model has not seen
-turns its margins into probabilities.
+word over and over.  Each indicator is scaled by the log ratio of its counts in
+good and bad text, a linear hinge-loss model over the scaled indicators is
+fitted by dual coordinate descent, and a logistic curve fitted on texts that the
+model has not seen turns its margins into probabilities.  The blocks of a text
+share one vote, in the counts and in the fit.
 """
 
 from __future__ import annotations
@@ -83,15 +84,15 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(texts) + self.shift, -30, 30)))
 
 
-def descend(rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, cost: float, epochs: int) -> tuple[np.ndarray, float]:
-    """Hinge-loss weights and bias by dual coordinate descent, one multiplier per example."""
+def descend(rows: list[np.ndarray], values: list[np.ndarray], signs: np.ndarray, costs: np.ndarray, epochs: int) -> tuple[np.ndarray, float]:
+    """Hinge-loss weights and bias by dual coordinate descent, one multiplier per example, up to its cost."""
     weights, bias, dual = np.zeros(COLUMNS), 0.0, np.zeros(len(rows))
     lengths = np.array([v @ v + 1 for v in values])
     rng = np.random.default_rng(11)
     for _ in range(epochs):
         for i in rng.permutation(len(rows)):
             gradient = signs[i] * (weights[rows[i]] @ values[i] + bias) - 1
-            new = min(max(dual[i] - gradient / lengths[i], 0.0), cost)
+            new = min(max(dual[i] - gradient / lengths[i], 0.0), costs[i])
             if new != dual[i]:
                 step, dual[i] = (new - dual[i]) * signs[i], new
                 weights[rows[i]] += step * values[i]
@@ -111,18 +112,21 @@ def logistic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]
 
 
 def train(texts: list[bytes], good: list[bool], cost: float = 1.0, epochs: int = 12) -> QualityModel:
-    """Fit on four fifths of the examples and shape the curve on the rest."""
+    """Fit on all blocks of four fifths of the texts and shape the curve on the rest."""
     good = np.array(good)
     if good.all() or not good.any():
         return QualityModel(np.zeros(COLUMNS, np.float32), 0.0, 0.0, 3.0 if good.all() else -3.0)
-    blocks, sizes, first = as_blocks([t[:BLOCK] for t in texts])
-    rows = [np.flatnonzero(indicators(blocks[k : k + 1], sizes[k : k + 1])[0]) for k in first]
-    apart = np.arange(len(rows)) % 5 == 0
-    counts = [1 + np.bincount(np.concatenate([r for r, g, a in zip(rows, good, apart) if g == side and not a] or [np.empty(0, int)]), minlength=COLUMNS) for side in (True, False)]
-    ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
-    fit = [i for i in range(len(rows)) if not apart[i]]
-    values = [ratio[rows[i]] / np.sqrt(max(1, len(rows[i]))) for i in fit]
-    weights, bias = descend([rows[i] for i in fit], values, np.where(good[fit], 1.0, -1.0), cost, epochs)
+    apart = np.arange(len(texts)) % 5 == 0
+    blocks, sizes, first = as_blocks([t for t, a in zip(texts, apart) if not a] or [b""])
+    per_text = np.diff(np.append(first, len(blocks)))
+    side, vote = np.repeat(good[~apart], per_text), np.repeat(1 / per_text, per_text)
+    rows = [np.flatnonzero(indicators(blocks[k : k + 1], sizes[k : k + 1])[0]) for k in range(len(blocks))]
+    counts = np.ones((2, COLUMNS))
+    for r, g, share in zip(rows, side, vote):
+        counts[int(g), r] += share
+    ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    values = [ratio[r] / np.sqrt(max(1, len(r))) for r in rows]
+    weights, bias = descend(rows, values, np.where(side, 1.0, -1.0), cost * vote, epochs)
     model = QualityModel((weights * ratio).astype(np.float32), bias)
     model.slope, model.shift = logistic_curve(model.margins([t for t, a in zip(texts, apart) if a]), good[apart])
     return model
@@ -133,22 +137,22 @@ def score_quality(
 ) -> DataFrame:
     """Probability that each whole text is good: ``doc_id, score``.
 
-    Learns from one block each of at most ``sample`` rows of ``labelled``
-    (columns ``text, quality`` with 1 for good, 0 for bad; rows without either
-    are left out), drawn over the whole table by hash.  Null counts as empty,
-    and empty texts get the score of a text without evidence.  With labels of
-    one kind all texts are scored alike, and without labels all get 0.5.
+    Learns from at most ``sample`` whole texts of ``labelled`` (columns
+    ``text, quality`` with 1 for good, 0 for bad; rows without either are left
+    out), drawn over the whole table by hash.  Null counts as empty, and empty
+    texts get the score of a text without evidence.  A very long text is judged
+    by all its blocks together, and repeated rows have equal scores.  With
+    labels of one kind all texts are scored alike, without labels all get 0.5,
+    and an empty table gives an empty one.
     """
-    n_blocks = F.ceil(F.length("text") / BLOCK)
-    start = (F.pmod(F.xxhash64("text"), F.greatest(n_blocks, F.lit(1))) * BLOCK + 1).cast("int")
     drawn = (
         labelled.where(F.col("text").isNotNull() & F.col("quality").isNotNull())
-        .select(F.xxhash64("text").alias("draw"), F.col("text").substr(start, F.lit(BLOCK)).alias("piece"), (F.col("quality") == 1).alias("good"))
-        .orderBy("draw", "piece", "good")
+        .select(F.xxhash64("text").alias("draw"), "text", (F.col("quality") == 1).alias("good"))
+        .orderBy("draw", "text", "good")
         .limit(sample)
         .collect()
     )
-    model = train([r.piece.encode() for r in drawn], [r.good for r in drawn]) if drawn else None
+    model = train([r.text.encode() for r in drawn], [r.good for r in drawn]) if drawn else None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

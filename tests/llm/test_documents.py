@@ -296,6 +296,32 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert np.mean([r.predicted == r.quality for r in got]) > 0.97
 
 
+def test_quality_fit_minimises_the_hinge_loss():
+    """The dual's answer against plain subgradient steps on the loss itself."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, 5))
+    signs = np.where(x @ [1.0, -2.0, 0.5, 0.0, 1.0] + rng.normal(size=60) > 0, 1.0, -1.0)
+    costs = rng.uniform(0.2, 1.0, size=60)
+    columns = np.arange(5)
+    weights, bias = quality.descend([columns] * 60, list(x), signs, costs, 400)
+    loss = lambda w: w @ w / 2 + costs @ np.maximum(0, 1 - signs * (x @ w[:5] + w[5]))
+    plain, best = np.zeros(6), np.inf
+    for step in range(1, 20001):
+        missed = signs * (x @ plain[:5] + plain[5]) < 1
+        plain = plain - (plain - (costs * signs * missed) @ np.column_stack([x, np.ones(60)])) / step
+        best = min(best, loss(plain))
+    assert abs(loss(np.append(weights[:5], bias)) - best) < 0.01 * best
+
+
+def test_quality_learns_from_every_block_of_a_text():
+    """Texts that begin alike and differ only after their first blocks."""
+    start = b"the same beginning of every text " * 130
+    texts = [start + (b"clear and useful words " if k % 2 else b"zzz qqq !!! $$$ ") * (200 + k) for k in range(60)]
+    model = quality.train(texts, [k % 2 == 1 for k in range(60)])
+    scores = model.scores(texts)
+    assert scores[1::2].min() > 0.5 > scores[::2].max()
+
+
 def test_quality_of_odd_texts(odd_docs):
     labelled = odd_docs.withColumn("quality", F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 2).cast("int"))
     scores = [r.score for r in quality.score_quality(odd_docs, labelled).collect()]
