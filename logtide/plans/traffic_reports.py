@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import INVALID
+from ..functions.split import split_fields
 from ..operators.windows import tumbling_aggregate, utc_date
 from ..sources.tables import access_log_lines
 from .access_logs import PARSED_ACCESS_LOG_SQL, parse_lines
@@ -45,6 +46,30 @@ def daily_traffic_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def broken_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Urls whose latest answer is 404, with the pages that link to them.
+
+    Per url and referer: since when the url has answered nothing but 404, and
+    the hits, distinct visitors and latest hit that came from there since then.
+    Lines that don't parse or whose request isn't three tokens are left out.
+    """
+    parsed = parse_lines(access_log_lines(spark, base_dir))
+    lines = parsed.where(F.col("is_valid") & (F.size(split_fields(F.col("request"), " ")) == 3)).select(
+        "url", "referer", "ip", "status", "arrival_ts", F.struct("arrival_ts", "line_id").alias("at")
+    )
+    # One row per url is all that is kept of the lines that were answered.
+    answered = lines.where("status <> '404'").groupBy("url").agg(F.max("at").alias("answered"))
+    broken = lines.where("status = '404'").join(answered, "url", "left").where("answered IS NULL OR at > answered")
+    links = broken.groupBy("url", "referer").agg(
+        F.min("arrival_ts").alias("first_hit"),
+        F.count(F.lit(1)).alias("hits"),
+        F.count_distinct("ip").alias("visitors"),
+        F.max("arrival_ts").alias("last_hit"),
+    )
+    since = broken.groupBy("url").agg(F.min("arrival_ts").alias("broken_since"))
+    return links.join(since, "url").select("url", "referer", "broken_since", "hits", "visitors", "last_hit")
+
+
 STATUS_COUNTS_PER_MINUTE_SQL = PARSED_ACCESS_LOG_SQL + """
 SELECT make_timestamp(_us - (_us % 60000000) + 60000000) AT TIME ZONE 'UTC' AS window_end,
        coalesce(status, 'InvalidLogFound') AS status, count(*) AS n
@@ -57,3 +82,15 @@ SELECT make_timestamp(_us)::DATE AS day, split_part(url, '?', 1) AS path, count(
        count(*) FILTER (WHERE status[1] = '5') AS server_errors,
        coalesce(sum(CASE WHEN regexp_full_match(bytes, '[0-9]{1,12}') THEN bytes::BIGINT END), 0)::BIGINT AS bytes_sent
 FROM parsed GROUP BY ALL"""
+
+
+BROKEN_LINKS_SQL = PARSED_ACCESS_LOG_SQL + """
+, answers AS (
+  SELECT *, bool_and(status = '404') OVER (
+    PARTITION BY url ORDER BY arrival_ts, line_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS broken
+  FROM parsed
+  WHERE is_valid AND (url <> 'InvalidLogFound' OR regexp_full_match(request, '[^ ]* InvalidLogFound [^ ]+ *'))
+)
+SELECT url, referer, min(min(arrival_ts)) OVER (PARTITION BY url) AS broken_since, count(*) AS hits,
+       count(DISTINCT ip) AS visitors, max(arrival_ts) AS last_hit
+FROM answers WHERE broken GROUP BY url, referer"""

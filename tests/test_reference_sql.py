@@ -1,6 +1,7 @@
 """Every job with a reference SQL statement returns exactly its rows (DuckDB oracle)."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows, spark_rows
 from logtide.plans import access_logs as A
@@ -33,6 +34,7 @@ CASES = [
     (A.ip_status_table_snapshot, A.IP_STATUS_TABLE_SQL),
     (T.status_counts_per_minute, T.STATUS_COUNTS_PER_MINUTE_SQL),
     (T.daily_traffic_report, T.DAILY_TRAFFIC_REPORT_SQL),
+    (T.broken_links, T.BROKEN_LINKS_SQL),
     (V.page_transitions, V.PAGE_TRANSITIONS_SQL),
     (V.visitor_retention, V.VISITOR_RETENTION_SQL),
     (V.sales_by_entry_referrer, V.SALES_BY_ENTRY_REFERRER_SQL),
@@ -100,3 +102,14 @@ def test_crawlers_can_be_left_out_of_rankings(spark, small_dir):
     by_all, by_people = A.top_urls(spark, small_dir), A.top_urls(spark, small_dir, without=crawlers)
     totals = [df.agg({"n": "sum"}).first()[0] for df in (by_all, by_people)]
     assert totals[1] < totals[0]
+
+
+def test_mended_links_are_not_reported(spark, tmp_path):
+    """Made-up log lines: one url recovers, one breaks again, one never worked."""
+    answers = [("/a", "404"), ("/a", "200"), ("/b", "404"), ("/b", "200"), ("/b", "404"), ("/b", "404"), ("/c", "404")]
+    line = '10.0.0.1 - - [01/Jan/2024:00:00:00 +0000] "GET {} HTTP/1.1" {} 0 "/from" "agent"'
+    rows = [(i, line.format(url, status)) for i, (url, status) in enumerate(answers)]
+    lines = spark.createDataFrame(rows, "line_id long, value string")
+    lines.withColumn("arrival_ts", F.timestamp_seconds("line_id")).write.parquet(f"{tmp_path}/access_log_lines.parquet")
+    got = T.broken_links(spark, str(tmp_path)).select("url", F.unix_seconds("broken_since"), "hits", "visitors").collect()
+    assert sorted(map(tuple, got)) == [("/b", 4, 2, 1), ("/c", 6, 1, 1)]
