@@ -42,7 +42,8 @@ def running_sum(rows: DataFrame, block: str, at: str, value: str, n: int, name:
     sums = rows.groupBy(block).agg(F.sum(value).alias("_sum")).withColumn("_above", F.floor(F.col(block) / BLOCK))
     before = running_sum(sums, "_above", block, "_sum", -(-n // BLOCK), "_upto")
     offsets = before.select(block, (F.col("_upto") - F.col("_sum")).alias("_before"))
-    return within.join(offsets, block).withColumn(name, F.col(name) + F.col("_before")).drop("_before")
+    # Neither side may be gathered in one place: the number of blocks says little of the rows in them.
+    return within.join(offsets.hint("shuffle_hash"), block).withColumn(name, F.col(name) + F.col("_before")).drop("_before")
 
 
 def running_smallest(per_step: DataFrame, first: int, last: int, k: int, at: DataFrame | None = None) -> DataFrame:
