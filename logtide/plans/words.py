@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.split import split_fields
-from ..operators.ranking import top_k
+from ..operators.spans import sliding_spans, step_end, top_spans, window_copies, windows_of_spans
 from ..operators.windows import MICROS, seconds, sliding_aggregate, tumbling_aggregate
 from ..sources.tables import text_lines
 
@@ -55,25 +55,25 @@ def folder_word_counts(spark: SparkSession, base_dir: str, size: int | str = 1)
     return word_counts(lines, size)
 
 
-def sliding_counts(lines: DataFrame, size: int | str, slide: int | str) -> DataFrame:
-    return sliding_aggregate(
-        words(lines), "arrival_ts", size, slide, ["word"], [F.count(F.lit(1)).alias("n")], [F.sum("n").alias("n")]
-    )
+def word_spans(lines: DataFrame, size: int | str, slide: int | str) -> DataFrame:
+    """``word, n, first, last``: the counts of sliding windows, as spans of windows with equal counts."""
+    return sliding_spans(words(lines), "arrival_ts", size, slide, "word", [F.count(F.lit(1)).alias("n")], ["n"])
 
 
 def sliding_word_counts(
     spark: SparkSession, base_dir: str, size: int | str = 20, slide: int | str = 5
 ) -> DataFrame:
     """Word counts per sliding window (default 20 s every 5 s)."""
-    return sliding_counts(text_lines(spark, base_dir), size, slide)
+    return windows_of_spans(word_spans(text_lines(spark, base_dir), size, slide), slide).select("window_end", "word", "n")
 
 
 def top_words_sliding(
     spark: SparkSession, base_dir: str, size: int | str = 20, slide: int | str = 5, k: int = 10
 ) -> DataFrame:
     """The k most frequent words per sliding window, ties by word."""
-    counts = sliding_counts(text_lines(spark, base_dir), size, slide)
-    return top_k(counts, ["window_end"], [F.desc("n"), F.asc("word")], k).select("window_end", "rank", "word", "n")
+    order = F.struct((-F.col("n")).alias("n"), "word")
+    top = top_spans(word_spans(text_lines(spark, base_dir), size, slide), order, k, max(1, window_copies(size, slide) // 2))
+    return top.select(step_end(F.col("step"), slide).alias("window_end"), "rank", "word", "n")
 
 
 def approx_distinct_words_sliding(

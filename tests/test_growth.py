@@ -1,11 +1,19 @@
 """What jobs hold and move must follow their input, not the number of windows it falls into."""
 
-from logtide.plans import clickstream
+import pytest
+
+from logtide.plans import clickstream, words
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [words.sliding_word_counts])
+def test_rows_are_spread_over_windows_last(spark, small_dir, job):
+    after = _plan(job(spark, small_dir)).split("Generate")[0]
+    assert not any(step in after for step in ("Exchange", "Aggregate", "Sort"))
+
+
 def test_synthetic_events_are_not_broadcast(spark):
     assert "Broadcast" not in _plan(clickstream.synthetic_events(spark, 100_000, 0))
