@@ -15,5 +15,10 @@ def test_rows_are_spread_over_windows_last(spark, small_dir, job):
     assert not any(step in after for step in ("Exchange", "Aggregate", "Sort"))
 
 
+@pytest.mark.parametrize("job", [words.top_words_sliding])
+def test_rankings_do_not_sum_up_single_windows(spark, small_dir, job):
+    assert "Aggregate" not in _plan(job(spark, small_dir))
+
+
 def test_synthetic_events_are_not_broadcast(spark):
     assert "Broadcast" not in _plan(clickstream.synthetic_events(spark, 100_000, 0))
