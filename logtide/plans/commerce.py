@@ -19,9 +19,9 @@ from ..functions import (
     commerce_fields,
     producer_time,
 )
-from ..operators.ranking import top_k
 from ..operators.sessions import GapSessions
-from ..operators.windows import sliding_aggregate, tumbling_aggregate
+from ..operators.spans import sliding_spans, step_end, top_spans, window_copies, windows_of_spans
+from ..operators.windows import tumbling_aggregate
 from ..sources.tables import commerce_messages, message_lines, unique_messages
 
 COUNTERS = ["sales", "cart_adds", "page_views", "events"]
@@ -87,18 +87,19 @@ def commerce_event_times(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _pane_sums():
-    return [F.sum(c).alias(c) for c in COUNTERS]
+def activity_spans(e: DataFrame, key: str, size, slide) -> DataFrame:
+    """Action counts per key in sliding windows, as spans of windows with equal counts."""
+    return sliding_spans(e, "timestamp", size, slide, key, action_counts(), COUNTERS)
 
 
 def activity_sliding(e: DataFrame, key: str, size, slide) -> DataFrame:
-    """Action counts per key and sliding window, from per-pane partial counts."""
-    return sliding_aggregate(e, "timestamp", size, slide, [key], action_counts(), _pane_sums())
+    """Action counts per key and sliding window."""
+    return windows_of_spans(activity_spans(e, key, size, slide), slide).select("window_end", key, *COUNTERS)
 
 
 def visitor_activity(spark: SparkSession, base_dir: str, size: int | str = 300, slide: int | str = 10) -> DataFrame:
     """Per visitor and sliding window (default 300 s every 10 s): sales, cart adds, page views, events."""
-    return activity_sliding(events(spark, base_dir), "visitor", size, slide).select("window_end", "visitor", *COUNTERS)
+    return activity_sliding(events(spark, base_dir), "visitor", size, slide)
 
 
 def visitor_activity_per_batch(spark: SparkSession, base_dir: str, size: int | str = 10) -> DataFrame:
@@ -108,7 +109,7 @@ def visitor_activity_per_batch(spark: SparkSession, base_dir: str, size: int | s
 
 def product_activity(spark: SparkSession, base_dir: str, size: int | str = 300, slide: int | str = 10) -> DataFrame:
     """Per product and sliding window: the four activity counts."""
-    return activity_sliding(events(spark, base_dir), "product", size, slide).select("window_end", "product", *COUNTERS)
+    return activity_sliding(events(spark, base_dir), "product", size, slide)
 
 
 def referrer_activity(spark: SparkSession, base_dir: str, size: int | str = 3600) -> DataFrame:
@@ -120,9 +121,10 @@ def top_visitors_by_sales(
     spark: SparkSession, base_dir: str, size: int | str = 300, slide: int | str = 10, k: int = 10
 ) -> DataFrame:
     """Per sliding window, the k visitors with the most sales (ties: events, then visitor)."""
-    act = activity_sliding(events(spark, base_dir), "visitor", size, slide).where(F.col("sales") > 0)
-    order = [F.desc("sales"), F.desc("events"), F.asc("visitor")]
-    return top_k(act, ["window_end"], order, k).select("window_end", "rank", "visitor", "sales", "events")
+    spans = activity_spans(events(spark, base_dir), "visitor", size, slide).where(F.col("sales") > 0)
+    order = F.struct((-F.col("sales")).alias("sales"), (-F.col("events")).alias("events"), "visitor")
+    top = top_spans(spans.select("visitor", "sales", "events", "first", "last"), order, k, max(1, window_copies(size, slide) // 6))
+    return top.select(step_end(F.col("step"), slide).alias("window_end"), "rank", "visitor", "sales", "events")
 
 
 def visitor_sessions(spark: SparkSession, base_dir: str, gap: int | str = "30 minutes") -> DataFrame:
