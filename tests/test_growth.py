@@ -15,7 +15,7 @@ def test_rows_are_spread_over_windows_last(spark, small_dir, job):
     assert not any(step in after for step in ("Exchange", "Aggregate", "Sort"))
 
 
-@pytest.mark.parametrize("job", [words.top_words_sliding])
+@pytest.mark.parametrize("job", [words.top_words_sliding, commerce.top_visitors_by_sales])
 def test_rankings_do_not_sum_up_single_windows(spark, small_dir, job):
     assert "Aggregate" not in _plan(job(spark, small_dir))
 
