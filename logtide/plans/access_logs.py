@@ -23,14 +23,13 @@ from ..functions import (
 )
 from ..functions.split import split_fields
 from ..operators.prefix import running_smallest
-from ..operators.ranking import rank_within, top_k, top_k_overall
+from ..operators.ranking import top_k, top_k_overall
 from ..operators.sessions import GapSessions, first_values_per_key
-from ..operators.spans import count_spans, top_spans
+from ..operators.spans import count_spans, numbered_panes, ranked_windows, step_end, top_spans, window_copies
 from ..operators.windows import (
     MICROS,
     seconds,
     shift,
-    sliding_aggregate,
     tumbling_aggregate,
     window_end,
     window_start_micros,
@@ -108,18 +107,6 @@ def url_counts_tumbling(
     return url_counts(_urls(spark, base_dir, drop_invalid), size)
 
 
-def sliding_url_counts(urls: DataFrame, size: int | str, slide: int | str) -> DataFrame:
-    return sliding_aggregate(
-        urls,
-        "arrival_ts",
-        size,
-        slide,
-        ["url"],
-        [F.count(F.lit(1)).alias("n")],
-        [F.sum("n").alias("n")],
-    )
-
-
 def _url_order() -> list[Column]:
     return [F.desc("n"), F.asc("url")]
 
@@ -132,25 +119,16 @@ def _urls(spark: SparkSession, base_dir: str, drop_invalid: bool, without: DataF
     return urls.where(F.col("url") != INVALID) if drop_invalid else urls
 
 
-def _copies(size: int | str, slide: int | str) -> int:
-    if seconds(size) % seconds(slide):
-        raise ValueError("window size must be a multiple of the slide")
-    return seconds(size) // seconds(slide)
-
-
 def url_panes(urls: DataFrame, slide: int | str) -> DataFrame:
-    """``url, step, n``: requests per url in slide-sized panes, numbered by their ends."""
-    step = (F.unix_micros("window_end") / F.lit(seconds(slide) * MICROS)).cast("bigint")
-    return url_counts(urls, slide).select("url", step.alias("step"), "n")
+    """``url, n, step``: requests per url in slide-sized panes, numbered by their ends."""
+    return numbered_panes(url_counts(urls, slide), slide)
 
 
 def busiest_urls(spans: DataFrame, size: int | str, slide: int | str, k: int) -> DataFrame:
     """``window_end, rank, url, n`` of the k most requested urls of every window that holds any, from spans of counts."""
     order = F.struct((-F.col("n")).alias("n"), "url")
-    ranked = top_spans(spans, order, k, max(1, _copies(size, slide) // 6))
-    return ranked.select(
-        F.timestamp_micros(F.col("step") * F.lit(seconds(slide) * MICROS)).alias("window_end"), "rank", "url", "n"
-    )
+    ranked = top_spans(spans, order, k, max(1, window_copies(size, slide) // 6))
+    return ranked.select(step_end(F.col("step"), slide).alias("window_end"), "rank", "url", "n")
 
 
 def top_urls(
@@ -169,15 +147,16 @@ def top_urls(
     (a column ``ip``, as of ``suspected_crawlers``) don't count.
     """
     panes = url_panes(_urls(spark, base_dir, drop_invalid, without), slide)
-    return busiest_urls(count_spans(panes, "url", _copies(size, slide)), size, slide, k)
+    return busiest_urls(count_spans(panes, "url", window_copies(size, slide)), size, slide, k)
 
 
 def ranked_urls_per_window(
     spark: SparkSession, base_dir: str, size: int | str = 600, slide: int | str = 10, drop_invalid: bool = False
 ) -> DataFrame:
     """Every url of every sliding window with its rank in the window."""
-    counts = sliding_url_counts(_urls(spark, base_dir, drop_invalid), size, slide)
-    return rank_within(counts, ["window_end"], _url_order()).select("window_end", "url", "n", "rank")
+    copies = window_copies(size, slide)
+    spans = count_spans(url_panes(_urls(spark, base_dir, drop_invalid), slide), "url", copies)
+    return ranked_windows(spans, _url_order(), slide, 4 * copies).select("window_end", "url", "n", "rank")
 
 
 def top_urls_incremental(
@@ -189,7 +168,7 @@ def top_urls_incremental(
     """
     panes = materialize(url_panes(with_url(access_log_lines(spark, base_dir)), slide))
     first_seen = panes.groupBy("url").agg(F.min("step").alias("step"))
-    return with_idle_urls(busiest_urls(count_spans(panes, "url", _copies(size, slide)), size, slide, k), first_seen, slide, k)
+    return with_idle_urls(busiest_urls(count_spans(panes, "url", window_copies(size, slide)), size, slide, k), first_seen, slide, k)
 
 
 def with_idle_urls(top: DataFrame, first_seen: DataFrame, slide: int | str, k: int) -> DataFrame:

@@ -2,14 +2,14 @@
 
 import pytest
 
-from logtide.plans import clickstream, commerce, words
+from logtide.plans import access_logs, clickstream, commerce, words
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [words.sliding_word_counts, commerce.visitor_activity, commerce.product_activity])
+@pytest.mark.parametrize("job", [words.sliding_word_counts, commerce.visitor_activity, commerce.product_activity, access_logs.ranked_urls_per_window])
 def test_rows_are_spread_over_windows_last(spark, small_dir, job):
     after = _plan(job(spark, small_dir)).split("Generate")[0]
     assert not any(step in after for step in ("Exchange", "Aggregate", "Sort"))
