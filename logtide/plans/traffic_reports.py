@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import INVALID
 from ..functions.split import split_fields
 from ..operators.windows import tumbling_aggregate, utc_date
+from ..session import materialize
 from ..sources.tables import access_log_lines
 from .access_logs import PARSED_ACCESS_LOG_SQL, parse_lines
 
@@ -54,15 +57,22 @@ def broken_links(spark: SparkSession, base_dir: str) -> DataFrame:
     Lines that don't parse or whose request isn't three tokens are left out.
     """
     parsed = parse_lines(access_log_lines(spark, base_dir))
+    # Time and line as one number, which aggregates need not sort for.
+    at = F.unix_micros("arrival_ts").cast("decimal(18,0)") * F.lit(Decimal(10**19)) + F.col("line_id")
     lines = parsed.where(F.col("is_valid") & (F.size(split_fields(F.col("request"), " ")) == 3)).select(
-        "url", "referer", "ip", "status", "arrival_ts", F.struct("arrival_ts", "line_id").alias("at")
+        "url", at.alias("at"), F.when(F.col("status") == "404", F.struct("referer", "ip", "arrival_ts", "line_id")).alias("missing")
+    )
+    # The log is parsed once; of the lines that were answered only one row per url is kept.
+    seen = materialize(lines.groupBy("url", "missing").agg(F.max("at").alias("at"), F.count(F.lit(1)).alias("n")))
+    answered = seen.where("missing IS NULL").select("url", F.col("at").alias("answered"))
+    broken = (
+        seen.where("missing IS NOT NULL")
+        .join(answered, "url", "left")
+        .where("answered IS NULL OR at > answered")
+        .select("url", "missing.*", "n")
     )
-    # One row per url is all that is kept of the lines that were answered.
-    answered = lines.where("status <> '404'").groupBy("url").agg(F.max("at").alias("answered"))
-    broken = lines.where("status = '404'").join(answered, "url", "left").where("answered IS NULL OR at > answered")
     links = broken.groupBy("url", "referer").agg(
-        F.min("arrival_ts").alias("first_hit"),
-        F.count(F.lit(1)).alias("hits"),
+        F.sum("n").alias("hits"),
         F.count_distinct("ip").alias("visitors"),
         F.max("arrival_ts").alias("last_hit"),
     )

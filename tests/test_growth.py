@@ -2,7 +2,7 @@
 
 import pytest
 
-from logtide.plans import access_logs, clickstream, commerce, words
+from logtide.plans import access_logs, clickstream, commerce, traffic_reports, words
 
 
 def _plan(df) -> str:
@@ -22,3 +22,7 @@ def test_rankings_do_not_sum_up_single_windows(spark, small_dir, job):
 
 def test_synthetic_events_are_not_broadcast(spark):
     assert "Broadcast" not in _plan(clickstream.synthetic_events(spark, 100_000, 0))
+
+
+def test_broken_links_parse_the_log_once(spark, small_dir):
+    assert "FileScan" not in _plan(traffic_reports.broken_links(spark, small_dir))
