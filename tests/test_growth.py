@@ -3,13 +3,17 @@
 import pytest
 
 from logtide.plans import access_logs, clickstream, commerce, traffic_reports, words
+from logtide.sources.streams import table_stream
+from logtide.streaming import apps
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [words.sliding_word_counts, commerce.visitor_activity, commerce.product_activity, access_logs.ranked_urls_per_window])
+@pytest.mark.parametrize(
+    "job", [words.sliding_word_counts, commerce.visitor_activity, commerce.product_activity, access_logs.ranked_urls_per_window]
+)
 def test_rows_are_spread_over_windows_last(spark, small_dir, job):
     after = _plan(job(spark, small_dir)).split("Generate")[0]
     assert not any(step in after for step in ("Exchange", "Aggregate", "Sort"))
@@ -26,3 +30,17 @@ def test_synthetic_events_are_not_broadcast(spark):
 
 def test_broken_links_parse_the_log_once(spark, small_dir):
     assert "FileScan" not in _plan(traffic_reports.broken_links(spark, small_dir))
+
+
+@pytest.mark.parametrize("job", ["top_urls"])
+def test_streams_keep_no_window_in_state(spark, small_dir, tmp_path, job):
+    table = "access_log_lines" if job == "top_urls" else "commerce_messages"
+    source, out, state = (str(tmp_path / name) for name in ("in", "out", "state"))
+    spark.read.parquet(f"{small_dir}/{table}.parquet").limit(200).write.parquet(source)
+    stream = table_stream(spark, source)
+    if job == "top_urls":
+        query = apps.run_top_urls(stream, out, state)
+    else:
+        query = apps.run_visitor_activity_table(spark, stream, out, state)
+    held = [sum(op["numRowsTotal"] for op in progress["stateOperators"]) for progress in query.recentProgress]
+    assert 0 < max(held) <= 200
