@@ -32,7 +32,7 @@ def test_broken_links_parse_the_log_once(spark, small_dir):
     assert "FileScan" not in _plan(traffic_reports.broken_links(spark, small_dir))
 
 
-@pytest.mark.parametrize("job", ["top_urls"])
+@pytest.mark.parametrize("job", ["top_urls", "visitor_activity"])
 def test_streams_keep_no_window_in_state(spark, small_dir, tmp_path, job):
     table = "access_log_lines" if job == "top_urls" else "commerce_messages"
     source, out, state = (str(tmp_path / name) for name in ("in", "out", "state"))
