@@ -16,7 +16,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import ADD_TO_CART, SALE, decode
 from ..operators.windows import MICROS, seconds
-from .jobs import events_and_heartbeats, unique_message_stream
+from .jobs import events_and_heartbeats, ordered_rows, unique_message_stream
 
 BATCH_SCHEMA = (
     "window_end timestamp, visitor string, first_us long, last_us long, "
@@ -74,22 +74,24 @@ def cart_tracker(gap: int | str = "30 minutes"):
         carts = {product: (adds, added) for product, adds, added in zip(*lists)}
         if state.hasTimedOut:
             state.remove()
-            yield pd.DataFrame(report(key[0], start, carts), columns=REPORT)
+            if carts:
+                yield pd.DataFrame(report(key[0], start, carts), columns=REPORT)
             return
         ended = []
-        for row in pd.concat(list(chunks)).sort_values("first_us").itertuples():
-            if last is None or row.first_us - last > gap_us:
+        for first, latest, *items in ordered_rows(chunks, ["first_us", "last_us", "products", "sold", "adds", "added_us"]):
+            if last is None or first - last > gap_us:
                 ended += report(key[0], start, carts)
-                start, carts = int(row.first_us), {}
-            last = int(row.last_us)
-            for product, sold, adds, added in zip(row.products, row.sold, row.adds, row.added_us):
+                start, carts = first, {}
+            last = latest
+            for product, sold, adds, added in zip(*items):
                 before = 0 if sold else carts.pop(product, (0, 0))[0]
                 carts.pop(product, None)
                 if adds or before:
                     carts[product] = (before + int(adds), int(added))
         state.update((start, last, list(carts), [n for n, _ in carts.values()], [t for _, t in carts.values()]))
         state.setTimeoutTimestamp((last + gap_us) // 1000 + 1)
-        yield pd.DataFrame(ended, columns=REPORT)
+        if ended:
+            yield pd.DataFrame(ended, columns=REPORT)
 
     return track
 

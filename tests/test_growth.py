@@ -4,7 +4,7 @@ import pytest
 
 from logtide.plans import access_logs, clickstream, commerce, traffic_reports, words
 from logtide.sources.streams import table_stream
-from logtide.streaming import apps
+from logtide.streaming import apps, carts
 
 
 def _plan(df) -> str:
@@ -44,3 +44,21 @@ def test_streams_keep_no_window_in_state(spark, small_dir, tmp_path, job):
         query = apps.run_visitor_activity_table(spark, stream, out, state)
     held = [sum(op["numRowsTotal"] for op in progress["stateOperators"]) for progress in query.recentProgress]
     assert 0 < max(held) <= 200
+
+
+def test_a_cart_that_is_still_open_gives_no_rows():
+    import pandas as pd
+
+    class State:
+        exists = hasTimedOut = False
+
+        def update(self, value):
+            self.value = value
+
+        def setTimeoutTimestamp(self, at):
+            self.at = at
+
+    row = {"first_us": 5, "last_us": 9, "products": ["p"], "sold": [False], "adds": [2], "added_us": [7]}
+    state = State()
+    assert list(carts.cart_tracker()(("v",), iter([pd.DataFrame([row])]), state)) == []
+    assert state.value == (5, 9, ["p"], [2], [7])
