@@ -32,13 +32,15 @@ def gapless_offsets(messages: DataFrame, first: DataFrame) -> tuple[DataFrame, D
     sizes = sliced.groupBy("partition", "slice").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("partition").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each partition and slice.
-    starts = sizes.join(first, "partition").select(
+    starts = sizes.join(F.broadcast(first), "partition").select(
         "partition", "slice", (F.col("next") + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("start")
     )
     place = F.row_number().over(Window.partitionBy("partition", "slice").orderBy(*source))
     placed = sliced.withColumn("place", place).join(F.broadcast(starts), ["partition", "slice"])
     added = sizes.groupBy("partition").agg(F.sum("n").alias("added"))
-    following = first.join(added, "partition", "left").select("partition", (F.col("next") + F.coalesce("added", F.lit(0))).alias("next"))
+    following = first.join(F.broadcast(added), "partition", "left").select(
+        "partition", (F.col("next") + F.coalesce("added", F.lit(0))).alias("next")
+    )
     return placed.withColumn("offset", F.col("start") + F.col("place") - 1).drop("slice", "start", "place"), following
 
 
@@ -76,7 +78,8 @@ def publish_events(
             first = spark.read.parquet(f"{ends}/batch={batch_id - 1}")
         placed, following = gapless_offsets(events, first)
         placed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-        following.coalesce(1).write.mode("overwrite").parquet(f"{ends}/batch={batch_id}")
+        # Only the few finished rows go to one task; coalescing would have it count all messages.
+        following.repartition(1).write.mode("overwrite").parquet(f"{ends}/batch={batch_id}")
         events.unpersist()
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

@@ -4,7 +4,7 @@ import pytest
 
 from logtide.plans import access_logs, clickstream, commerce, traffic_reports, words
 from logtide.sources.streams import table_stream
-from logtide.streaming import apps, carts
+from logtide.streaming import apps, carts, outbox
 
 
 def _plan(df) -> str:
@@ -62,3 +62,18 @@ def test_a_cart_that_is_still_open_gives_no_rows():
     state = State()
     assert list(carts.cart_tracker()(("v",), iter([pd.DataFrame([row])]), state)) == []
     assert state.value == (5, 9, ["p"], [2], [7])
+
+
+def test_next_offsets_are_not_sorted_with_the_messages(spark):
+    first = spark.createDataFrame([(0, 5), (1, 0)], "partition int, next long")
+    rows = [(0, 3, n) for n in range(4)]
+    messages = spark.createDataFrame(rows, "partition int, source_partition int, source_offset long")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for messages too large to broadcast
+    try:
+        placed, following = outbox.gapless_offsets(messages, first)
+        assert "SortMergeJoin" not in _plan(placed) + _plan(following)
+        assert sorted(r.offset for r in placed.collect()) == [5, 6, 7, 8]
+        assert sorted(map(tuple, following.collect())) == [(0, 9), (1, 0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
