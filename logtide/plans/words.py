@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.split import split_fields
-from ..operators.spans import sliding_spans, step_end, top_spans, window_copies, windows_of_spans
+from ..operators.spans import count_spans, numbered_panes, step_end, top_spans, window_copies, windows_of_spans
 from ..operators.windows import MICROS, seconds, sliding_aggregate, tumbling_aggregate
-from ..sources.tables import text_lines
+from ..sources.tables import tasks_for, text_lines
 
 BATCH = 5
+# Lines that a task counts the words of, and how many that follow each other stay together.
+TASK_LINES, NEAR_LINES = 50_000, 256
 
 
 def tokens(value: Column) -> Column:
@@ -56,8 +58,16 @@ def folder_word_counts(spark: SparkSession, base_dir: str, size: int | str = 1)
 
 
 def word_spans(lines: DataFrame, size: int | str, slide: int | str) -> DataFrame:
-    """``word, n, first, last``: the counts of sliding windows, as spans of windows with equal counts."""
-    return sliding_spans(words(lines), "arrival_ts", size, slide, "word", [F.count(F.lit(1)).alias("n")], ["n"])
+    """``word, n, first, last``: the counts of sliding windows, as spans of windows with equal counts.
+
+    Lines are dealt to the tasks before they are cut into words, because there
+    are about as many counts as words, and a task holds all its counts.
+    """
+    tasks = tasks_for(lines, TASK_LINES)
+    dealt = lines.withColumn("near", F.floor(F.col("line_id") / NEAR_LINES)).repartition(tasks, "near")
+    toks = dealt.select("near", "arrival_ts", F.explode(tokens(F.col("value"))).alias("word"))
+    panes = tumbling_aggregate(toks, "arrival_ts", slide, ["near", "word"], [F.count(F.lit(1)).alias("n")])
+    return count_spans(numbered_panes(panes, slide), "word", window_copies(size, slide), tasks)
 
 
 def sliding_word_counts(

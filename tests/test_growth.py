@@ -4,6 +4,7 @@ import pytest
 
 from logtide.plans import access_logs, clickstream, commerce, traffic_reports, words
 from logtide.sources.streams import table_stream
+from logtide.sources.tables import tasks_for
 from logtide.streaming import apps, carts, outbox
 
 
@@ -77,3 +78,15 @@ def test_next_offsets_are_not_sorted_with_the_messages(spark):
         assert sorted(map(tuple, following.collect())) == [(0, 9), (1, 0)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_tasks_grow_with_the_table(spark):
+    least = spark.sparkContext.defaultParallelism
+    assert [tasks_for(spark.range(n), 10) for n in (0, 15, 400)] == [least, least, 40]
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(words, "TASK_LINES", 10)
+    lines = spark.read.parquet(f"{small_dir}/text_lines.parquet")
+    spans = words.word_spans(lines, 20, 5)
+    assert spans.rdd.getNumPartitions() == lines.count() // 10
