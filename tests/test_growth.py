@@ -3,6 +3,7 @@
 import pytest
 
 from logtide.plans import access_logs, clickstream, commerce, traffic_reports, words
+from logtide.sources import tables
 from logtide.sources.streams import table_stream
 from logtide.sources.tables import tasks_for
 from logtide.streaming import apps, carts, outbox
@@ -90,3 +91,10 @@ def test_more_lines_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
     lines = spark.read.parquet(f"{small_dir}/text_lines.parquet")
     spans = words.word_spans(lines, 20, 5)
     assert spans.rdd.getNumPartitions() == lines.count() // 10
+
+
+def test_more_messages_are_told_apart_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_MESSAGES", 10)
+    messages = spark.range(200).selectExpr("0 AS partition", "id % 100 AS offset")
+    unique = tables.unique_messages(messages)
+    assert (unique.rdd.getNumPartitions(), unique.count()) == (20, 100)
