@@ -98,3 +98,28 @@ def test_more_messages_are_told_apart_in_more_tasks(spark, monkeypatch):
     messages = spark.range(200).selectExpr("0 AS partition", "id % 100 AS offset")
     unique = tables.unique_messages(messages)
     assert (unique.rdd.getNumPartitions(), unique.count()) == (20, 100)
+
+
+def test_one_call_follows_the_sessions_of_many_ips():
+    import pandas as pd
+
+    from logtide.streaming.ip_sessions import session_tracker
+
+    class State:
+        exists = hasTimedOut = False
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def update(self, value):
+            self.value = value
+
+        def setTimeoutTimestamp(self, at):
+            self.at = at
+
+    columns = ["end_us", "ip", "first_us", "last_us", "n", "urls"]
+    rows = pd.DataFrame([(5_000_000, ip, 1000, 2000, 2, ["/"]) for ip in ("a", "b", None)], columns=columns)
+    state = State()
+    (out,) = session_tracker()((7,), iter([rows]), state)
+    assert (list(out["ip"]), list(out["visits"])) == (["a", "b", None], [2, 2, 2])
+    assert state.value[0] == ["a", "b", None]
