@@ -95,7 +95,7 @@ def test_more_lines_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
 
 def test_more_messages_are_told_apart_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(tables, "TASK_MESSAGES", 10)
-    messages = spark.range(200).selectExpr("0 AS partition", "id % 100 AS offset")
+    messages = spark.range(200).selectExpr("id % 2 AS partition", "id % 100 AS offset")
     unique = tables.unique_messages(messages)
     assert (unique.rdd.getNumPartitions(), unique.count()) == (20, 100)
 
