@@ -266,6 +266,20 @@ def test_folder_word_counts(spark, tmp_path):
     assert got == {(1, "a"): 3, (1, "b"): 1, (1, "x\r"): 1, (1, ""): 1, (8, "b"): 1, (8, ""): 1, (8, "c"): 1}
 
 
+def test_many_new_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    # Files made up for this test.
+    folder = tmp_path / "incoming"
+    folder.mkdir()
+    for i in range(150):
+        (folder / f"{i}.txt").write_text("a b\n")
+    out = str(tmp_path / "out")
+    query = apps.run_folder_word_counts(folder_text_stream(spark, str(folder)), out, str(tmp_path / "state"))
+    assert apps.folder_word_counts_result(spark, out).groupBy("word").sum("n").sort("word").collect() == [("a", 150), ("b", 150)]
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds]
+    assert 32 < max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 100
+
+
 @pytest.mark.parametrize("job", ["ingest_access_logs", "ingest_commerce_events", "ingest_page_views"])
 def test_ingest_reruns_write_nothing_new(spark, small_dir, tmp_path, job):
     from logtide.plans import ingest
